@@ -81,21 +81,28 @@ def _columns_of(dim: str) -> list[str]:
     }[dim]
 
 
-def new_members(
+def _maybe_broadcast(df: DataFrame, broadcast: bool | None) -> DataFrame:
+    """`broadcast`: None checks the row count; True or False is a size the caller has
+    already checked (for example from the table's bytes on disk)."""
+    if broadcast is None:
+        return checked_broadcast(df)
+    return F.broadcast(df) if broadcast else df
+
+
+def unseen_members(
     batch: DataFrame,
     existing: DataFrame,
     dim: str,
     order: list[Column] | None = None,
     carry: dict[str, str] | None = None,
     pick_last: bool = False,
+    broadcast: bool | None = None,
 ) -> DataFrame:
-    """Members of `batch` that `existing` lacks, with the next unused keys.
-
-    Keys run from max(existing key) + 1 in order of each member's first batch row under
-    `order` (default: date, time with NULLs last, transaction id). `carry` names attribute
-    columns taken from the member's first row (its last row when `pick_last`)."""
+    """Members of `batch` (natural keys, NULL equal to NULL) that `existing` lacks, each with
+    its first batch row's position under `order` (default: date, time with NULLs last,
+    transaction id) in `__first`, and the `carry` attributes of that row (of its last row
+    when `pick_last`). One partial aggregate and one anti-join."""
     nk = NATURAL_KEYS[dim]
-    key = SURROGATE_KEYS[dim]
     order = order or business_order()
     carry = carry if carry is not None else ({"unit_price": "unit_price"} if dim == "dim_product" else {})
     pos = F.struct(*[o.alias(f"__p{i}") for i, o in enumerate(order)])
@@ -106,11 +113,34 @@ def new_members(
     members = batch.groupBy(*nk).agg(*aggs)
     if carry:
         members = members.select(*nk, "__first", *[F.col(f"__carry.{dst}").alias(dst) for dst in carry])
-    unseen = join_null_safe(members, checked_broadcast(existing.select(*nk).distinct()), nk, "left_anti")
-    numbered = number_in_order(unseen, [F.col("__first"), *[F.col(c) for c in nk]], _max_key(existing, key) + 1, key)
+    known = _maybe_broadcast(existing.select(*nk).distinct(), broadcast)
+    return join_null_safe(members, known, nk, "left_anti")
+
+
+def number_members(unseen: DataFrame, existing: DataFrame, dim: str, known_rows: int | None = None) -> DataFrame:
+    """Give unseen members keys max(existing key) + 1, + 2, ... in order of their first row,
+    with the dimension's derived attributes, in the dimension's column order."""
+    nk = NATURAL_KEYS[dim]
+    key = SURROGATE_KEYS[dim]
+    order = [F.col("__first"), *[F.col(c) for c in nk]]
+    numbered = number_in_order(unseen, order, _max_key(existing, key) + 1, key, known_rows=known_rows)
     return _derived_attributes(dim, numbered.drop("__first")).select(*_columns_of(dim))
 
 
+def new_members(
+    batch: DataFrame,
+    existing: DataFrame,
+    dim: str,
+    order: list[Column] | None = None,
+    carry: dict[str, str] | None = None,
+    pick_last: bool = False,
+    broadcast: bool | None = None,
+) -> DataFrame:
+    """Members of `batch` that `existing` lacks, with the next unused keys: max(existing
+    key) + 1, + 2, ... in order of each member's first batch row (see `unseen_members`)."""
+    return number_members(unseen_members(batch, existing, dim, order, carry, pick_last, broadcast), existing, dim)
+
+
 def get_or_create_dimension(
     batch: DataFrame, existing: DataFrame, dim: str, order: list[Column] | None = None
 ) -> DataFrame:
@@ -147,16 +177,19 @@ def member_keys(dim_table: DataFrame, dim: str) -> DataFrame:
     return dim_table.groupBy(*nk).agg(F.min(key).alias(key))
 
 
-def resolve_keys(rows: DataFrame, dims: dict[str, DataFrame], null_safe: bool = True) -> DataFrame:
+def resolve_keys(
+    rows: DataFrame, dims: dict[str, DataFrame], null_safe: bool = True, broadcast: dict[str, bool] | None = None
+) -> DataFrame:
     """Swap natural values for warehouse keys: adds date_id, time_id, store_id and product_id.
 
     A member held by several dimension rows resolves to the smallest key. With `null_safe`
     a NULL natural value matches a NULL member; otherwise NULL never matches. A missing match
-    leaves the key NULL. The row's own source store and product ids are replaced."""
+    leaves the key NULL. The row's own source store and product ids are replaced.
+    `broadcast` gives, per dimension, a size the caller checked already (else counted)."""
     out = rows.drop("date_id", "time_id", "store_id", "product_id")
     for dim in ("dim_date", "dim_time", "dim_store", "dim_product"):
         nk = NATURAL_KEYS[dim]
-        keys = checked_broadcast(member_keys(dims[dim], dim))
+        keys = _maybe_broadcast(member_keys(dims[dim], dim), (broadcast or {}).get(dim))
         if null_safe:
             out = join_null_safe(out, keys, nk, "left")
         else:

@@ -36,12 +36,19 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 
 
 def number_in_order(
-    df: DataFrame, order: list[Column], start: int | Column = 1, name: str = "key", small_limit: int = SMALL_SET_LIMIT
+    df: DataFrame,
+    order: list[Column],
+    start: int | Column = 1,
+    name: str = "key",
+    small_limit: int = SMALL_SET_LIMIT,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Add `name` = start, start+1, ... following `order`, which must be a total order of the
-    rows. A set found to hold at most `small_limit` rows is numbered by one window; larger
-    sets run in parallel over range partitions (see the module notes)."""
-    if small_limit and df.limit(small_limit + 1).count() <= small_limit:
+    rows. A set found to hold at most `small_limit` rows (`known_rows` when the caller has
+    counted them already) is numbered by one window; larger sets run in parallel over range
+    partitions (see the module notes)."""
+    rows = known_rows if known_rows is not None else (df.limit(small_limit + 1).count() if small_limit else None)
+    if rows is not None and rows <= small_limit:
         start_col = start if isinstance(start, Column) else F.lit(start)
         return df.withColumn(name, (F.row_number().over(Window.orderBy(*order)) - 1 + start_col).cast("bigint"))
     work_root(df.sparkSession)  # a reliable checkpoint needs the session's shared folder

@@ -167,11 +167,17 @@ def extend_dimensions(batch: DataFrame, dims: dict[str, DataFrame], order: list[
     return {name: get_or_create_dimension(batch, dims[name], name, order) for name in ("dim_date", "dim_time", "dim_store", "dim_product")}
 
 
-def facts_for_batch(batch: DataFrame, dims: dict[str, DataFrame], existing_fact_ids: DataFrame, order: list[Column] | None = None) -> StarLoad:
+def facts_for_batch(
+    batch: DataFrame,
+    dims: dict[str, DataFrame],
+    existing_fact_ids: DataFrame,
+    order: list[Column] | None = None,
+    broadcast: dict[str, bool] | None = None,
+) -> StarLoad:
     """Resolve a batch's keys against (already extended) dimensions and keep the facts whose
     transaction id is new. Rows whose keys do not all resolve come back as rejects; within
     the batch the first row per id wins."""
-    resolved = resolve_keys(batch, dims, null_safe=True)
+    resolved = resolve_keys(batch, dims, null_safe=True, broadcast=broadcast)
     rejects = resolved.where(unresolved(resolved))
     good = resolved.where(~unresolved(resolved)).select(
         *FACT_COLUMNS[:-1], total_amount().alias("total_amount"), "transaction_date", "transaction_time"

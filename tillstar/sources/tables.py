@@ -1,17 +1,25 @@
-"""Table storage on any Hadoop file system: replaceable tables and append-only tables.
-
-A *replaceable* table (the processed sales file, the operational table, dimensions, the
-snapshot star) is a folder of numbered versions, `v000001`, `v000002`, ... Each load writes
-the whole new content into the next version folder through Spark's job commit, which drops
-a `_SUCCESS` marker only once every task has finished. Readers take the newest version that
-carries the marker, so a failed or half-written load leaves the previous content in force
-and a rerun simply writes the next version. Nothing is ever deleted in place; old versions
-stay for audit and time travel until an operator expires them.
+"""Table storage on any Hadoop file system: replaceable tables, date-partitioned tables and
+append-only tables. Nothing is ever deleted in place: replaced content stays in older
+versions (for audit and time travel) until an operator expires it.
+
+A *replaceable* table (dimensions, the snapshot star) is a folder of numbered versions,
+`v000001`, `v000002`, ... Each load writes the whole new content into the next version folder
+through Spark's job commit, which drops a `_SUCCESS` marker only once every task has
+finished. Readers take the newest version that carries the marker, so a failed or
+half-written load leaves the previous content in force and a rerun writes the next version.
+
+A *partitioned* table (the processed sales file, the operational table) versions each date
+partition on its own: `transaction_date=2025-03-10/version=000003/part-*`. A load writes all
+the partitions it replaces in one Spark job into a staging folder of its own, then publishes
+each one as the next version of its partition and marks it committed. Only the replaced dates
+are rewritten, so a daily run costs one day of data however large the table grows, and
+readers see every partition either before or after its swap. A partition replaced by nothing
+gets an empty committed version.
 
 An *append-only* table (warehouse facts, the raw copy of the feed) only ever gains rows. Each
 append is one Spark job into the table folder; its files become visible at job commit.
 
-A single writer per table is assumed, as for the daily and backfill jobs that use them.
+A single writer per table is assumed, as for the backfill, daily and streaming jobs.
 """
 
 from __future__ import annotations
@@ -24,6 +32,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v(\d{6})$")
+_PART_VERSION = re.compile(r"^version=(\d{6})$")
+_STAGING = "_staging"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SUCCESS = "_SUCCESS"
 
 
@@ -113,7 +124,7 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, fmt: Form
 
 def _read(spark: SparkSession, where: str | list[str], schema: T.StructType, fmt: Format) -> DataFrame:
     reader = spark.read.format(fmt.name).options(**fmt.options).schema(schema)
-    df = reader.load(where) if isinstance(where, str) else reader.load(*where) if where else None
+    df = reader.load(where) if isinstance(where, str) else reader.load(list(where)) if where else None
     if df is None:
         return spark.createDataFrame([], schema)
     return df.select(*[f.name for f in schema.fields])
@@ -127,9 +138,9 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType, fmt: Form
     return _read(spark, current, schema, fmt)
 
 
-def append_rows(df: DataFrame, path: str, fmt: Format = PARQUET) -> None:
+def append_rows(df: DataFrame, path: str, fmt: Format = PARQUET, partition_by: list[str] | None = None) -> None:
     """Add the rows of `df` to an append-only table, creating it if needed."""
-    df.write.format(fmt.name).options(**fmt.options).mode("append").save(path)
+    _writer(df, fmt, partition_by).mode("append").save(path)
 
 
 def read_appended(spark: SparkSession, path: str, schema: T.StructType, fmt: Format = PARQUET) -> DataFrame:
@@ -162,3 +173,147 @@ def work_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder name under the work root for one run of one job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Partitioned tables ---------------------------------------------------------------------
+
+
+def _partition_value_name(value) -> str:
+    return NULL_PARTITION if value is None else str(value)
+
+
+def _committed_partition_versions(spark: SparkSession, part_dir: str) -> list[int]:
+    found = []
+    for name in list_children(spark, part_dir):
+        m = _PART_VERSION.match(name)
+        if m and path_exists(spark, f"{part_dir}/{name}/{_SUCCESS}"):
+            found.append(int(m.group(1)))
+    return sorted(found)
+
+
+def _has_data(spark: SparkSession, version_dir: str) -> bool:
+    return any(not n.startswith(("_", ".")) for n in list_children(spark, version_dir))
+
+
+def current_partitions(spark: SparkSession, path: str, column: str) -> dict[str, str]:
+    """Partition value (as text) -> folder of its current committed version, for partitions
+    whose current version holds rows."""
+    out = {}
+    prefix = f"{column}="
+    for name in list_children(spark, path):
+        if not name.startswith(prefix):
+            continue
+        part_dir = f"{path.rstrip('/')}/{name}"
+        versions = _committed_partition_versions(spark, part_dir)
+        if versions:
+            current = f"{part_dir}/version={versions[-1]:06d}"
+            if _has_data(spark, current):
+                out[name[len(prefix):]] = current
+    return out
+
+
+def read_partitioned(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    column: str,
+    keep=None,
+    fmt: Format = PARQUET,
+) -> DataFrame:
+    """Current content of a partitioned table, reading only the partitions whose value (as
+    text) passes `keep`; an empty frame of `schema` when there are none."""
+    parts = current_partitions(spark, path, column)
+    chosen = [p for v, p in sorted(parts.items()) if keep is None or keep(v)]
+    if not chosen:
+        return spark.createDataFrame([], schema)
+    with_version = T.StructType([*schema.fields, T.StructField("version", T.IntegerType(), True)])
+    df = (
+        spark.read.format(fmt.name)
+        .options(**fmt.options)
+        .option("basePath", path)
+        .schema(with_version)
+        .load(chosen)
+    )
+    return df.select(*[f.name for f in schema.fields])
+
+
+def stage_partitions(
+    df: DataFrame,
+    path: str,
+    column: str,
+    order: list[str] | None = None,
+    fmt: Format = PARQUET,
+    max_records_per_file: int | None = None,
+) -> str:
+    """Write `df` partitioned by `column` into a new staging folder of this table, in one
+    Spark job; returns the folder. Nothing is visible to readers until published.
+
+    Rows are range-partitioned on (`column`, *`order`) before the write, so a partition
+    value holding a third of all rows is spread over many tasks while small ones share a
+    task, and the files of each partition come out sorted by `order`. `max_records_per_file`
+    caps the rows of each written file."""
+    staging = f"{path.rstrip('/')}/{_STAGING}/{uuid.uuid4().hex}"
+    (
+        df.repartitionByRange(column, *(order or []))
+        .sortWithinPartitions(column, *(order or []))
+        .write.format(fmt.name)
+        .options(**fmt.options)
+        .options(**({"maxRecordsPerFile": max_records_per_file} if max_records_per_file else {}))
+        .partitionBy(column)
+        .mode("errorifexists")
+        .save(staging)
+    )
+    return staging
+
+
+def publish_partition(spark: SparkSession, path: str, staging: str, column: str, value) -> str:
+    """Make the staged rows of one partition value its next committed version (an empty
+    version when the staging folder has no rows for it, which empties the partition).
+    Returns the published version folder."""
+    jvm, fs, _ = _hadoop(spark, path)
+    name = _partition_value_name(value)
+    part_dir = f"{path.rstrip('/')}/{column}={name}"
+    taken = [int(m.group(1)) for m in (_PART_VERSION.match(n) for n in list_children(spark, part_dir)) if m]
+    target = jvm.org.apache.hadoop.fs.Path(f"{part_dir}/version={(max(taken) if taken else 0) + 1:06d}")
+    staged = jvm.org.apache.hadoop.fs.Path(f"{staging}/{column}={name}")
+    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(part_dir))
+    if fs.exists(staged):
+        if not fs.rename(staged, target):
+            raise OSError(f"could not publish {target}")
+    else:
+        fs.mkdirs(target)
+    fs.create(jvm.org.apache.hadoop.fs.Path(f"{target.toString()}/{_SUCCESS}"), False).close()
+    return target.toString()
+
+
+def replace_partitions(
+    df: DataFrame,
+    path: str,
+    column: str,
+    replaced: list,
+    order: list[str] | None = None,
+    fmt: Format = PARQUET,
+    max_records_per_file: int | None = None,
+) -> list[str]:
+    """Make `df` the new content of the partitions `replaced` (values of `column`); every row
+    of `df` must fall in one of them. All are staged by one Spark job, then each is
+    published as the next version of its partition, in ascending order of value."""
+    staging = stage_partitions(df, path, column, order, fmt, max_records_per_file)
+    spark = df.sparkSession
+    return [publish_partition(spark, path, staging, column, v) for v in sorted(set(replaced), key=lambda v: (v is None, str(v)))]
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values (as text) of the partitions present in a partitioned append-only table."""
+    prefix = f"{column}="
+    return [n[len(prefix):] for n in list_children(spark, path) if n.startswith(prefix)]
+
+
+def current_bytes(spark: SparkSession, path: str) -> int | None:
+    """Bytes on disk of a replaceable table's current version (None without one): a size
+    bound known from the file listing alone, without running a job."""
+    current = current_version_path(spark, path)
+    if current is None:
+        return None
+    _, fs, jpath = _hadoop(spark, current)
+    return int(fs.getContentSummary(jpath).getLength())
