@@ -14,9 +14,17 @@ from pyspark.sql import functions as F
 from tillstar.columns import RAW_TEXT_SCHEMA, SALES_COLUMNS
 from tillstar.schemas import require_columns, strip_column_names
 
-# Reader options shared by every export: header line, doubled-quote escaping, values kept
-# verbatim (no trimming), unquoted empty fields read as NULL.
-TEXT_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# Options shared by every export, for reading and writing: header line, doubled-quote
+# escaping, values kept verbatim (Spark's CSV writer trims spaces unless told not to),
+# unquoted empty fields read as NULL.
+TEXT_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def read_raw_export(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
