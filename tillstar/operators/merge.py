@@ -1,7 +1,7 @@
 """Keyed merges that make loads safe to rerun: keep-last, range replace, upsert and
 insert-if-absent.
 
-Each is a pure function of (stored, batch) DataFrames, so it can be checked against an oracle
+Each is a pure function of (stored, batch) DataFrames, so it can be checked against an independent SQL statement
 and then handed to a writer. "Last" and "first" are decided by explicit ordering columns (the
 feed position `src_seq`, or a business order), never by the arbitrary row `dropDuplicates`
 would keep.

@@ -20,15 +20,23 @@ from tillstar.operators.keys import checked_broadcast
 TREND_ORIGIN = dt.date(2025, 1, 1)
 
 
-def daily_store_kpis(facts: DataFrame, dim_date: DataFrame, dim_store: DataFrame) -> DataFrame:
+def _dim(df: DataFrame, name: str, small: dict[str, bool] | None) -> DataFrame:
+    """A dimension side of a join: broadcast when its size is known to be small (`small`,
+    from bytes on disk), else after a row-count check; beyond the bound, shuffled."""
+    if small is None or name not in small:
+        return checked_broadcast(df)
+    return F.broadcast(df) if small[name] else df
+
+
+def daily_store_kpis(facts: DataFrame, dim_date: DataFrame, dim_store: DataFrame, small: dict[str, bool] | None = None) -> DataFrame:
     """Per (date, store location) with facts: revenue, transactions, items, average ticket."""
     per_key = facts.groupBy("date_id", "store_id").agg(
         F.sum("total_amount").alias("revenue"),
         F.count(F.lit(1)).alias("transactions"),
         F.sum("transaction_qty").alias("items"),
     )
-    joined = per_key.join(checked_broadcast(dim_date.select("date_id", "transaction_date")), "date_id").join(
-        checked_broadcast(dim_store.select("store_id", "store_location")), "store_id"
+    joined = per_key.join(_dim(dim_date.select("date_id", "transaction_date"), "dim_date", small), "date_id").join(
+        _dim(dim_store.select("store_id", "store_location"), "dim_store", small), "store_id"
     )
     out = joined.groupBy("transaction_date", "store_location").agg(
         F.sum("revenue").alias("revenue"), F.sum("transactions").alias("transactions"), F.sum("items").alias("items")
@@ -38,13 +46,15 @@ def daily_store_kpis(facts: DataFrame, dim_date: DataFrame, dim_store: DataFrame
     )
 
 
-def category_month_revenue(facts: DataFrame, dim_date: DataFrame, dim_product: DataFrame) -> DataFrame:
+def category_month_revenue(
+    facts: DataFrame, dim_date: DataFrame, dim_product: DataFrame, small: dict[str, bool] | None = None
+) -> DataFrame:
     """Revenue and items per (year, month, category) and the category's share of the month."""
     per_key = facts.groupBy("date_id", "product_id").agg(
         F.sum("total_amount").alias("revenue"), F.sum("transaction_qty").alias("items")
     )
-    joined = per_key.join(checked_broadcast(dim_date.select("date_id", "year", "month")), "date_id").join(
-        checked_broadcast(dim_product.select("product_id", "product_category")), "product_id"
+    joined = per_key.join(_dim(dim_date.select("date_id", "year", "month"), "dim_date", small), "date_id").join(
+        _dim(dim_product.select("product_id", "product_category"), "dim_product", small), "product_id"
     )
     per_cat = joined.groupBy("year", "month", "product_category").agg(
         F.sum("revenue").alias("revenue"), F.sum("items").cast("bigint").alias("items")
@@ -55,19 +65,18 @@ def category_month_revenue(facts: DataFrame, dim_date: DataFrame, dim_product: D
     )
 
 
-def hourly_traffic(facts: DataFrame, dim_time: DataFrame, dim_date: DataFrame) -> DataFrame:
+def hourly_traffic(facts: DataFrame, dim_time: DataFrame, dim_date: DataFrame, small: dict[str, bool] | None = None) -> DataFrame:
     """Transactions and revenue per (weekday, hour), and transactions per day of that weekday."""
     per_key = facts.groupBy("date_id", "time_id").agg(
         F.count(F.lit(1)).alias("transactions"), F.sum("total_amount").alias("revenue")
     )
-    joined = per_key.join(checked_broadcast(dim_time.select("time_id", "hour")), "time_id").join(
-        checked_broadcast(dim_date.select("date_id", "transaction_date", "weekday")), "date_id"
-    )
+    dates = _dim(dim_date.select("date_id", "transaction_date", "weekday"), "dim_date", small)
+    joined = per_key.join(_dim(dim_time.select("time_id", "hour"), "dim_time", small), "time_id").join(dates, "date_id")
     per_cell = joined.groupBy("weekday", "hour").agg(F.sum("transactions").alias("transactions"), F.sum("revenue").alias("revenue"))
     days = (
         facts.select("date_id")
         .distinct()
-        .join(checked_broadcast(dim_date.select("date_id", "transaction_date", "weekday")), "date_id")
+        .join(dates, "date_id")
         .groupBy("weekday")
         .agg(F.count_distinct("transaction_date").alias("days"))
     )
@@ -80,19 +89,21 @@ def hourly_traffic(facts: DataFrame, dim_time: DataFrame, dim_date: DataFrame) -
     )
 
 
-def top_products_per_store(facts: DataFrame, dim_store: DataFrame, dim_product: DataFrame, k: int = 5) -> DataFrame:
+def top_products_per_store(
+    facts: DataFrame, dim_store: DataFrame, dim_product: DataFrame, k: int = 5, small: dict[str, bool] | None = None
+) -> DataFrame:
     """The `k` products (by product id) with the highest revenue in each store location; ties
     go to the smaller id."""
     per_key = facts.groupBy("store_id", "product_id").agg(F.sum("total_amount").alias("revenue"))
     per_store = (
-        per_key.join(checked_broadcast(dim_store.select("store_id", "store_location")), "store_id")
+        per_key.join(_dim(dim_store.select("store_id", "store_location"), "dim_store", small), "store_id")
         .groupBy("store_location", "product_id")
         .agg(F.sum("revenue").alias("revenue"))
     )
     w = Window.partitionBy("store_location").orderBy(F.col("revenue").desc_nulls_last(), F.col("product_id"))
     ranked = per_store.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     details = dim_product.groupBy("product_id").agg(F.min("product_detail").alias("product_detail"))
-    return ranked.join(checked_broadcast(details), "product_id", "left").select(
+    return ranked.join(_dim(details, "dim_product", small), "product_id", "left").select(
         "store_location", F.col("rank").cast("int"), "product_id", "product_detail", "revenue"
     )
 

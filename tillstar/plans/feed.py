@@ -135,7 +135,7 @@ def snapshot_fact_window(spark: SparkSession, tables_dir: str, start: DateLike =
     return star_snapshot(rows, strict=False).fact_sales
 
 
-# Reference SQL (DuckDB dialect, over a `pos_feed` view) stating what each report returns.
+# Expected-result SQL (DuckDB dialect, over a `pos_feed` view) stating what each report returns.
 # Tests run them against the Spark plans above.
 
 PARSED_DATE_SQL = r"""

@@ -28,7 +28,7 @@ def upserted(spark: SparkSession, tables_dir: str, start: DateLike = WINDOW[0],
     return upsert_by_key(operational(spark, tables_dir), _batch(spark, tables_dir, start, end))
 
 
-# Reference SQL (DuckDB dialect, over views named as the tables) stating what each returns.
+# Expected-result SQL (DuckDB dialect, over views named as the tables) stating what each returns.
 
 _LAST_BATCH_ROWS_SQL = f"""
 SELECT * EXCLUDE (src_seq) FROM ({CLEANED_LINES_SQL})

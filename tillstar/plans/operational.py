@@ -18,7 +18,7 @@ from tillstar.operators.merge import business_order, insert_if_absent, new_rows
 from tillstar.operators.quality import star_reconciliation
 from tillstar.operators.star import star_natural, star_smart_keys
 from tillstar.plans.marks import next_load_dates
-from tillstar.sources.folder import feed, operational, warehouse
+from tillstar.sources.folder import feed, operational, small_dimensions, warehouse
 
 BATCH = ("2025-03-01", "2025-03-20")
 LATE_WINDOW = ("2025-02-20", "2025-03-05")
@@ -111,7 +111,8 @@ def resolved_fact_keys(spark: SparkSession, tables_dir: str, start: DateLike = L
     """Operational rows of a window with their warehouse keys; unresolved rows are flagged
     as rejects. NULL natural values never match here."""
     rows = _batch(spark, tables_dir, start, end)
-    resolved = dimensions.resolve_keys(rows, warehouse(spark, tables_dir), null_safe=False)
+    small = small_dimensions(spark, tables_dir)
+    resolved = dimensions.resolve_keys(rows, warehouse(spark, tables_dir), null_safe=False, broadcast=small)
     return resolved.select(
         "transaction_id", "date_id", "time_id", "store_id", "product_id", dimensions.unresolved(resolved).alias("rejected")
     )
@@ -154,7 +155,7 @@ def next_load_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return next_load_dates(target_dates, source_dates)
 
 
-# Reference SQL (DuckDB dialect, over views named as the tables) stating what each returns.
+# Expected-result SQL (DuckDB dialect, over views named as the tables) stating what each returns.
 
 BATCH_SQL = "SELECT * FROM sales_ops WHERE transaction_date BETWEEN DATE '2025-03-01' AND DATE '2025-03-20'"
 
