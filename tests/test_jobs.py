@@ -145,3 +145,17 @@ def test_snapshot_refresh_replaces_all_five_tables(spark, tables, scratch):
     second = {r.table_name: r.rows_loaded for r in jobs.refresh_snapshot(spark, rows, target).collect()}
     assert first == second and first["fact_sales"] == rows.count()
     assert store.committed_versions(spark, f"{target}/fact_sales") == [1, 2, 3]
+
+
+def test_stopped_star_catch_up_resumes_to_the_same_star(spark, tables, scratch):
+    ops = operational(spark, tables)
+    whole, stopped = f"{scratch}/whole", f"{scratch}/stopped"
+    for path in (whole, stopped):
+        jobs.write_star(spark, path, warehouse(spark, tables))
+    everything = jobs.catch_up_star(spark, ops, whole)
+    first = jobs.catch_up_star(spark, ops, stopped, max_runs=3)
+    rest = jobs.catch_up_star(spark, ops, stopped)
+    assert _rows(first.unionByName(rest)) == _rows(everything)
+    assert jobs.catch_up_star(spark, ops, stopped).count() == 0
+    for name in ("dim_date", "dim_time", "dim_store", "dim_product"):
+        assert _rows(jobs.read_dimensions(spark, whole)[name]) == _rows(jobs.read_dimensions(spark, stopped)[name])

@@ -21,9 +21,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.columns import CLEAN_SCHEMA, SALES_COLUMNS, SEQ, STAR_SCHEMAS, STAR_TABLES
+from tillstar.columns import CLEAN_SCHEMA, NATURAL_KEYS, SALES_COLUMNS, SEQ, STAR_SCHEMAS, STAR_TABLES
 from tillstar.operators.cleaning import DateLike, clean_sales, conform_columns
 from tillstar.operators.dimensions import number_members, unseen_members
+from tillstar.operators.keys import BROADCAST_ROW_LIMIT, join_null_safe
 from tillstar.operators.merge import business_order, dedupe_keep_last
 from tillstar.operators.star import DIMENSION_COLUMNS, facts_for_batch, star_batch_rows, star_snapshot
 from tillstar.plans.marks import DEFAULT_FIRST_DAY, max_date, next_available_date
@@ -354,11 +355,68 @@ def backfill_star_bulk(spark: SparkSession, ops: DataFrame, warehouse: str, star
     return load_star(spark, ops.where(F.col(DATE).between(F.lit(lo), F.lit(hi))), warehouse)
 
 
+def _first_date(unseen: DataFrame) -> DataFrame:
+    # The date of a member's first row: the first field of its business-order position.
+    return unseen.withColumn("__first_date", F.col("__first.__p0"))
+
+
+def commit_star_days(spark: SparkSession, sales: DataFrame, warehouse: str, days: list[dt.date]) -> dict[dt.date, int]:
+    """Load the persistent star one day at a time, for the given days in date order, and
+    return the facts added per day.
+
+    The keys of every day are computed in one distributed pass: a member first seen on a
+    later day always gets a larger key than one first seen earlier, so keys numbered over
+    all the days in (date, time, id) order are exactly those successive one-day loads give,
+    and a row only refers to members first seen on or before its own day. The pass is
+    staged by checkpoints; then each day is committed on its own, dimensions first (the
+    members first seen up to that day) and that day's facts last, so after each commit the
+    warehouse is what loading up to that day leaves."""
+    store.work_root(spark)
+    days = sorted(days)
+    if not days:
+        return {}
+    rows = star_batch_rows(sales).where(F.col(DATE).isin(days)).select(*SALES_COLUMNS)
+    dims = read_dimensions(spark, warehouse)
+    small = dimension_fits_broadcast(spark, warehouse)
+    fresh, first_days = {}, {}
+    for d in DIMENSIONS:
+        unseen = _first_date(unseen_members(rows, dims[d], d, broadcast=small[d])).checkpoint(eager=True)
+        # One row per day on which members first appear: bounded by the number of days.
+        first_days[d] = {r[0] for r in unseen.select("__first_date").distinct().collect()}
+        if first_days[d]:
+            first = unseen.select(*NATURAL_KEYS[d], "__first_date")
+            numbered = number_members(unseen.drop("__first_date"), dims[d], d)
+            fresh[d] = join_null_safe(numbered, first, NATURAL_KEYS[d]).checkpoint(eager=True)
+    final = {
+        d: dims[d].select(*DIMENSION_COLUMNS[d]).unionByName(fresh[d].drop("__first_date")) if d in fresh else dims[d]
+        for d in DIMENSIONS
+    }
+    final_small = {d: small[d] and (d not in fresh or fresh[d].limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT) for d in DIMENSIONS}
+    day_ids = [r[0] for r in final["dim_date"].join(rows.select(DATE).distinct(), DATE, "left_semi").select("date_id").collect()]
+    stored_ids = read_facts(spark, warehouse, day_ids).select("transaction_id")
+    load = facts_for_batch(rows, final, stored_ids, broadcast=final_small)
+    dated = load.facts_added.join(F.broadcast(final["dim_date"].select("date_id", DATE)), "date_id")
+    staged = dated.checkpoint(eager=True)
+    per_day = {r[DATE]: int(r["n"]) for r in staged.groupBy(DATE).agg(F.count(F.lit(1)).alias("n")).collect()}
+    for day in days:
+        for d, members in fresh.items():
+            if day not in first_days[d]:
+                continue
+            upto = members.where(F.col("__first_date") <= F.lit(day)).drop("__first_date")
+            store.write_version(dims[d].select(*DIMENSION_COLUMNS[d]).unionByName(upto), f"{warehouse}/{d}")
+        if per_day.get(day):
+            append_facts(staged.where(F.col(DATE) == F.lit(day)).drop(DATE), warehouse)
+    return {day: per_day.get(day, 0) for day in days}
+
+
 def backfill_star_daily(spark: SparkSession, ops: DataFrame, warehouse: str, start: DateLike, end: DateLike) -> DataFrame:
     """Load the star day by day over a range, in date order, each day as a one-day bulk
-    load. Empty days are skipped and a failed day is reported while the others go on.
-    Returns one report row per calendar day: rows read, rows rejected for a missing time,
-    facts added and the status ('empty', 'loaded', 'nothing new' or 'failed')."""
+    load would (see `commit_star_days`); empty days are skipped. Returns one report row per
+    calendar day: rows read, rows rejected for a missing time, facts added and the status
+    ('empty', 'loaded', 'nothing new' or 'failed').
+
+    Should the one-pass computation fail, the days are loaded one at a time instead, and a
+    day that fails is reported while the others go on."""
     lo, hi = _as_date(start), _as_date(end)
     in_range = ops.where(F.col(DATE).between(F.lit(lo), F.lit(hi)))
     # One row per day of the range reaches the driver.
@@ -368,20 +426,29 @@ def backfill_star_daily(spark: SparkSession, ops: DataFrame, warehouse: str, sta
             F.count(F.lit(1)).alias("n"), F.count_if(F.col("transaction_time").isNull()).alias("bad")
         ).collect()
     }
+    calendar = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
+    with_rows = [d for d in calendar if stats.get(d, (0, 0))[0] > 0]
+    outcome: dict[dt.date, str | int] = {}
+    try:
+        outcome.update(commit_star_days(spark, in_range, warehouse, with_rows))
+    except Exception as exc:  # fall back to isolated one-day loads
+        log.warning("one-pass star load failed, loading day by day: %s", exc)
+        for day in with_rows:
+            try:
+                outcome[day] = load_star(spark, ops.where(F.col(DATE) == F.lit(day)), warehouse).facts_added.count()
+            except Exception as day_exc:  # a failed day is reported; the others still load
+                log.warning("star load of %s failed: %s", day, day_exc)
+                outcome[day] = "failed"
     report = []
-    day = lo
-    while day <= hi:
+    for day in calendar:
         read, rejected = stats.get(day, (0, 0))
+        result = outcome.get(day, 0)
         if read == 0:
             report.append((day, 0, 0, 0, "empty"))
+        elif result == "failed":
+            report.append((day, read, rejected, 0, "failed"))
         else:
-            try:
-                added = load_star(spark, ops.where(F.col(DATE) == F.lit(day)), warehouse).facts_added.count()
-                report.append((day, read, rejected, added, "loaded" if added > 0 else "nothing new"))
-            except Exception as exc:  # a failed day is reported; the others still load
-                log.warning("star load of %s failed: %s", day, exc)
-                report.append((day, read, rejected, 0, "failed"))
-        day += dt.timedelta(days=1)
+            report.append((day, read, rejected, result, "loaded" if result > 0 else "nothing new"))
     schema = "load_date date, rows_read bigint, rows_rejected bigint, facts_added bigint, status string"
     return spark.createDataFrame(report, schema)
 
@@ -398,20 +465,23 @@ def incremental_star(spark: SparkSession, ops: DataFrame, warehouse: str, first_
 
 
 def catch_up_star(spark: SparkSession, ops: DataFrame, warehouse: str, max_runs: int | None = None) -> DataFrame:
-    """Repeat the daily star run until it is caught up; returns every fact added. Each run
-    reads the mark from the warehouse, so a stop and restart resumes where it left off."""
-    added = []
-    while max_runs is None or len(added) < max_runs:
-        result = incremental_star(spark, ops, warehouse)
-        if result is None:
-            break
-        added.append(result.facts_added)
-    if not added:
+    """Repeat the daily star run until it is caught up: every operational day after the
+    warehouse's mark is loaded as its own daily run, in date order (closed days are skipped,
+    not stalled on). Returns every fact added. The mark is read from the warehouse, so a
+    stopped catch-up (see `max_runs`) resumes where it left off."""
+    mark = max_date(fact_dates(spark, warehouse, read_dimensions(spark, warehouse)["dim_date"]))
+    after = ops if mark is None else ops.where(F.col(DATE) > F.lit(mark))
+    days = sorted(r[0] for r in after.select(DATE).distinct().collect() if r[0] is not None)  # bounded by the calendar
+    if mark is None and days:
+        days = [d for d in days if d >= DEFAULT_FIRST_DAY]
+    days = days[:max_runs] if max_runs is not None else days
+    if not days:
         return spark.createDataFrame([], STAR_SCHEMAS["fact_sales"])
-    out = added[0]
-    for df in added[1:]:
-        out = out.unionByName(df)
-    return out
+    commit_star_days(spark, after, warehouse, days)
+    # Days after the mark had no facts before, so their partitions hold exactly what was added.
+    dims = read_dimensions(spark, warehouse)
+    day_ids = [r[0] for r in dims["dim_date"].where(F.col(DATE).isin(days)).select("date_id").collect()]
+    return read_facts(spark, warehouse, day_ids)
 
 
 # Snapshot star -----------------------------------------------------------------------------
