@@ -159,3 +159,17 @@ def test_stopped_star_catch_up_resumes_to_the_same_star(spark, tables, scratch):
     assert jobs.catch_up_star(spark, ops, stopped).count() == 0
     for name in ("dim_date", "dim_time", "dim_store", "dim_product"):
         assert _rows(jobs.read_dimensions(spark, whole)[name]) == _rows(jobs.read_dimensions(spark, stopped)[name])
+
+
+def test_quarantined_lines_are_kept_apart(spark, tables, scratch):
+    from tillstar.operators.quality import with_quarantine_reason
+
+    raw = feed(spark, tables)
+    table, quarantine = f"{scratch}/ops", f"{scratch}/quarantine"
+    report = jobs.load_with_quarantine(spark, raw, table, quarantine)
+    reasons = with_quarantine_reason(raw)
+    assert report.extra["quarantined"] == reasons.where("reason is not null").count()
+    loaded = jobs.read_sales(spark, table)
+    assert loaded.where("transaction_time is null or unit_price is null").count() == 0
+    stored = store.read_appended(spark, quarantine, spark.read.parquet(quarantine).schema)
+    assert {r.reason for r in stored.select("reason").distinct().collect()} <= {"no_date", "no_id", "no_time", "no_price"}

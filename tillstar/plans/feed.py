@@ -24,6 +24,7 @@ from tillstar.operators.cleaning import DateLike, conform_columns, exclude_date_
 from tillstar.operators.cleaning import clean_sales as clean
 from tillstar.operators.merge import dedupe_keep_last
 from tillstar.operators.star import star_snapshot
+from tillstar.sources import tables as store
 from tillstar.sources.folder import feed
 
 WINDOW = ("2025-03-10", "2025-03-25")
@@ -130,9 +131,13 @@ def approx_daily_distinct_ids(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def snapshot_fact_window(spark: SparkSession, tables_dir: str, start: DateLike = "2025-01-08", end: DateLike = "2025-01-21") -> DataFrame:
     """Snapshot fact rows of a date window, straight from raw lines: clean, keep the last
-    line per id, drop lines without a time, then build the snapshot star's facts."""
+    line per id, drop lines without a time, then build the snapshot star's facts.
+
+    The kept lines feed three branches (facts, distinct dates, distinct times), so they are
+    checkpointed once instead of scanning and deduplicating the feed three times."""
+    store.work_root(spark)
     rows = dedupe_keep_last(clean(feed(spark, tables_dir), start, end)).where(F.col("transaction_time").isNotNull())
-    return star_snapshot(rows, strict=False).fact_sales
+    return star_snapshot(rows.checkpoint(eager=True), strict=False).fact_sales
 
 
 # Expected-result SQL (DuckDB dialect, over a `pos_feed` view) stating what each report returns.

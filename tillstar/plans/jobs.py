@@ -245,6 +245,34 @@ def incremental_table(
     return report
 
 
+def load_with_quarantine(
+    spark: SparkSession,
+    raw: DataFrame,
+    table: str,
+    quarantine: str,
+    start: DateLike = None,
+    end: DateLike = None,
+    fmt=store.PARQUET,
+) -> LoadReport:
+    """Upsert the loadable lines of a raw batch into the operational table and append the
+    others, each with the first reason it fails (no date, no id, no time, no price), to an
+    append-only quarantine table. Lines dated outside [start, end] are neither."""
+    from tillstar.functions import parse_date
+    from tillstar.operators.quality import with_quarantine_reason
+
+    tagged = with_quarantine_reason(raw).withColumn("__d", parse_date(DATE))
+    lo, hi = _as_date(start), _as_date(end)
+    if lo is not None or hi is not None:
+        tagged = tagged.where(F.col("__d").isNull() | F.col("__d").between(F.lit(lo or dt.date.min), F.lit(hi or dt.date.max)))
+    tagged = tagged.drop("__d").checkpoint(eager=True)  # one pass decides both outputs
+    rejected = tagged.where(F.col("reason").isNotNull())
+    store.append_rows(rejected.select(*[F.col(c).cast("string").alias(c) for c in [*SALES_COLUMNS, SEQ]], "reason"), quarantine)
+    passing = clean_sales(tagged.where(F.col("reason").isNull()).drop("reason"), start, end)
+    report = upsert_sales(spark, table, passing.select(*SALES_COLUMNS, SEQ), fmt)
+    report.extra["quarantined"] = rejected.count()
+    return report
+
+
 # Persistent star -------------------------------------------------------------------------
 
 DIMENSIONS = ["dim_date", "dim_time", "dim_store", "dim_product"]
