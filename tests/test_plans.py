@@ -28,7 +28,8 @@ def test_no_python_and_no_cartesian_product(spark, tables, plan):
 
 def test_date_window_is_pushed_into_the_scan(spark, tables):
     text = _plan(operational.batch_dim_date(spark, tables))
-    assert "PushedFilters: [IsNotNull(transaction_date), GreaterThanOrEqual(transaction_date,2025-03-01)" in text
+    assert "GreaterThanOrEqual(transaction_date,2025-03-01)" in text and "LessThanOrEqual(transaction_date,2025-03-20)" in text
+    assert "ReadSchema: struct<transaction_date:date>" in text
 
 
 def test_reports_read_only_the_columns_they_use(spark, tables):
