@@ -57,3 +57,25 @@ def test_forecast_follows_a_steady_trend(spark):
     sales = spark.createDataFrame(rows, "store_location string, transaction_date date, transaction_qty int, unit_price double")
     out = forecast_store_revenue(sales, 7).orderBy("day").collect()
     assert [round(r.forecast_revenue, 6) for r in out] == [100.0 + 10 * i for i in range(56, 63)]
+
+
+def test_mis_keyed_prices_against_brute_force(spark):
+    from tillstar.operators.quality import mis_keyed_prices
+
+    # Made-up feed lines for the test: two products, one with two mis-keyed prices, and a
+    # product with no type (NULL is a product of its own).
+    rows = []
+    seq = 0
+    for detail, ptype, price in (("Latte Rg", "Espresso", 3.5), ("Crumb", None, 2.0)):
+        for i in range(40):
+            seq += 1
+            rows.append((seq, "f", "Coffee", ptype, detail, price + (i % 3) * 0.1, "2025-01-02"))
+    rows.append((1000, "f", "Coffee", "Espresso", "Latte Rg", 0.35, "2025-01-03"))
+    rows.append((1001, "f", "Coffee", None, "Crumb", 0.2, "1/4/2025"))
+    rows.append((1002, "f", "Coffee", None, "Crumb", 0.2, "not a date"))
+    raw = spark.createDataFrame(
+        rows, "src_seq long, landing_file string, product_category string, product_type string, product_detail string, "
+        "unit_price double, transaction_date string",
+    )
+    got = sorted(r.src_seq for r in mis_keyed_prices(raw).collect())
+    assert got == [1000, 1001]

@@ -127,3 +127,12 @@ def test_feed_stream_restarts_and_replays_without_change(spark, tables, scratch)
     batch_table = f"{scratch}/batch"
     expected(spark, batch_table, clean_sales(whole).select(*SALES_COLUMNS, "src_seq"))
     assert sorted(map(tuple, jobs.read_sales(spark, batch_table).collect()), key=repr) == streamed
+
+
+def test_processed_csv_round_trip(spark, tables, scratch):
+    from tillstar.sources.export import read_processed_csv, write_processed_csv
+
+    ops = operational(spark, tables)
+    write_processed_csv(ops, f"{scratch}/processed")
+    back = read_processed_csv(spark, f"{scratch}/processed")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, ops.collect()), key=repr)

@@ -169,3 +169,20 @@ def fact_integrity_check(dims: dict[str, DataFrame], facts: DataFrame) -> DataFr
     for f in findings[1:]:
         out = out.unionByName(f)
     return out
+
+
+def mis_keyed_prices(raw: DataFrame, ratio: float = 0.25, accuracy: int = 10_000) -> DataFrame:
+    """Feed lines whose dollar price is below `ratio` times their product's typical price
+    (its approximate median over all lines with a parsed date), the signature of a price
+    keyed with a misplaced decimal point. The medians are sketches merged map-side, so a
+    product sold a million times costs no more than a rare one."""
+    nk = NATURAL_KEYS["dim_product"]
+    lines = raw.select(SEQ, "landing_file", *nk, "unit_price", parse_date("transaction_date").alias("parsed_date")).where(
+        F.col("parsed_date").isNotNull() & F.col("unit_price").isNotNull()
+    )
+    typical = lines.groupBy(*nk).agg(F.percentile_approx("unit_price", 0.5, accuracy).alias("typical_price"))
+    joined = lines.join(checked_broadcast(typical.select([F.col(c).alias(f"__t_{c}") for c in nk] + ["typical_price"])),
+                        [lines[c].eqNullSafe(F.col(f"__t_{c}")) for c in nk])
+    return joined.where(F.col("unit_price") < F.lit(ratio) * F.col("typical_price")).select(
+        SEQ, "landing_file", *nk, "parsed_date", "unit_price", "typical_price"
+    )

@@ -118,6 +118,11 @@ def price_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.price_change_history(feed(spark, tables_dir))
 
 
+def mis_keyed_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed lines priced far below their product's typical price (mis-keyed prices)."""
+    return quality.mis_keyed_prices(feed(spark, tables_dir))
+
+
 def missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar days inside the feed's span without a single line."""
     parsed = feed(spark, tables_dir).select(parse_date("transaction_date").alias("d"))

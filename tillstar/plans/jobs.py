@@ -522,7 +522,11 @@ def truncate_load(spark: SparkSession, tables: dict[str, DataFrame], warehouse:
         store.ensure_table(spark, f"{warehouse}/{name}", tables[name].schema)
     counts = []
     for name in STAR_TABLES:
-        path = store.write_version(tables[name], f"{warehouse}/{name}")
+        table = tables[name]
+        if name != "fact_sales":
+            key = table.columns[0]
+            table = table.orderBy(key)  # dimensions are stored in key order
+        path = store.write_version(table, f"{warehouse}/{name}")
         counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "table_name string, rows_loaded bigint")
 

@@ -64,3 +64,22 @@ def append_export(df: DataFrame, path: str, sep: str = ",") -> None:
     """Append rows to a delimited copy without deduplicating. Each appended part file carries
     its own header (written once, when the file is created), which readers skip."""
     df.write.options(**TEXT_OPTIONS).option("sep", sep).mode("append").csv(path)
+
+
+# The processed sales file as a comma CSV with a header, as spreadsheet tools read it.
+PROCESSED_CSV_OPTIONS = {**TEXT_OPTIONS, "sep": ","}
+
+
+def read_processed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A processed sales file (comma CSV with a header) with the declared clean schema, from
+    any Hadoop file system or object store path."""
+    from tillstar.columns import CLEAN_SCHEMA
+
+    return spark.read.options(**PROCESSED_CSV_OPTIONS).schema(CLEAN_SCHEMA).csv(path)
+
+
+def write_processed_csv(df: DataFrame, path: str) -> None:
+    """Write cleaned sales as a processed file: comma CSV with a header, ordered by date then
+    time (missing values last), into a new folder."""
+    ordered = df.orderBy(F.col("transaction_date").asc_nulls_last(), F.col("transaction_time").asc_nulls_last())
+    ordered.write.options(**PROCESSED_CSV_OPTIONS).mode("errorifexists").csv(path)
