@@ -25,7 +25,7 @@ from tillstar.columns import CLEAN_SCHEMA, NATURAL_KEYS, SALES_COLUMNS, SEQ, STA
 from tillstar.operators.cleaning import DateLike, clean_sales, conform_columns
 from tillstar.operators.dimensions import number_members, unseen_members
 from tillstar.operators.keys import BROADCAST_ROW_LIMIT, join_null_safe
-from tillstar.operators.merge import business_order, dedupe_keep_last
+from tillstar.operators.merge import dedupe_keep_last
 from tillstar.operators.star import DIMENSION_COLUMNS, facts_for_batch, star_batch_rows, star_snapshot
 from tillstar.plans.marks import DEFAULT_FIRST_DAY, max_date, next_available_date
 from tillstar.schemas import enforce_schema
@@ -90,6 +90,14 @@ def _batch_dates(batch: DataFrame) -> dict[dt.date, int]:
     return {r[0]: r["n"] for r in counts if r[0] is not None}
 
 
+def _keyed_batch(batch: DataFrame) -> tuple[DataFrame, dict[dt.date, int]]:
+    """The batch without id-less rows, one row per id (last in feed order), staged by a
+    reliable checkpoint so the raw input is parsed once; and its rows per date."""
+    store.work_root(batch.sparkSession)
+    last = dedupe_keep_last(batch.where(F.col("transaction_id").isNotNull())).select(*SALES_COLUMNS).checkpoint(eager=True)
+    return last, _batch_dates(last)
+
+
 def replace_sales_range(
     spark: SparkSession, target: str, batch: DataFrame, start: DateLike, end: DateLike, fmt=store.PARQUET
 ) -> LoadReport:
@@ -99,8 +107,7 @@ def replace_sales_range(
     stored date inside the range is replaced, even one the batch has no rows for (it becomes
     empty); dates outside it are not touched. An empty batch changes nothing."""
     lo, hi = _as_date(start), _as_date(end)
-    last = dedupe_keep_last(batch.where(F.col("transaction_id").isNotNull()))
-    batch_dates = _batch_dates(last)  # one full pass over the batch; also fills its observations
+    last, batch_dates = _keyed_batch(batch)
     if not batch_dates:
         return LoadReport("empty batch", rows_loaded=0)
     stored_in_range = [
@@ -109,7 +116,7 @@ def replace_sales_range(
         if v != store.NULL_PARTITION and lo <= dt.date.fromisoformat(v) <= hi
     ]
     replaced = sorted(set(stored_in_range) | {d.isoformat() for d in batch_dates})
-    store.replace_partitions(last.select(*SALES_COLUMNS), target, DATE, replaced, ROW_ORDER, fmt)
+    store.replace_partitions(last, target, DATE, replaced, ROW_ORDER, fmt)
     return LoadReport("loaded", rows_loaded=sum(batch_dates.values()))
 
 
@@ -122,9 +129,7 @@ def upsert_sales(
     ten other columns of a stored row, NULLs included; other stored rows are unchanged.
     Only the batch's dates are read and rewritten. An empty batch changes nothing.
     `max_records_per_file` caps the rows written per file (the write's batch size)."""
-    keyed = batch.where(F.col("transaction_id").isNotNull())
-    last = dedupe_keep_last(keyed).select(*SALES_COLUMNS)
-    dates = _batch_dates(last)  # one full pass over the batch; also fills its observations
+    last, dates = _keyed_batch(batch)
     if not dates:
         return LoadReport("empty batch", rows_loaded=0)
     day_set = {d.isoformat() for d in dates}
@@ -186,12 +191,11 @@ def load_days(spark: SparkSession, target: str, pending: DataFrame, max_days: in
     rejected). All days are staged by one Spark job and then published one day at a time,
     each publish being that day's atomic replace, so a stop between days leaves a file whose
     mark is the last day published. `max_days` stops after that many days."""
-    last = dedupe_keep_last(pending.where(F.col("transaction_id").isNotNull()))
-    counts = _batch_dates(last)
+    last, counts = _keyed_batch(pending)
     days = sorted(counts)[:max_days] if max_days is not None else sorted(counts)
     if not days:
         return []
-    rows = last.select(*SALES_COLUMNS)
+    rows = last
     if max_days is not None:
         rows = rows.where(F.col(DATE) <= F.lit(days[-1]))
     staging = store.stage_partitions(rows, target, DATE, ROW_ORDER, fmt)

@@ -248,14 +248,13 @@ def stage_partitions(
     """Write `df` partitioned by `column` into a new staging folder of this table, in one
     Spark job; returns the folder. Nothing is visible to readers until published.
 
-    Rows are range-partitioned on (`column`, *`order`) before the write, so a partition
-    value holding a third of all rows is spread over many tasks while small ones share a
-    task, and the files of each partition come out sorted by `order`. `max_records_per_file`
-    caps the rows of each written file."""
+    Rows are written by the tasks that hold them, sorted within each task by `column` and
+    `order`; nothing is shuffled by `column`, so a value holding a third of all rows is
+    written by many tasks at once rather than by one. `max_records_per_file` caps the rows
+    of each written file."""
     staging = f"{path.rstrip('/')}/{_STAGING}/{uuid.uuid4().hex}"
     (
-        df.repartitionByRange(column, *(order or []))
-        .sortWithinPartitions(column, *(order or []))
+        df.sortWithinPartitions(column, *(order or []))
         .write.format(fmt.name)
         .options(**fmt.options)
         .options(**({"maxRecordsPerFile": max_records_per_file} if max_records_per_file else {}))
@@ -266,6 +265,13 @@ def stage_partitions(
     return staging
 
 
+def staged_values(spark: SparkSession, staging: str, column: str) -> list:
+    """Partition values (as text; None for NULL) that a staging folder holds rows for."""
+    prefix = f"{column}="
+    values = [n[len(prefix):] for n in list_children(spark, staging) if n.startswith(prefix)]
+    return [None if v == NULL_PARTITION else v for v in values]
+
+
 def publish_partition(spark: SparkSession, path: str, staging: str, column: str, value) -> str:
     """Make the staged rows of one partition value its next committed version (an empty
     version when the staging folder has no rows for it, which empties the partition).
