@@ -248,13 +248,14 @@ def stage_partitions(
     """Write `df` partitioned by `column` into a new staging folder of this table, in one
     Spark job; returns the folder. Nothing is visible to readers until published.
 
-    Rows are written by the tasks that hold them, sorted within each task by `column` and
-    `order`; nothing is shuffled by `column`, so a value holding a third of all rows is
-    written by many tasks at once rather than by one. `max_records_per_file` caps the rows
+    Rows are range-partitioned on (`column`, *`order`) before the write, so a partition
+    value holding a third of all rows is spread over many tasks while small ones share a
+    task, and each partition gets few, sorted files. `max_records_per_file` caps the rows
     of each written file."""
     staging = f"{path.rstrip('/')}/{_STAGING}/{uuid.uuid4().hex}"
     (
-        df.sortWithinPartitions(column, *(order or []))
+        df.repartitionByRange(column, *(order or []))
+        .sortWithinPartitions(column, *(order or []))
         .write.format(fmt.name)
         .options(**fmt.options)
         .options(**({"maxRecordsPerFile": max_records_per_file} if max_records_per_file else {}))
