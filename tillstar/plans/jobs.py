@@ -277,6 +277,44 @@ def load_with_quarantine(
     return report
 
 
+def incremental_raw_append(spark: SparkSession, export_path: str, copy_path: str, mark: dt.date | None) -> LoadReport:
+    """Daily run that copies raw lines without cleaning them: the export (separator sniffed
+    from its first line, header names stripped, refused without a `transaction_date`
+    column) is filtered to the earliest parsed date after `mark`, and those lines are
+    appended unchanged (repeats stay repeated) to a raw copy, which gets its header when
+    created. No later day: nothing is appended."""
+    from tillstar.functions import parse_date
+    from tillstar.sources.export import append_export, read_sniffed_export
+
+    lines = read_sniffed_export(spark, export_path)
+    day = next_available_date(lines.select(parse_date(DATE).alias(DATE)), mark)
+    if day is None:
+        return LoadReport("caught up", extra={"mark": mark})
+    append_export(lines.where(parse_date(DATE) == F.lit(day)), copy_path)
+    return LoadReport("loaded", day=day, extra={"mark": mark})
+
+
+def seed_table(
+    spark: SparkSession,
+    table: str,
+    stores: DataFrame,
+    products: DataFrame,
+    start: DateLike,
+    end: DateLike,
+    rows_per_day: int = 500,
+    seed: int = 42,
+    batch_rows: int = 5000,
+) -> LoadReport:
+    """Generate reproducible sales for a date range (see `sources.generate`), clean them as
+    raw lines are cleaned and upsert them into the operational table, written in files of
+    at most `batch_rows` rows."""
+    from tillstar.sources.generate import generate_sales
+
+    raw = generate_sales(spark, start, end, stores, products, rows_per_day, seed)
+    cleaned = clean_sales(raw, start, end).select(*SALES_COLUMNS, SEQ)
+    return upsert_sales(spark, table, cleaned, max_records_per_file=batch_rows)
+
+
 # Persistent star -------------------------------------------------------------------------
 
 DIMENSIONS = ["dim_date", "dim_time", "dim_store", "dim_product"]
