@@ -299,3 +299,24 @@ SELECT transaction_id, date_id, time_id, CAST(store_id AS BIGINT) AS store_id, C
        CAST(transaction_qty AS DOUBLE) AS transaction_qty, transaction_qty * unit_price AS total_amount
 FROM kept JOIN dates USING (transaction_date) JOIN times USING (transaction_time)
 """
+
+LOOSE_TIME_SQL = r"""
+COALESCE(
+  """ + STRICT_TIME_SQL + r""",
+  CASE WHEN regexp_full_match(transaction_time, '\d{1,2}:\d{1,2}:\d{1,2} ?[AaPp][Mm]')
+        AND CAST(regexp_extract(transaction_time, '^(\d+)', 1) AS INT) BETWEEN 1 AND 12
+        AND CAST(regexp_extract(transaction_time, '^\d+:(\d+)', 1) AS INT) <= 59
+        AND CAST(regexp_extract(transaction_time, '^\d+:\d+:(\d+)', 1) AS INT) <= 59
+       THEN printf('%02d:%02d:%02d',
+                   CAST(regexp_extract(transaction_time, '^(\d+)', 1) AS INT) % 12
+                     + CASE WHEN upper(transaction_time) LIKE '%PM' THEN 12 ELSE 0 END,
+                   CAST(regexp_extract(transaction_time, '^\d+:(\d+)', 1) AS INT),
+                   CAST(regexp_extract(transaction_time, '^\d+:\d+:(\d+)', 1) AS INT)) END,
+  CASE WHEN regexp_full_match(transaction_time, '\d{1,2}:\d{1,2}')
+        AND CAST(split_part(transaction_time, ':', 1) AS INT) <= 23
+        AND CAST(split_part(transaction_time, ':', 2) AS INT) <= 59
+       THEN printf('%02d:%02d:00', CAST(split_part(transaction_time, ':', 1) AS INT),
+                   CAST(split_part(transaction_time, ':', 2) AS INT)) END)
+"""
+
+NORMALIZED_TIMES_SQL = f"SELECT src_seq, {STRICT_TIME_SQL} AS strict_time, {LOOSE_TIME_SQL} AS loose_time FROM pos_feed"

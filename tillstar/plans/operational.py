@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions import parse_date
+from tillstar.plans.feed import PARSED_DATE_SQL
 from tillstar.operators import dimensions, reports
 from tillstar.operators.cleaning import DateLike, filter_date_range
 from tillstar.operators.keys import sorted_keys
@@ -339,3 +340,15 @@ FROM (SELECT * FROM sales_ops WHERE transaction_date <= DATE '2025-02-28') o
 FULL OUTER JOIN wh_fact_sales f ON o.transaction_id = f.transaction_id
 WHERE f.transaction_id IS NULL OR o.transaction_id IS NULL OR o.transaction_qty IS DISTINCT FROM f.transaction_qty
 """
+
+NEXT_LOAD_DATE_SQL = f"""
+WITH m AS (SELECT max(transaction_date) AS mark FROM sales_ops),
+src AS (SELECT {PARSED_DATE_SQL} AS d FROM pos_feed)
+SELECT m.mark,
+       CASE WHEN m.mark IS NULL THEN (SELECT min(d) FROM src) ELSE CAST(m.mark + INTERVAL 1 DAY AS DATE) END AS calendar_next,
+       CASE WHEN m.mark IS NULL THEN DATE '2025-01-01' ELSE CAST(m.mark + INTERVAL 1 DAY AS DATE) END AS default_next,
+       (SELECT min(d) FROM src WHERE m.mark IS NULL OR d > m.mark) AS available_next,
+       CASE WHEN m.mark IS NULL THEN (SELECT min(d) FROM src) ELSE CAST(m.mark + INTERVAL 1 DAY AS DATE) END
+         > (SELECT max(d) FROM src) AS caught_up
+FROM m
+"""
