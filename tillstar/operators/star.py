@@ -4,7 +4,8 @@
 * `star_snapshot` is a self-contained star rebuilt on each load: date and time keys are the
   0-based ranks of the batch's distinct dates and times, store and product keep source ids.
 * `star_smart_keys` uses `yyyyMMdd` and `HHmmss` integers and first-seen store and product keys.
-* `load_star_batch` extends the persistent star: stable keys, insert-only facts.
+* `facts_for_batch` resolves a batch against the persistent star's dimensions (extended by
+  `dimensions.get_or_create_dimension`): stable keys, insert-only facts.
 """
 
 from __future__ import annotations
