@@ -142,14 +142,19 @@ def star_reconciliation(ops: DataFrame, facts: DataFrame, up_to=None) -> DataFra
     return both.select("transaction_id", issue.alias("issue"), "ops_qty", "fact_qty").where(F.col("issue").isNotNull())
 
 
-def fact_integrity_check(dims: dict[str, DataFrame], facts: DataFrame) -> DataFrame:
+def fact_integrity_check(dims: dict[str, DataFrame], facts: DataFrame, small: dict[str, bool] | None = None) -> DataFrame:
     """Facts whose keys miss their dimension (`dangling_<key>`, detail = transaction id) and
     natural keys held by more than one dimension row (`repeated_member`, detail = table name
-    and the keys joined by '|', ascending)."""
+    and the keys joined by '|', ascending). `small` gives dimension sizes already checked
+    (from bytes on disk); others are counted before being broadcast."""
     findings = []
     for dim in ("dim_date", "dim_time", "dim_store", "dim_product"):
         key = SURROGATE_KEYS[dim]
-        keys = checked_broadcast(dims[dim].select(key).distinct())
+        keys = dims[dim].select(key).distinct()
+        if small is None or dim not in small:
+            keys = checked_broadcast(keys)
+        elif small[dim]:
+            keys = F.broadcast(keys)
         dangling = facts.select("transaction_id", key).join(keys, key, "left_anti")
         findings.append(dangling.select(F.lit(f"dangling_{key}").alias("kind"), F.col("transaction_id").alias("detail")))
         nk = NATURAL_KEYS[dim]

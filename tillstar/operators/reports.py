@@ -200,11 +200,11 @@ def join_store(left: DataFrame, right: DataFrame, extra: list[str] | None = None
     return left.join(r, cond, "left").drop(*[f"__r_{c}" for c in ["store_location", *extra]])
 
 
-def approx_daily_distinct_ids(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_distinct_ids(clean: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct transaction ids per (date, store location).
 
-    With relative standard deviation `rsd` = 1%, 95% of estimates fall within about 2% of
-    the exact count (a 12 KB sketch per group). Sketches merge map-side, so a hot store
+    With relative standard deviation `rsd` = 2%, 95% of estimates fall within about 4% of
+    the exact count, from a 3 KB sketch per group. Sketches merge map-side, so a hot store
     costs no more than any other."""
     return (
         clean.where(F.col("transaction_id").isNotNull())
