@@ -557,15 +557,21 @@ def catch_up_star(spark: SparkSession, ops: DataFrame, warehouse: str, max_runs:
 # Snapshot star -----------------------------------------------------------------------------
 
 
-def truncate_load(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str) -> DataFrame:
+def truncate_load(
+    spark: SparkSession, tables: dict[str, DataFrame], warehouse: str, names: dict[str, str] | None = None
+) -> DataFrame:
     """Replace the five star tables, dimensions first and facts last, creating missing
-    targets first; returns rows loaded per table, counted on the written tables."""
-    for name in STAR_TABLES:
-        store.ensure_table(spark, f"{warehouse}/{name}", tables[name].schema)
+    targets first; returns rows loaded per table, counted on the written tables. `tables`
+    is keyed by star role (`dim_date`, ..., `fact_sales`); `names` gives each role's target
+    table name (default: the role)."""
+    names = names or {}
+    for role in STAR_TABLES:
+        store.ensure_table(spark, f"{warehouse}/{names.get(role, role)}", tables[role].schema)
     counts = []
-    for name in STAR_TABLES:
-        table = tables[name]
-        if name != "fact_sales":
+    for role in STAR_TABLES:
+        name = names.get(role, role)
+        table = tables[role]
+        if role != "fact_sales":
             key = table.columns[0]
             table = table.orderBy(key)  # dimensions are stored in key order
         path = store.write_version(table, f"{warehouse}/{name}")
