@@ -136,3 +136,19 @@ def test_processed_csv_round_trip(spark, tables, scratch):
     write_processed_csv(ops, f"{scratch}/processed")
     back = read_processed_csv(spark, f"{scratch}/processed")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, ops.collect()), key=repr)
+
+
+def test_feed_stream_one_file_per_batch_equals_one_batch(spark, tables, scratch):
+    from tillstar.sources.folder import feed
+
+    raw = feed(spark, tables).select(*[F.col(c).cast("string").alias(c) for c in [*SALES_COLUMNS, "src_seq"]], "landing_file")
+    days = sorted(r[0] for r in raw.select("landing_file").distinct().collect() if r[0].endswith(".csv"))[:4]
+    landing = f"{scratch}/landing"
+    for i, name in enumerate(days):
+        _land(spark, raw.where(F.col("landing_file") == name).drop("landing_file"), f"{landing}/d{i}")
+    one_by_one, all_at_once = f"{scratch}/one", f"{scratch}/all"
+    landed.stream_feed_to_table(spark, landing, one_by_one, f"{scratch}/ck1", files_per_batch=1)
+    landed.stream_feed_to_table(spark, landing, all_at_once, f"{scratch}/ck2")
+    a = sorted(map(tuple, jobs.read_sales(spark, one_by_one).collect()), key=repr)
+    b = sorted(map(tuple, jobs.read_sales(spark, all_at_once).collect()), key=repr)
+    assert a == b and len(a) > 0
