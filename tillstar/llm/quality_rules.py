@@ -21,7 +21,7 @@ from tillstar.sources.folder import read_table
 BUCKETS = 1 << 18
 GRAMS = (3, 4)
 # Labelled documents of each class that train and calibrate, at most, and the longest of them.
-SAMPLE_DOCUMENTS = 1500
+SAMPLE_DOCUMENTS = 1000
 SAMPLE_BYTES = 20_000
 STEPS = 80
 KEPT_PROBABILITY = 0.5
@@ -69,12 +69,21 @@ def margins(words: Words, weights: np.ndarray) -> np.ndarray:
     return sums_by_text(each, words.starts) / np.maximum(words.counts, 1)
 
 
-def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts' features as rows of (text, bucket, value)."""
+def _features(texts: list[str], at_once: int = 64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' features as rows of (text, bucket, value), worked out for `at_once` texts at a
+    time to bound the memory for repeated ones."""
+    found = []
+    for begin in range(0, len(texts), at_once):
+        row, bucket, value = _features_of(texts[begin : begin + at_once])
+        found.append((row + begin, bucket.astype(np.int32), value.astype(np.float32)))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _features_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = split_words(pa.array(texts, pa.string()))
     hashes, doc = hash_words(words.distinct), words.documents()
     grams, owners = _grams(words.distinct)
-    per_word, begin = np.bincount(owners, minlength=len(words.distinct)), None
+    per_word = np.bincount(owners, minlength=len(words.distinct))
     order = np.argsort(owners, kind="stable")
     begin = np.cumsum(per_word) - per_word
     times = per_word[words.ids]
