@@ -14,14 +14,14 @@ from tillstar.operators.keys import first_seen_keys, number_in_order, sorted_key
 def test_distributed_numbering_equals_a_global_row_number(spark):
     df = spark.range(5000).select((F.col("id") * 7919 % 5003).alias("v")).distinct()
     expected = df.withColumn("key", F.row_number().over(Window.orderBy("v")))
-    got = number_in_order(df, [F.col("v")], 1, "key", small_limit=0)
+    got = number_in_order(df, [F.col("v")], 1, "key")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
 def test_numbering_does_not_depend_on_partitioning(spark):
     base = spark.range(3000).select((F.col("id") * 31 % 3001).alias("v"))
-    a = number_in_order(base.repartition(3), [F.col("v")], 10, "key", small_limit=0)
-    b = number_in_order(base.repartition(17), [F.col("v")], 10, "key", small_limit=0)
+    a = number_in_order(base.repartition(3), [F.col("v")], 10, "key")
+    b = number_in_order(base.repartition(17), [F.col("v")], 10, "key")
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
@@ -79,3 +79,9 @@ def test_upsert_dimension_type1(spark):
     got = sorted(map(tuple, upsert_dimension(batch, stored).collect()))
     assert got == [(1, 32.0, "Tea", "Green", "Sencha Rg"), (2, 41.0, "Tea", None, "Chai Lg"),
                    (3, 51.0, "Bakery", "Cake", "Carrot Slice")]
+
+
+def test_sort_expressions_order_the_numbers(spark):
+    df = spark.createDataFrame([("b",), (None,), ("a",)], "v string")
+    got = number_in_order(df, [F.col("v").desc_nulls_first()], 0, "key")
+    assert {r.v: r.key for r in got.collect()} == {None: 0, "b": 1, "a": 2}

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 # Date patterns the lenient date parser accepts, tried in this order.
 DATE_FORMATS = ["yyyy-M-d", "yyyy/M/d", "M/d/yyyy"]
 
-# ISO timestamps whose date part is taken.
-TIMESTAMP_FORMATS = ["yyyy-M-d H:m:s", "yyyy-M-d'T'H:m:s", "yyyy-M-d H:m:s.SSSSSS", "yyyy-M-d'T'H:m:s.SSSSSS"]
+# ISO timestamps whose date part is taken: seconds, their fraction and the zone may be missing.
+_ISO_TIMESTAMP = r"^(\d{4}-\d{1,2}-\d{1,2})[T ](?:[01]?\d|2[0-3]):[0-5]?\d(?::[0-5]?\d(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}:?\d{2})?\z"
 
-_H_M_S = r"^(\d{1,2}):(\d{1,2}):(\d{1,2})$"
-_H_M_S_AMPM = r"^(\d{1,2}):(\d{1,2}):(\d{1,2}) ?([AaPp][Mm])$"
-_H_M = r"^(\d{1,2}):(\d{1,2})$"
+_H_M_S = r"^(\d{1,2}):(\d{1,2}):(\d{1,2})\z"
+_H_M_S_AMPM = r"^(\d{1,2}):(\d{1,2}):(\d{1,2}) ?([AaPp][Mm])\z"
+_H_M = r"^(\d{1,2}):(\d{1,2})\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -30,8 +30,7 @@ def parse_date(c: str | Column, formats: list[str] | None = None) -> Column:
     surrounding white space, NULL) becomes NULL."""
     c = _col(c)
     tries = [F.try_to_date(c, fmt) for fmt in (formats or DATE_FORMATS)]
-    tries += [F.to_date(F.try_to_timestamp(c, F.lit(fmt))) for fmt in TIMESTAMP_FORMATS]
-    return F.coalesce(*tries)
+    return F.coalesce(*tries, F.try_to_date(F.regexp_extract(c, _ISO_TIMESTAMP, 1), "yyyy-M-d"))
 
 
 def parse_date_strict(c: str | Column) -> Column:
@@ -91,9 +90,12 @@ def date_or_fail(c: str | Column) -> Column:
 
 def normalize_id(c: str | Column) -> Column:
     """Id text such as `5.0` or ` 5 ` to integer text: trimmed, read as a decimal number,
-    truncated toward zero. Empty or non-numeric text becomes NULL."""
-    dec = F.trim(_col(c).cast("string")).try_cast("decimal(38,9)")
-    return dec.try_cast("bigint").cast("string")
+    truncated toward zero, of any length. Empty or non-numeric text becomes NULL."""
+    text = F.trim(_col(c).cast("string"))
+    digits = F.regexp_extract(text, r"^[+-]?0*(\d*)", 1)
+    whole = F.when(digits == "", "0").when(text.startswith("-"), F.concat(F.lit("-"), digits)).otherwise(digits)
+    with_exponent = text.try_cast("decimal(38,9)").try_cast("bigint").cast("string")
+    return F.when(text.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"), whole).otherwise(with_exponent)
 
 
 def duration_to_time(c: str | Column) -> Column:

@@ -117,13 +117,13 @@ def unseen_members(
     return join_null_safe(members, known, nk, "left_anti")
 
 
-def number_members(unseen: DataFrame, existing: DataFrame, dim: str, known_rows: int | None = None) -> DataFrame:
+def number_members(unseen: DataFrame, existing: DataFrame, dim: str) -> DataFrame:
     """Give unseen members keys max(existing key) + 1, + 2, ... in order of their first row,
     with the dimension's derived attributes, in the dimension's column order."""
     nk = NATURAL_KEYS[dim]
     key = SURROGATE_KEYS[dim]
     order = [F.col("__first"), *[F.col(c) for c in nk]]
-    numbered = number_in_order(unseen, order, _max_key(existing, key) + 1, key, known_rows=known_rows)
+    numbered = number_in_order(unseen, order, _max_key(existing, key) + 1, key)
     return _derived_attributes(dim, numbered.drop("__first")).select(*_columns_of(dim))
 
 

@@ -7,9 +7,8 @@ position inside its partition, the partitions' row counts (one small row per par
 running offsets, and offset plus position is the number. The positions are pinned by a
 reliable checkpoint, so a lost executor cannot renumber rows on recomputation.
 
-A set is numbered with a single-task window only when its size is bounded: either a count
-check finds at most `SMALL_SET_LIMIT` rows, or the domain itself is small, such as the
-distinct dates of a range or the 86,400 seconds of a day (`rank_bounded`).
+Only a set whose domain itself is small, such as the distinct dates of a range or the 86,400
+seconds of a day, is numbered with a single-task window (`rank_bounded`).
 """
 
 from __future__ import annotations
@@ -22,9 +21,6 @@ from tillstar.sources.tables import work_root
 # Rows a dimension may have and still be broadcast to every task of a join.
 BROADCAST_ROW_LIMIT = 2_000_000
 
-# Sets up to this many rows are numbered in one task; the count check bounds that task.
-SMALL_SET_LIMIT = 100_000
-
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its lower 33 bits
 
 
@@ -35,32 +31,13 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def number_in_order(
-    df: DataFrame,
-    order: list[Column],
-    start: int | Column = 1,
-    name: str = "key",
-    small_limit: int = SMALL_SET_LIMIT,
-    known_rows: int | None = None,
-) -> DataFrame:
-    """Add `name` = start, start+1, ... following `order`, which must be a total order of the
-    rows. A set found to hold at most `small_limit` rows (`known_rows` when the caller has
-    counted them already) is numbered by one window; larger sets run in parallel over range
-    partitions (see the module notes)."""
-    rows = known_rows if known_rows is not None else (df.limit(small_limit + 1).count() if small_limit else None)
-    if rows is not None and rows <= small_limit:
-        start_col = start if isinstance(start, Column) else F.lit(start)
-        return df.withColumn(name, (F.row_number().over(Window.orderBy(*order)) - 1 + start_col).cast("bigint"))
+def number_in_order(df: DataFrame, order: list[Column], start: int | Column = 1, name: str = "key") -> DataFrame:
+    """Add `name` = start, start+1, ... following `order` (columns or sort expressions), which
+    must be a total order of the rows. Sets of every size run in parallel over range partitions
+    (see the module notes)."""
     work_root(df.sparkSession)  # a reliable checkpoint needs the session's shared folder
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sort_keys = [o.alias(f"__o{i}") for i, o in enumerate(order)]
-    ordered = (
-        df.select("*", *sort_keys)
-        .repartitionByRange(parts, *[F.col(f"__o{i}") for i in range(len(order))])
-        .sortWithinPartitions(*[F.col(f"__o{i}") for i in range(len(order))])
-        .withColumn("__mid", F.monotonically_increasing_id())
-        .drop(*[f"__o{i}" for i in range(len(order))])
-    ).checkpoint(eager=True)
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = ordered.withColumn("__mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     placed = ordered.select(
         "*",
         F.shiftright("__mid", _POS_BITS).alias("__part"),

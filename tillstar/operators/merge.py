@@ -75,10 +75,11 @@ def replace_date_range(
     Stored rows dated inside the range are removed, all of them, even on days the batch has
     no rows for; batch rows with a NULL key are rejected; then one row per key, a batch row
     beating a stored row and the last batch row (by `order`, default feed position) beating
-    other batch rows. An empty batch leaves `stored` unchanged. `stored` holds one row per key.
+    other batch rows. A batch without a row that has a key leaves `stored` unchanged. `stored`
+    holds one row per key.
     """
     if batch_is_empty is None:
-        batch_is_empty = batch.isEmpty()
+        batch_is_empty = batch.where(F.col(key).isNotNull()).isEmpty()
     if batch_is_empty:
         return stored
     last = dedupe_keep_last(batch, key, order)

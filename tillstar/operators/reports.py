@@ -139,7 +139,7 @@ def revenue_trend_per_store(sales: DataFrame, origin: dt.date = TREND_ORIGIN) ->
     fit = daily.groupBy("store_location").agg(
         F.regr_slope("revenue", x).alias("slope"),
         F.regr_intercept("revenue", x).alias("intercept"),
-        F.count(F.lit(1)).alias("days"),
+        F.regr_count("revenue", x).alias("days"),
     )
     return fit.where(F.col("days") >= 2)
 
@@ -151,19 +151,21 @@ def forecast_store_revenue(
 
     Model: a straight-line trend (least squares on days since `origin`) times a day-of-week
     factor, the store's mean ratio of actual to trend revenue on that weekday. Closed days
-    count as zero revenue, so the weekday factors carry regular closures. Stores with fewer
-    than `min_days` days of history get no forecast. All fitting is aggregation over the
-    daily series (one row per store and day)."""
+    count as zero revenue, so the weekday factors carry regular closures. A store with fewer
+    than `min_days` days of sales is forecast at its mean daily revenue instead; `model` names
+    which of the two a row used. All fitting is aggregation over the daily series (one row per
+    store and day)."""
     daily = daily_revenue(sales).where(F.col("day").isNotNull())
-    spans = daily.groupBy("store_location").agg(
-        F.min("day").alias("lo"), F.max("day").alias("hi"), F.count(F.lit(1)).alias("n_days")
-    )
-    spine = spans.where(F.col("n_days") >= min_days).select("store_location", F.explode(F.sequence("lo", "hi")).alias("day"))
-    filled = join_on_store_day(spine, daily).withColumn("revenue", F.coalesce("revenue", F.lit(0.0)))
+    spans = daily.groupBy("store_location").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    spine = spans.select("store_location", F.explode(F.sequence("lo", "hi")).alias("day"))
+    joined = join_on_store_day(spine, daily).withColumn("sold", F.col("revenue").isNotNull())
+    filled = joined.withColumn("revenue", F.coalesce("revenue", F.lit(0.0)))
     x = F.datediff("day", F.lit(origin)).cast("double")
+    enough = F.count_if("sold") >= min_days
     fit = filled.groupBy("store_location").agg(
-        F.regr_slope("revenue", x).alias("slope"),
-        F.regr_intercept("revenue", x).alias("intercept"),
+        F.when(enough, "weekday trend").otherwise("mean").alias("model"),
+        F.when(enough, F.regr_slope("revenue", x)).otherwise(0.0).alias("slope"),
+        F.when(enough, F.regr_intercept("revenue", x)).otherwise(F.avg("revenue")).alias("intercept"),
         F.max("day").alias("last_day"),
         F.count(F.lit(1)).alias("history_days"),
     )
@@ -171,10 +173,10 @@ def forecast_store_revenue(
     factors = (
         with_trend.withColumn("dow", F.dayofweek("day"))
         .groupBy("store_location", "dow")
-        .agg((F.sum("revenue") / F.sum("trend")).alias("factor"))
+        .agg(F.when(F.first("model") == "mean", 1.0).otherwise(F.try_divide(F.sum("revenue"), F.sum("trend"))).alias("factor"))
     )
     future = fit.select(
-        "store_location", "slope", "intercept", "history_days",
+        "store_location", "model", "slope", "intercept", "history_days",
         F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon_days))).alias("day"),
     ).withColumn("dow", F.dayofweek("day"))
     fx = F.datediff("day", F.lit(origin)).cast("double")
@@ -187,6 +189,7 @@ def forecast_store_revenue(
         trend.alias("trend_revenue"),
         F.coalesce("factor", F.lit(1.0)).alias("weekday_factor"),
         F.col("history_days").cast("bigint"),
+        "model",
     )
 
 

@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillstar.columns import CLEAN_SCHEMA, NATURAL_KEYS, SALES_COLUMNS, SEQ, STAR_SCHEMAS, STAR_TABLES
 from tillstar.operators.cleaning import DateLike, clean_sales, conform_columns
@@ -105,10 +106,11 @@ def replace_sales_range(
 
     Batch rows without an id are rejected and the last row per id (feed order) wins. Every
     stored date inside the range is replaced, even one the batch has no rows for (it becomes
-    empty); dates outside it are not touched. An empty batch changes nothing."""
+    empty); dates outside it are not touched. A batch without any row changes nothing; one
+    whose rows all lack an id empties the range."""
     lo, hi = _as_date(start), _as_date(end)
     last, batch_dates = _keyed_batch(batch)
-    if not batch_dates:
+    if not batch_dates and batch.isEmpty():
         return LoadReport("empty batch", rows_loaded=0)
     stored_in_range = [
         v
@@ -140,6 +142,30 @@ def upsert_sales(
     return LoadReport("loaded", rows_loaded=sum(dates.values()))
 
 
+POSITIONS_SCHEMA = "transaction_id string, transaction_date date, src_seq bigint"
+
+
+def upsert_newest(spark: SparkSession, table: str, batch: DataFrame, fmt=store.PARQUET) -> LoadReport:
+    """`upsert_sales` for batches that may come late or twice: a line never replaces one of a
+    greater feed position, whichever batch brought it. The position of each id's stored line is
+    kept in a table beside the sales table, `<table>-positions`, written after it; a load that
+    stops in between is repaired by running its batch again."""
+    store.work_root(spark)
+    schema, positions = T._parse_datatype_string(POSITIONS_SCHEMA), f"{table.rstrip('/')}-positions"
+    last = dedupe_keep_last(batch).select(*SALES_COLUMNS, SEQ).checkpoint(eager=True)
+    days = {d.isoformat() for d in _batch_dates(last)}
+    known = store.read_partitioned(spark, positions, schema, DATE, lambda v: v in days, fmt)
+    stored = known.select("transaction_id", F.col(SEQ).alias("stored_seq"))
+    newer = F.col("stored_seq").isNull() | (F.col(SEQ) >= F.col("stored_seq"))
+    fresh = last.join(stored, "transaction_id", "left").where(newer).drop("stored_seq").checkpoint(eager=True)
+    report = upsert_sales(spark, table, fresh, fmt)
+    if report.status == "loaded":
+        kept = known.join(fresh.select("transaction_id"), "transaction_id", "left_anti")
+        merged = kept.unionByName(fresh.select("transaction_id", DATE, F.col(SEQ).cast("bigint").alias(SEQ)))
+        store.replace_partitions(merged, positions, DATE, sorted(days), ["transaction_id"], fmt)
+    return report
+
+
 def count_ids(spark: SparkSession, path: str, fmt=store.PARQUET) -> DataFrame:
     """One row: the table's row count and its count of distinct non-NULL transaction ids."""
     return read_sales(spark, path, fmt=fmt).agg(
@@ -234,14 +260,15 @@ def incremental_table(
     spark: SparkSession, raw: DataFrame, table: str, first_day: dt.date = DEFAULT_FIRST_DAY, fmt=store.PARQUET
 ) -> LoadReport:
     """Daily run into the operational table: mark = the table's latest date (an empty table
-    takes `first_day` as the next day), next day = the earliest feed date after the mark,
-    whose lines are upserted by id in one merge. Late lines at or before the mark are not
+    takes `first_day` as the next day), next day = the earliest feed date after the mark that has
+    a line with an id, whose lines are upserted by id in one merge. Late lines at or before the mark are not
     loaded; with no later day the table is unchanged."""
     mark = sales_mark(spark, table)
     if mark is None:
         day = first_day
     else:
-        day = min(_batch_dates(pending_lines(raw, mark)), default=None)
+        pending = pending_lines(raw, mark).where(F.col("transaction_id").isNotNull())
+        day = min(_batch_dates(pending), default=None)
     if day is None:
         return LoadReport("caught up", extra={"mark": mark})
     report = backfill_table(spark, raw, table, day, day, fmt)
@@ -405,7 +432,7 @@ def load_star(spark: SparkSession, sales: DataFrame, warehouse: str) -> StarRepo
     added_members = {r["dim"]: int(r["n"]) for r in counted.collect()}
     for d in DIMENSIONS:
         if added_members[d]:
-            fresh = number_members(unseen[d], dims[d], d, known_rows=added_members[d])
+            fresh = number_members(unseen[d], dims[d], d)
             store.write_version(dims[d].select(*DIMENSION_COLUMNS[d]).unionByName(fresh), f"{warehouse}/{d}")
     if any(added_members.values()):
         dims = read_dimensions(spark, warehouse)
