@@ -76,8 +76,7 @@ def trie_pairs(a: np.ndarray, b: np.ndarray, depth: int, spent: int, most: int,
     `most // 2` in the upper half. Both arrays are sorted, distinct and agree from the top down
     to `depth` but for `spent` bits. With `same`, `a` is `b` and each pair comes once."""
     ones: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    start = np.array([[0, len(a), 0, len(b), spent]], np.int64)
-    stack = [(depth, start)]
+    stack = [(depth, np.array([[0, len(a), 0, len(b), spent]], np.int64))] if len(a) and len(b) else []
     while stack:
         d, nodes = stack.pop()
         if len(nodes) > FRONTIER:
@@ -151,24 +150,25 @@ def links(prints: DataFrame, most: int = MAX_BITS, block: int = BLOCK) -> DataFr
     turned = prints.select(F.explode(halves).alias("h")).select("h.turn", "h.x", F.shiftrightunsigned("h.x", BITS - depth).cast("int").alias("top"))
     sizes = turned.groupBy("turn", "top").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))  # 2 ** (depth + 1) rows at most
     split = turned.join(F.broadcast(sizes), ["turn", "top"]).withColumn("block", F.pmod(F.xxhash64("x"), "blocks").cast("int"))
+    packed = split.groupBy("turn", "top", "block").agg(F.collect_list("x").alias("xs"))  # about `block` of them at most
     other = sizes.select("turn", F.col("top").alias("other"), F.col("blocks").alias("others"))
     met = (
-        split.withColumn("mask", F.explode(F.lit(masks)))
+        packed.withColumn("mask", F.explode(F.lit(masks)))
         .withColumn("other", F.col("top").bitwiseXOR(F.col("mask")))
         .join(F.broadcast(other), ["turn", "other"])
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
     )
     mine, theirs = F.struct("top", "block"), F.struct(F.col("other").alias("top"), F.col("facing").alias("block"))
-    pairs = met.select("turn", F.least(mine, theirs).alias("p"), F.greatest(mine, theirs).alias("q"), (mine <= theirs).alias("left"), "x").select(
-        "turn", F.col("p.top").alias("p"), F.col("p.block").alias("pb"), F.col("q.top").alias("q"), F.col("q.block").alias("qb"), "left", "x"
+    pairs = met.select("turn", F.least(mine, theirs).alias("p"), F.greatest(mine, theirs).alias("q"), (mine <= theirs).alias("left"), "xs").select(
+        "turn", F.col("p.top").alias("p"), F.col("p.block").alias("pb"), F.col("q.top").alias("q"), F.col("q.block").alias("qb"), "left", "xs"
     )
 
     def join(group: pa.Table) -> pa.Table:
         turn, p, pb, q, qb = (group.column(c)[0].as_py() for c in ("turn", "p", "pb", "q", "qb"))
-        x, left = group.column("x").to_numpy().view(np.uint64), group.column("left").to_numpy()
-        same = (p, pb) == (q, qb)
-        a = np.sort(x[left])
-        b = a if same else np.sort(x[~left])
+        sides = {x["left"]: np.sort(np.array(x["xs"], np.int64).view(np.uint64)) for x in group.select(["left", "xs"]).to_pylist()}
+        same, nothing = (p, pb) == (q, qb), np.zeros(0, np.uint64)
+        a = sides.get(True, nothing)
+        b = a if same else sides.get(False, nothing)
         every = a if same else np.concatenate([a, b])
         forest, shift = Forest(len(every)), 0 if same else len(a)
         for i, j in trie_pairs(a, b, depth, (p ^ q).bit_count(), most, same):
