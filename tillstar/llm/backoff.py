@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,22 +33,24 @@ from tillstar.sources.tables import scratch_path
 BACKOFF = 0.4
 # Words of a hash partition's n-grams over all blocks that one task adds up.
 PARTITION_WORDS = 4_000_000
+# Text of the documents in a block, or one longer text.
+BLOCK_BYTES = 8 << 20
 BLOCK = pa.schema({"block": pa.string(), "doc_ids": pa.list_(pa.int64()), "starts": pa.list_(pa.int64()), "ids": pa.binary(), "hashes": pa.binary()})
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """The values' bytes ordered by significance, which lets compression see the equal ones."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+    """The values' bytes ordered by significance and compressed."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes())
 
 
 def _from_planes(data: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents as numbers of the block's distinct words, with the words' hashes."""
-    for number, batch in enumerate(byte_slices(batches)):
+    for number, batch in enumerate(byte_slices(batches, limit=BLOCK_BYTES)):
         words = split_words(batch.column("text"))
         doc_ids = batch.column("doc_id").to_pylist()
         hashes = hash_words(words.distinct)
@@ -56,18 +59,24 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([row], schema=BLOCK)
 
 
+def _keys(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of a block, the keys of all words and then all pairs, each word's document, and the places
+    of the pairs' second words."""
+    own = np.frombuffer(row["hashes"], np.uint64)[_from_planes(row["ids"], np.uint32)]
+    doc = np.repeat(np.arange(len(row["starts"]) - 1), np.diff(row["starts"]))
+    second = np.flatnonzero(doc[1:] == doc[:-1]) + 1
+    return np.concatenate([own, pair_hashes(own[second - 1], own[second])]), doc, second
+
+
 class Grams:
-    """The n-grams of one block: its distinct keys in ascending order with their counts, and for
-    every word and pair the place of its key."""
-
-    def __init__(self, ids: bytes, hashes: bytes, starts: list[int]):
-        own = np.frombuffer(hashes, np.uint64)[_from_planes(ids, np.uint32)]
-        self.starts = np.array(starts, np.int64)
-        doc = np.repeat(np.arange(len(starts) - 1), np.diff(self.starts))
-        self.second = np.flatnonzero(doc[1:] == doc[:-1]) + 1
-        keys = np.concatenate([own, pair_hashes(own[self.second - 1], own[self.second])])
-        self.keys, place, self.counts = np.unique(keys, return_inverse=True, return_counts=True)
-        self.doc, self.word, self.pair = doc, place[: len(own)], place[len(own) :]
+    """The n-grams of one block: its distinct keys in ascending order, and for every word and
+    pair the place of its key."""
+
+    def __init__(self, row: dict):
+        keys, self.doc, self.second = _keys(row)
+        self.starts = np.array(row["starts"], np.int64)
+        self.keys, place = np.unique(keys, return_inverse=True)
+        self.word, self.pair = place[: len(self.doc)], place[len(self.doc) :]
 
     def own_counts(self, place: np.ndarray, doc: np.ndarray) -> np.ndarray:
         """How often each n-gram occurs in its own document."""
@@ -92,12 +101,13 @@ def _ask(parts: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                grams = Grams(row["ids"], row["hashes"], row["starts"])
-                edges = np.searchsorted(grams.keys, np.array([(p << 64) // parts for p in range(parts)], np.uint64))
-                spans = [(p, a, b) for p, a, b in zip(range(parts), edges, [*edges[1:], len(grams.keys)]) if a < b]
+            for n in range(batch.num_rows):  # one block in memory at a time
+                (row,) = batch.slice(n, 1).to_pylist()
+                keys, counts = np.unique(_keys(row)[0], return_counts=True)
+                edges = np.searchsorted(keys, np.array([(p << 64) // parts for p in range(parts)], np.uint64))
+                spans = [(p, a, b) for p, a, b in zip(range(parts), edges, [*edges[1:], len(keys)]) if a < b]
                 for i in range(0, len(spans), 64):
-                    cut = [(p, grams.keys[a:b], grams.counts[a:b]) for p, a, b in spans[i : i + 64]]
+                    cut = [(p, keys[a:b], counts[a:b]) for p, a, b in spans[i : i + 64]]
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array([p for p, _, _ in cut], pa.int32()),
@@ -139,7 +149,7 @@ def score(docs: DataFrame) -> DataFrame:
         found = [_from_planes(totals.column("totals")[int(i)].as_py(), np.uint64) for i in order]
         out = []
         for row in block.to_pylist():
-            grams = Grams(row["ids"], row["hashes"], row["starts"])
+            grams = Grams(row)
             scores = grams.scores(np.concatenate(found).astype(np.int64), corpus_words) if found else np.full(len(row["doc_ids"]), np.nan)
             out.append(pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "n_words": np.diff(grams.starts), "score": pa.array(scores, from_pandas=True)}))
         return pa.concat_tables(out)
