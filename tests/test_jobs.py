@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -168,8 +169,29 @@ def test_quarantined_lines_are_kept_apart(spark, tables, scratch):
     table, quarantine = f"{scratch}/ops", f"{scratch}/quarantine"
     report = jobs.load_with_quarantine(spark, raw, table, quarantine)
     reasons = with_quarantine_reason(raw)
-    assert report.extra["quarantined"] == reasons.where("reason is not null").count()
+    assert report.extra["quarantined"] == reasons.where("reason is not null").select("src_seq").distinct().count()
     loaded = jobs.read_sales(spark, table)
     assert loaded.where("transaction_time is null or unit_price is null").count() == 0
-    stored = store.read_appended(spark, quarantine, spark.read.parquet(quarantine).schema)
+    stored = jobs.read_quarantine(spark, quarantine, raw)
+    once = (stored.count(), loaded.count())
+    jobs.load_with_quarantine(spark, raw, table, quarantine)
+    assert (jobs.read_quarantine(spark, quarantine, raw).count(), jobs.read_sales(spark, table).count()) == once
     assert {r.reason for r in stored.select("reason").distinct().collect()} <= {"no_date", "no_id", "no_time", "no_price"}
+
+
+def test_a_fact_append_that_stops_halfway_is_repaired_by_the_next_run(spark, tables, star):
+    ops = operational(spark, tables)
+    day = jobs.next_available_date(ops.select("transaction_date"), jobs.star_mark(spark, star))
+    whole = jobs.incremental_star(spark, ops, star).facts_added.count()
+    # Made up for the test: the load's end marker is missing, as after a crash while files move.
+    last = store.committed_loads(spark, f"{star}/fact_sales")[-1]
+    os.rename(f"{last}/_SUCCESS", f"{last}/_stopped")
+    assert jobs.star_mark(spark, star) < day
+    assert jobs.incremental_star(spark, ops, star).facts_added.count() == whole > 0
+    assert jobs.star_mark(spark, star) == day
+
+
+def test_a_second_repair_changes_nothing(spark, tables, star):
+    ops = operational(spark, tables)
+    first = _rows(jobs.repair_star(spark, ops, star))
+    assert _rows(jobs.repair_star(spark, ops, star)) == first

@@ -134,10 +134,26 @@ def test_processed_csv_round_trip(spark, tables, scratch):
 
     ops = operational(spark, tables)
     write_processed_csv(ops, f"{scratch}/processed")
-    back = read_processed_csv(spark, f"{scratch}/processed")
+    back = read_processed_csv(spark, f"{scratch}/processed").drop("line_no")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, ops.collect()), key=repr)
 
 
+def test_processed_csv_keeps_odd_text_and_order(spark, tables, scratch):
+    from tillstar.sources.export import read_processed_csv, write_processed_csv
+
+    # Made-up texts that a careless CSV would change.
+    texts = ['a,b', 'say "hi"', '"', 'back\\slash\\', '\\"', 'two\nlines', 'dos\r\nlines', 'old\rmac', '  padded  ', 'Café ☕', '#note', 'NULL', None]
+    one = operational(spark, tables).where("transaction_time is not null").limit(1)
+    given = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    rows = one.crossJoin(given).withColumn("transaction_id", F.col("i").cast("string")).withColumn("product_detail", F.col("t"))
+    rows = rows.withColumn("transaction_time", F.format_string("08:00:%02d", F.lit(59) - F.col("i"))).select(*SALES_COLUMNS)
+    for _ in range(2):  # the second write replaces the first
+        write_processed_csv(rows, f"{scratch}/processed")
+    back = read_processed_csv(spark, f"{scratch}/processed").orderBy("line_no").collect()
+    assert [r.line_no for r in back] == list(range(1, len(texts) + 1))
+    assert [r.product_detail for r in back] == texts[::-1]
+
+
 def test_feed_stream_one_file_per_batch_equals_one_batch(spark, tables, scratch):
     from tillstar.sources.folder import feed
 

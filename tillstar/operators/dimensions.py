@@ -117,14 +117,16 @@ def unseen_members(
     return join_null_safe(members, known, nk, "left_anti")
 
 
-def number_members(unseen: DataFrame, existing: DataFrame, dim: str) -> DataFrame:
+def number_members(unseen: DataFrame, existing: DataFrame, dim: str, first_date: str | None = None) -> DataFrame:
     """Give unseen members keys max(existing key) + 1, + 2, ... in order of their first row,
-    with the dimension's derived attributes, in the dimension's column order."""
+    with the dimension's derived attributes, in the dimension's column order; `first_date` names
+    a last column for the date of that row."""
     nk = NATURAL_KEYS[dim]
     key = SURROGATE_KEYS[dim]
     order = [F.col("__first"), *[F.col(c) for c in nk]]
     numbered = number_in_order(unseen, order, _max_key(existing, key) + 1, key)
-    return _derived_attributes(dim, numbered.drop("__first")).select(*_columns_of(dim))
+    dated = [F.col("__first.__p0").alias(first_date)] if first_date else []
+    return _derived_attributes(dim, numbered).select(*_columns_of(dim), *dated)
 
 
 def new_members(

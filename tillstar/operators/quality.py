@@ -19,6 +19,10 @@ from tillstar.operators.keys import checked_broadcast
 QUARANTINE_REASONS = ["no_date", "no_id", "no_time", "no_price"]
 
 
+# Columns of the stage balance that count missing sales, with the stage that lacks them.
+_GAPS = {"not_in_table": "table", "not_in_feed": "feed", "not_in_star": "star"}
+
+
 def quarantine_reason(raw_date: Column, raw_id: Column, raw_time: Column, price: Column) -> Column:
     """First failing test of a raw line, or NULL when the line is loadable."""
     return (
@@ -176,6 +180,43 @@ def fact_integrity_check(dims: dict[str, DataFrame], facts: DataFrame, small: di
     return out
 
 
+def stage_balance(feed_sales: DataFrame, table_sales: DataFrame, facts: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Sales and revenue per day in the feed, the operational table and the star, and how many of
+    a day's sales the next stage lacks, so that losses between stages show.
+
+    `feed_sales` are cleaned lines, of which the last per id counts; the other two hold an id once.
+    All three meet in one shuffle on the id, reduced to one row per id and input partition first."""
+    amount = F.col("transaction_qty") * F.col("unit_price")
+
+    def sales(df: DataFrame, stage: str, order, date, value) -> DataFrame:
+        sale = F.struct(order.cast("bigint").alias("seq"), date.alias("day"), value.cast("double").alias("amount"))
+        empty = F.lit(None).cast("struct<seq:bigint,day:date,amount:double>")
+        return df.select("transaction_id", *[(sale if s == stage else empty).alias(s) for s in ("feed", "table", "star")])
+
+    dated = facts.join(checked_broadcast(dim_date.select("date_id", "transaction_date")), "date_id", "left")
+    day, one = F.col("transaction_date"), F.lit(1)
+    stages = (
+        sales(feed_sales.where(F.col("transaction_id").isNotNull()), "feed", F.col(SEQ), day, amount)
+        .unionByName(sales(table_sales, "table", one, day, amount))
+        .unionByName(sales(dated, "star", one, day, F.col("total_amount")))
+    )
+    by_id = stages.groupBy("transaction_id").agg(*[F.max(s).alias(s) for s in ("feed", "table", "star")])
+
+    def entry(stage: str, *gaps: str):
+        found = F.col(stage)
+        lacks = [(F.col(other).isNull() if column in gaps else F.lit(False)).alias(column) for column, other in _GAPS.items()]
+        return F.when(found.isNotNull(), F.struct(F.lit(stage).alias("stage"), found["day"].alias("sale_date"), found["amount"].alias("amount"), *lacks))
+
+    each = F.array(entry("feed", "not_in_table"), entry("table", "not_in_feed", "not_in_star"), entry("star"))
+    rows = by_id.select(F.explode(F.filter(each, lambda e: e.isNotNull())).alias("e")).select("e.*")
+    names = ("feed", "table", "star")
+    return rows.groupBy("sale_date").agg(
+        *[F.count_if(F.col("stage") == s).alias(f"{s}_sales") for s in names],
+        *[F.coalesce(F.sum(F.when(F.col("stage") == s, F.col("amount"))), F.lit(0.0)).alias(f"{s}_revenue") for s in names],
+        *[F.count_if(F.col(c)).alias(c) for c in _GAPS],
+    )
+
+
 def mis_keyed_prices(raw: DataFrame, ratio: float = 0.25, accuracy: int = 10_000) -> DataFrame:
     """Feed lines whose dollar price is below `ratio` times their product's typical price
     (its approximate median over all lines with a parsed date), the signature of a price

@@ -31,11 +31,10 @@ from tillstar.operators.dimensions import (
     dim_product,
     dim_store,
     dim_time,
-    get_or_create_dimension,
     resolve_keys,
     unresolved,
 )
-from tillstar.operators.keys import first_seen_keys, join_null_safe, rank_bounded
+from tillstar.operators.keys import checked_broadcast, first_seen_keys, join_null_safe, rank_bounded
 from tillstar.operators.merge import business_order, keep_first_per_key
 
 
@@ -124,7 +123,9 @@ def star_smart_keys(sales: DataFrame, order: list[Column] | None = None) -> Star
     product_cols = ["product_id", "product_category", "product_type", "product_detail", "unit_price"]
     stores = first_seen_keys(rows, store_cols, order, 1, "store_key")
     products = first_seen_keys(rows, product_cols, order, 1, "product_key")
-    fact = join_null_safe(join_null_safe(rows, stores, store_cols, "left"), products, product_cols, "left").select(
+    # A few stores hold most rows, so the keys go to the rows wherever their size allows it.
+    keyed = join_null_safe(rows, checked_broadcast(stores), store_cols, "left")
+    fact = join_null_safe(keyed, checked_broadcast(products), product_cols, "left").select(
         "transaction_id",
         date_smart_key("transaction_date").alias("date_key"),
         time_smart_key("transaction_time").alias("time_key"),
@@ -163,11 +164,6 @@ class StarLoad(NamedTuple):
     rejects: DataFrame
 
 
-def extend_dimensions(batch: DataFrame, dims: dict[str, DataFrame], order: list[Column] | None = None) -> dict[str, DataFrame]:
-    """Each dimension after adding the batch's new members (stored members never change)."""
-    return {name: get_or_create_dimension(batch, dims[name], name, order) for name in ("dim_date", "dim_time", "dim_store", "dim_product")}
-
-
 def facts_for_batch(
     batch: DataFrame,
     dims: dict[str, DataFrame],

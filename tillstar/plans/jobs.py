@@ -7,9 +7,9 @@ their own date (`<id>_<yyyyMMdd>`), so a batch row can only ever replace a store
 own date, and only the batch's dates take part in the keyed merge.
 
 The persistent star keeps its four dimensions as replaceable tables and its facts as an
-append-only table. Dimensions are written first and read back before facts are resolved;
-facts are staged by a reliable checkpoint and appended last. The load mark comes from the
-facts, so a crash between the two is repaired by a rerun, which adds nothing twice.
+append-only table. Dimensions are written first and read back before facts are resolved; the
+facts of a load are appended last, all of them or none. The load mark comes from the facts, so
+a crash in between is repaired by a rerun, which loses nothing and adds nothing twice.
 """
 
 from __future__ import annotations
@@ -22,15 +22,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstar.columns import CLEAN_SCHEMA, NATURAL_KEYS, SALES_COLUMNS, SEQ, STAR_SCHEMAS, STAR_TABLES
+from tillstar.columns import CLEAN_SCHEMA, NATURAL_KEYS, SALES_COLUMNS, SEQ, STAR_SCHEMAS, STAR_TABLES, SURROGATE_KEYS
 from tillstar.operators.cleaning import DateLike, clean_sales, conform_columns
-from tillstar.operators.dimensions import number_members, unseen_members
-from tillstar.operators.keys import BROADCAST_ROW_LIMIT, join_null_safe
-from tillstar.operators.merge import dedupe_keep_last
+from tillstar.operators.dimensions import member_keys, number_members, unseen_members
+from tillstar.operators.merge import dedupe_keep_last, replace_date_range
+from tillstar.operators.quality import with_quarantine_reason
+from tillstar.operators.reports import daily_store_kpis
 from tillstar.operators.star import DIMENSION_COLUMNS, facts_for_batch, star_batch_rows, star_snapshot
-from tillstar.plans.marks import DEFAULT_FIRST_DAY, max_date, next_available_date
+from tillstar.plans.marks import DEFAULT_FIRST_DAY, max_date, min_date, next_available_date
 from tillstar.schemas import enforce_schema
 from tillstar.sources import tables as store
+from tillstar.sources.export import read_processed_csv, write_processed_csv
 
 log = logging.getLogger(__name__)
 
@@ -48,14 +50,13 @@ def _as_date(d: DateLike) -> dt.date | None:
 @dataclass
 class LoadReport:
     """What a load did: counts of rows extracted, cleaned and loaded, the day it loaded (for
-    daily runs), its status and the distinct ids the target holds afterwards."""
+    daily runs) and its status."""
 
     status: str
     day: dt.date | None = None
     rows_extracted: int | None = None
     rows_cleaned: int | None = None
     rows_loaded: int | None = None
-    distinct_ids: int | None = None
     extra: dict = field(default_factory=dict)
 
 
@@ -175,13 +176,12 @@ def count_ids(spark: SparkSession, path: str, fmt=store.PARQUET) -> DataFrame:
 
 def backfill_files(spark: SparkSession, raw: DataFrame, target: str, start: DateLike, end: DateLike, fmt=store.PARQUET) -> LoadReport:
     """Raw export lines to the processed sales file for a date range: clean the range and
-    replace it in the file (see `replace_sales_range`). Reports the distinct ids after."""
+    replace it in the file (see `replace_sales_range`; `count_ids` counts the file's ids)."""
     extracted = Observation("extracted")
     cleaned = clean_sales(raw.observe(extracted, F.count(F.lit(1)).alias("rows")), start, end)
     report = replace_sales_range(spark, target, cleaned, start, end, fmt)
     if report.status == "loaded":
         report.rows_extracted = extracted.get["rows"]
-    report.distinct_ids = count_ids(spark, target, fmt).first()["distinct_ids"]
     return report
 
 
@@ -211,6 +211,11 @@ def pending_lines(raw: DataFrame, mark: dt.date | None) -> DataFrame:
     return clean_sales(raw, None if mark is None else mark + dt.timedelta(days=1), None)
 
 
+def next_loadable_day(raw: DataFrame, mark: dt.date | None) -> dt.date | None:
+    """The earliest feed date after `mark` that has a line with an id."""
+    return min_date(pending_lines(raw, mark).where(F.col("transaction_id").isNotNull()))
+
+
 def load_days(spark: SparkSession, target: str, pending: DataFrame, max_days: int | None = None, fmt=store.PARQUET) -> list[LoadReport]:
     """Daily runs over pending cleaned lines: each day, in date order, replaces exactly its
     own date partition with that day's lines (last line per id, lines without an id
@@ -238,9 +243,10 @@ def incremental_files(spark: SparkSession, raw: DataFrame, target: str, fmt=stor
     dated at or before the mark are never loaded; with no later day the run reports caught
     up and changes nothing."""
     mark = sales_mark(spark, target)
-    loaded = load_days(spark, target, pending_lines(raw, mark), 1, fmt)
-    if not loaded:
+    day = next_loadable_day(raw, mark)
+    if day is None:
         return LoadReport("caught up", extra={"mark": mark})
+    loaded = load_days(spark, target, clean_sales(raw, day, day), fmt=fmt)
     loaded[0].extra["mark"] = mark
     return loaded[0]
 
@@ -264,11 +270,7 @@ def incremental_table(
     a line with an id, whose lines are upserted by id in one merge. Late lines at or before the mark are not
     loaded; with no later day the table is unchanged."""
     mark = sales_mark(spark, table)
-    if mark is None:
-        day = first_day
-    else:
-        pending = pending_lines(raw, mark).where(F.col("transaction_id").isNotNull())
-        day = min(_batch_dates(pending), default=None)
+    day = first_day if mark is None else next_loadable_day(raw, mark)
     if day is None:
         return LoadReport("caught up", extra={"mark": mark})
     report = backfill_table(spark, raw, table, day, day, fmt)
@@ -276,34 +278,41 @@ def incremental_table(
     return report
 
 
-def load_with_quarantine(
-    spark: SparkSession,
-    raw: DataFrame,
-    table: str,
-    quarantine: str,
-    start: DateLike = None,
-    end: DateLike = None,
-    fmt=store.PARQUET,
-) -> LoadReport:
-    """Upsert the loadable lines of a raw batch into the operational table and append the
-    others, each with the first reason it fails (no date, no id, no time, no price), to an
-    append-only quarantine table. Lines dated outside [start, end] are neither."""
-    from tillstar.functions import parse_date
-    from tillstar.operators.quality import with_quarantine_reason
-
-    tagged = with_quarantine_reason(raw).withColumn("__d", parse_date(DATE))
-    lo, hi = _as_date(start), _as_date(end)
-    if lo is not None or hi is not None:
-        tagged = tagged.where(F.col("__d").isNull() | F.col("__d").between(F.lit(lo or dt.date.min), F.lit(hi or dt.date.max)))
-    tagged = tagged.drop("__d").checkpoint(eager=True)  # one pass decides both outputs
-    rejected = tagged.where(F.col("reason").isNotNull())
-    store.append_rows(rejected.select(*[F.col(c).cast("string").alias(c) for c in [*SALES_COLUMNS, SEQ]], "reason"), quarantine)
-    passing = clean_sales(tagged.where(F.col("reason").isNull()).drop("reason"), start, end)
+def load_with_quarantine(spark: SparkSession, raw: DataFrame, table: str, quarantine: str, fmt=store.PARQUET) -> LoadReport:
+    """Upsert the loadable lines of a raw batch into the operational table and add the others,
+    as they arrived and with the first reason each fails (no date, no id, no time, no price), to
+    the quarantine table. A line (feed position) is quarantined once, however often it is
+    delivered or the job is run."""
+    tagged = store.staged(with_quarantine_reason(raw), "tagged-lines")
+    rejected = tagged.where(F.col("reason").isNotNull()).dropDuplicates([SEQ])
+    held = store.read_appended(spark, quarantine, tagged.schema).select(SEQ)
+    added = store.staged(rejected.join(held, SEQ, "left_anti").select(*tagged.columns), "new-rejects")
+    quarantined = added.count()
+    if quarantined:
+        store.append_rows(added, quarantine)
+    passing = clean_sales(tagged.where(F.col("reason").isNull()))
     report = upsert_sales(spark, table, passing.select(*SALES_COLUMNS, SEQ), fmt)
-    report.extra["quarantined"] = rejected.count()
+    report.rows_extracted, report.extra["quarantined"] = tagged.count(), quarantined
     return report
 
 
+def read_quarantine(spark: SparkSession, quarantine: str, raw: DataFrame) -> DataFrame:
+    """Quarantined lines with their reasons; `raw` gives the columns of the lines."""
+    return store.read_appended(spark, quarantine, with_quarantine_reason(raw).schema)
+
+
+def backfill_processed_csv(spark: SparkSession, raw: DataFrame, target: str, start: DateLike, end: DateLike) -> LoadReport:
+    """`backfill_files` for a processed file kept as comma CSV: the range is replaced and the
+    whole file written anew, in date and time order, beside the old one, which stays in force until
+    the new one is complete. An empty batch leaves the file as it is."""
+    batch = store.staged(clean_sales(raw, start, end), "csv-batch")
+    if batch.isEmpty():
+        return LoadReport("empty batch", rows_loaded=0)
+    merged = replace_date_range(read_processed_csv(spark, target).drop("line_no"), batch, start, end, batch_is_empty=False)
+    write_processed_csv(merged, target)
+    return LoadReport("loaded", rows_cleaned=batch.count())
+
+
 def incremental_raw_append(spark: SparkSession, export_path: str, copy_path: str, mark: dt.date | None) -> LoadReport:
     """Daily run that copies raw lines without cleaning them: the export (separator sniffed
     from its first line, header names stripped, refused without a `transaction_date`
@@ -357,23 +366,13 @@ def read_dimensions(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]
 
 
 def read_facts(spark: SparkSession, warehouse: str, date_ids: list[int] | None = None) -> DataFrame:
-    """The persistent star's facts; with `date_ids`, only those date partitions are listed
-    and read."""
+    """The persistent star's facts; with `date_ids`, only those date partitions are read."""
     path = f"{warehouse}/fact_sales"
-    schema = STAR_SCHEMAS["fact_sales"]
-    if date_ids is None:
-        return store.read_appended(spark, path, schema)
-    present = set(store.partition_values(spark, path, FACT_PARTITION))
-    chosen = [f"{path}/{FACT_PARTITION}={i}" for i in sorted(set(date_ids)) if str(i) in present]
-    if not chosen:
-        return spark.createDataFrame([], schema)
-    return spark.read.option("basePath", path).schema(schema).parquet(*chosen).select(*schema.fieldNames())
-
-
-def read_star(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
-    """The persistent star's current tables. Facts are partitioned by `date_id`, so a
-    filter on it reads only those partitions."""
-    return {**read_dimensions(spark, warehouse), "fact_sales": read_facts(spark, warehouse)}
+    folders = None
+    if date_ids is not None:
+        present = store.appended_partitions(spark, path, FACT_PARTITION)
+        folders = [f for i in sorted(set(date_ids)) for f in present.get(str(i), [])]
+    return store.read_appended(spark, path, STAR_SCHEMAS["fact_sales"], folders)
 
 
 def dimension_fits_broadcast(spark: SparkSession, warehouse: str) -> dict[str, bool]:
@@ -382,8 +381,11 @@ def dimension_fits_broadcast(spark: SparkSession, warehouse: str) -> dict[str, b
     return {d: (n or 0) <= DIM_BROADCAST_BYTES for d, n in sizes.items()}
 
 
-def append_facts(facts: DataFrame, warehouse: str) -> None:
-    store.append_rows(facts, f"{warehouse}/fact_sales", partition_by=[FACT_PARTITION])
+def append_facts(facts: DataFrame, warehouse: str, replace_all: bool = False) -> None:
+    """Add a load's facts, all of them or none. Range partitions keep the files of a day few and
+    spread a busy day over several tasks."""
+    rows = facts.repartitionByRange(FACT_PARTITION, "transaction_id")
+    store.append_rows(rows, f"{warehouse}/fact_sales", partition_by=[FACT_PARTITION], replace_all=replace_all)
 
 
 def write_star(spark: SparkSession, warehouse: str, tables: dict[str, DataFrame]) -> None:
@@ -393,57 +395,59 @@ def write_star(spark: SparkSession, warehouse: str, tables: dict[str, DataFrame]
     append_facts(tables["fact_sales"], warehouse)
 
 
-def fact_dates(spark: SparkSession, warehouse: str, dim_date: DataFrame) -> DataFrame:
-    """Dates that have at least one fact: the fact table's date partitions (from the file
-    listing) joined to the date dimension."""
-    ids = [int(v) for v in store.partition_values(spark, f"{warehouse}/fact_sales", FACT_PARTITION) if v.lstrip("-").isdigit()]
-    return dim_date.where(F.col("date_id").isin(ids)).select("transaction_date")
+def star_mark(spark: SparkSession, warehouse: str) -> dt.date | None:
+    """The latest date that has a fact, from the fact table's partitions and the date dimension."""
+    ids = [int(v) for v in store.appended_partitions(spark, f"{warehouse}/fact_sales", FACT_PARTITION) if v.lstrip("-").isdigit()]
+    return max_date(read_dimensions(spark, warehouse)["dim_date"].where(F.col("date_id").isin(ids)))
 
 
 @dataclass
 class StarReport:
-    """Facts a star load added (staged, so they stay readable), its rejects and counts."""
+    """What a star load did: the facts it added (staged, so they stay readable), the rows it
+    rejected, and each dimension's new members with the date of their first row, `first_date`."""
 
     facts_added: DataFrame
     rejects: DataFrame
-    new_members: dict[str, int]
+    new_members: dict[str, DataFrame]
+
+
+def add_members(spark: SparkSession, rows: DataFrame, warehouse: str) -> dict[str, DataFrame]:
+    """Give each dimension the members that `rows` bring (natural keys, NULL equal to NULL), with
+    keys max+1, +2, ... in order of their first row by (date, time, transaction id). Stored
+    members never change. Returns the new members of the dimensions that gained some."""
+    dims, small = read_dimensions(spark, warehouse), dimension_fits_broadcast(spark, warehouse)
+    added = {}
+    for d in DIMENSIONS:
+        unseen = store.staged(unseen_members(rows, dims[d], d, broadcast=small[d]), f"unseen-{d}")
+        if unseen.isEmpty():
+            continue
+        added[d] = number_members(unseen, dims[d], d, first_date="first_date")
+        store.write_version(dims[d].select(*DIMENSION_COLUMNS[d]).unionByName(added[d].drop("first_date")), f"{warehouse}/{d}")
+    return added
 
 
 def load_star(spark: SparkSession, sales: DataFrame, warehouse: str) -> StarReport:
     """Load operational rows into the persistent star in one pass.
 
-    Rows without a date or time are dropped. Each dimension gains the batch's new members
-    (natural keys, NULL equal to NULL) with keys max+1, +2, ... in order of their first row
-    by (date, time, transaction id); stored members never change. Dimensions are written and
-    read back, then facts resolve their keys (the smallest key where a member repeats),
-    rows that do not resolve are returned as rejects, and facts whose id is already stored
-    are skipped. Ids carry their date, so only the batch's date partitions of the facts are
-    read for that. New facts are staged by a checkpoint and appended last."""
-    store.work_root(spark)  # staging checkpoints go to the session's shared folder
-    rows = star_batch_rows(sales).select(*SALES_COLUMNS)
-    dims = read_dimensions(spark, warehouse)
-    small = dimension_fits_broadcast(spark, warehouse)
-    unseen = {d: unseen_members(rows, dims[d], d, broadcast=small[d]) for d in DIMENSIONS}
-    # One job counts the new members of all four dimensions.
-    counted = None
-    for d in DIMENSIONS:
-        part = unseen[d].agg(F.count(F.lit(1)).alias("n")).select(F.lit(d).alias("dim"), "n")
-        counted = part if counted is None else counted.unionByName(part)
-    added_members = {r["dim"]: int(r["n"]) for r in counted.collect()}
-    for d in DIMENSIONS:
-        if added_members[d]:
-            fresh = number_members(unseen[d], dims[d], d)
-            store.write_version(dims[d].select(*DIMENSION_COLUMNS[d]).unionByName(fresh), f"{warehouse}/{d}")
-    if any(added_members.values()):
-        dims = read_dimensions(spark, warehouse)
-        small = dimension_fits_broadcast(spark, warehouse)
+    Rows without a date or time are dropped. The dimensions gain the batch's new members (see
+    `add_members`) and are read back; then facts resolve their keys (the smallest key where a
+    member repeats), rows that do not resolve are returned as rejects, and facts whose id is
+    already stored are skipped. Ids carry their date, so only the batch's date partitions of the
+    facts are read for that. New facts are appended last, all at once.
+
+    Loading several days in one pass gives the star that loading them one by one does: members
+    are numbered in date order, and a row refers only to members seen on or before its day."""
+    rows = store.staged(star_batch_rows(sales).select(*SALES_COLUMNS), "star-batch")
+    added = add_members(spark, rows, warehouse)
+    dims, small = read_dimensions(spark, warehouse), dimension_fits_broadcast(spark, warehouse)
     # The batch's date keys: one row per day of the batch reaches the driver.
     day_ids = [r[0] for r in dims["dim_date"].join(rows.select(DATE).distinct(), DATE, "left_semi").select("date_id").collect()]
     stored_ids = read_facts(spark, warehouse, day_ids).select("transaction_id")
     load = facts_for_batch(rows, dims, stored_ids, broadcast=small)
-    staged = load.facts_added.checkpoint(eager=True)
-    append_facts(staged, warehouse)
-    return StarReport(staged, load.rejects, added_members)
+    facts = store.staged(load.facts_added, "new-facts")
+    if not facts.isEmpty():
+        append_facts(facts, warehouse)
+    return StarReport(facts, load.rejects, added)
 
 
 def backfill_star_bulk(spark: SparkSession, ops: DataFrame, warehouse: str, start: DateLike, end: DateLike) -> StarReport:
@@ -452,68 +456,20 @@ def backfill_star_bulk(spark: SparkSession, ops: DataFrame, warehouse: str, star
     return load_star(spark, ops.where(F.col(DATE).between(F.lit(lo), F.lit(hi))), warehouse)
 
 
-def _first_date(unseen: DataFrame) -> DataFrame:
-    # The date of a member's first row: the first field of its business-order position.
-    return unseen.withColumn("__first_date", F.col("__first.__p0"))
-
-
-def commit_star_days(spark: SparkSession, sales: DataFrame, warehouse: str, days: list[dt.date]) -> dict[dt.date, int]:
-    """Load the persistent star one day at a time, for the given days in date order, and
-    return the facts added per day.
-
-    The keys of every day are computed in one distributed pass: a member first seen on a
-    later day always gets a larger key than one first seen earlier, so keys numbered over
-    all the days in (date, time, id) order are exactly those successive one-day loads give,
-    and a row only refers to members first seen on or before its own day. The pass is
-    staged by checkpoints; then each day is committed on its own, dimensions first (the
-    members first seen up to that day) and that day's facts last, so after each commit the
-    warehouse is what loading up to that day leaves."""
-    store.work_root(spark)
-    days = sorted(days)
-    if not days:
-        return {}
-    rows = star_batch_rows(sales).where(F.col(DATE).isin(days)).select(*SALES_COLUMNS)
-    dims = read_dimensions(spark, warehouse)
-    small = dimension_fits_broadcast(spark, warehouse)
-    fresh, first_days = {}, {}
-    for d in DIMENSIONS:
-        unseen = _first_date(unseen_members(rows, dims[d], d, broadcast=small[d])).checkpoint(eager=True)
-        # One row per day on which members first appear: bounded by the number of days.
-        first_days[d] = {r[0] for r in unseen.select("__first_date").distinct().collect()}
-        if first_days[d]:
-            first = unseen.select(*NATURAL_KEYS[d], "__first_date")
-            numbered = number_members(unseen.drop("__first_date"), dims[d], d)
-            fresh[d] = join_null_safe(numbered, first, NATURAL_KEYS[d]).checkpoint(eager=True)
-    final = {
-        d: dims[d].select(*DIMENSION_COLUMNS[d]).unionByName(fresh[d].drop("__first_date")) if d in fresh else dims[d]
-        for d in DIMENSIONS
-    }
-    final_small = {d: small[d] and (d not in fresh or fresh[d].limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT) for d in DIMENSIONS}
-    day_ids = [r[0] for r in final["dim_date"].join(rows.select(DATE).distinct(), DATE, "left_semi").select("date_id").collect()]
-    stored_ids = read_facts(spark, warehouse, day_ids).select("transaction_id")
-    load = facts_for_batch(rows, final, stored_ids, broadcast=final_small)
-    dated = load.facts_added.join(F.broadcast(final["dim_date"].select("date_id", DATE)), "date_id")
-    staged = dated.checkpoint(eager=True)
-    per_day = {r[DATE]: int(r["n"]) for r in staged.groupBy(DATE).agg(F.count(F.lit(1)).alias("n")).collect()}
-    for day in days:
-        for d, members in fresh.items():
-            if day not in first_days[d]:
-                continue
-            upto = members.where(F.col("__first_date") <= F.lit(day)).drop("__first_date")
-            store.write_version(dims[d].select(*DIMENSION_COLUMNS[d]).unionByName(upto), f"{warehouse}/{d}")
-        if per_day.get(day):
-            append_facts(staged.where(F.col(DATE) == F.lit(day)).drop(DATE), warehouse)
-    return {day: per_day.get(day, 0) for day in days}
+def _facts_per_day(spark: SparkSession, facts: DataFrame, warehouse: str) -> dict[dt.date, int]:
+    # One row per day of a load reaches the driver.
+    counts = facts.groupBy("date_id").agg(F.count(F.lit(1)).alias("n"))
+    dated = counts.join(read_dimensions(spark, warehouse)["dim_date"], "date_id")
+    return {r[DATE]: int(r["n"]) for r in dated.select(DATE, "n").collect()}
 
 
 def backfill_star_daily(spark: SparkSession, ops: DataFrame, warehouse: str, start: DateLike, end: DateLike) -> DataFrame:
-    """Load the star day by day over a range, in date order, each day as a one-day bulk
-    load would (see `commit_star_days`); empty days are skipped. Returns one report row per
-    calendar day: rows read, rows rejected for a missing time, facts added and the status
-    ('empty', 'loaded', 'nothing new' or 'failed').
+    """Load the star over a range and report on each calendar day: rows read, rows rejected for
+    a missing time, facts added and the status ('empty', 'loaded', 'nothing new' or 'failed').
 
-    Should the one-pass computation fail, the days are loaded one at a time instead, and a
-    day that fails is reported while the others go on."""
+    The days are loaded in one pass (see `load_star`), which adds all their facts or none. Should
+    it fail, they are loaded one at a time, and a day that fails is reported while the others
+    go on."""
     lo, hi = _as_date(start), _as_date(end)
     in_range = ops.where(F.col(DATE).between(F.lit(lo), F.lit(hi)))
     # One row per day of the range reaches the driver.
@@ -523,29 +479,24 @@ def backfill_star_daily(spark: SparkSession, ops: DataFrame, warehouse: str, sta
             F.count(F.lit(1)).alias("n"), F.count_if(F.col("transaction_time").isNull()).alias("bad")
         ).collect()
     }
-    calendar = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
-    with_rows = [d for d in calendar if stats.get(d, (0, 0))[0] > 0]
-    outcome: dict[dt.date, str | int] = {}
+    failed = set()
     try:
-        outcome.update(commit_star_days(spark, in_range, warehouse, with_rows))
-    except Exception as exc:  # fall back to isolated one-day loads
+        added = _facts_per_day(spark, load_star(spark, in_range, warehouse).facts_added, warehouse)
+    except Exception as exc:  # one bad day must not keep the others out
         log.warning("one-pass star load failed, loading day by day: %s", exc)
-        for day in with_rows:
+        added = {}
+        for day in sorted(stats):
             try:
-                outcome[day] = load_star(spark, ops.where(F.col(DATE) == F.lit(day)), warehouse).facts_added.count()
-            except Exception as day_exc:  # a failed day is reported; the others still load
+                added[day] = load_star(spark, ops.where(F.col(DATE) == F.lit(day)), warehouse).facts_added.count()
+            except Exception as day_exc:
                 log.warning("star load of %s failed: %s", day, day_exc)
-                outcome[day] = "failed"
+                failed.add(day)
     report = []
-    for day in calendar:
+    for day in (lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)):
         read, rejected = stats.get(day, (0, 0))
-        result = outcome.get(day, 0)
-        if read == 0:
-            report.append((day, 0, 0, 0, "empty"))
-        elif result == "failed":
-            report.append((day, read, rejected, 0, "failed"))
-        else:
-            report.append((day, read, rejected, result, "loaded" if result > 0 else "nothing new"))
+        n = added.get(day, 0)
+        status = "empty" if not read else "failed" if day in failed else "loaded" if n else "nothing new"
+        report.append((day, read, rejected, n, status))
     schema = "load_date date, rows_read bigint, rows_rejected bigint, facts_added bigint, status string"
     return spark.createDataFrame(report, schema)
 
@@ -554,31 +505,84 @@ def incremental_star(spark: SparkSession, ops: DataFrame, warehouse: str, first_
     """Daily run: mark = the latest date that has a fact (no facts: the next day is
     `first_day`); next day = the earliest operational date after it, so a closed day never
     stalls the run; that day is loaded as a one-day bulk load. None when caught up."""
-    mark = max_date(fact_dates(spark, warehouse, read_dimensions(spark, warehouse)["dim_date"]))
+    mark = star_mark(spark, warehouse)
     day = first_day if mark is None else next_available_date(ops.select(DATE), mark)
     if day is None:
         return None
     return load_star(spark, ops.where(F.col(DATE) == F.lit(day)), warehouse)
 
 
+def outstanding_rows(spark: SparkSession, ops: DataFrame, warehouse: str) -> DataFrame:
+    """Operational rows dated after the star's latest date with facts (all rows without one)."""
+    mark = star_mark(spark, warehouse)
+    return ops if mark is None else ops.where(F.col(DATE) > F.lit(mark))
+
+
 def catch_up_star(spark: SparkSession, ops: DataFrame, warehouse: str, max_runs: int | None = None) -> DataFrame:
-    """Repeat the daily star run until it is caught up: every operational day after the
-    warehouse's mark is loaded as its own daily run, in date order (closed days are skipped,
-    not stalled on). Returns every fact added. The mark is read from the warehouse, so a
-    stopped catch-up (see `max_runs`) resumes where it left off."""
-    mark = max_date(fact_dates(spark, warehouse, read_dimensions(spark, warehouse)["dim_date"]))
-    after = ops if mark is None else ops.where(F.col(DATE) > F.lit(mark))
-    days = sorted(r[0] for r in after.select(DATE).distinct().collect() if r[0] is not None)  # bounded by the calendar
-    if mark is None and days:
-        days = [d for d in days if d >= DEFAULT_FIRST_DAY]
-    days = days[:max_runs] if max_runs is not None else days
-    if not days:
-        return spark.createDataFrame([], STAR_SCHEMAS["fact_sales"])
-    commit_star_days(spark, after, warehouse, days)
-    # Days after the mark had no facts before, so their partitions hold exactly what was added.
+    """Bring the star up to date with the operational table, as daily runs repeated until caught
+    up would (closed days are skipped, not stalled on). Returns every fact added. `max_runs`
+    stops after that many days; the mark is read from the warehouse, so the next call goes on
+    from there."""
+    after = outstanding_rows(spark, ops, warehouse).where(F.col(DATE) >= F.lit(DEFAULT_FIRST_DAY))
+    if max_runs is not None:
+        days = after.select(DATE).distinct().orderBy(DATE).limit(max_runs)
+        after = after.where(F.col(DATE) <= F.lit(max_date(days)))
+    return load_star(spark, after, warehouse).facts_added
+
+
+# How a new member reads in a report: its natural key as text.
+MEMBER_SEPARATOR = "|"
+
+
+def star_load_report(spark: SparkSession, ops: DataFrame, warehouse: str) -> DataFrame:
+    """Load the outstanding days into the star and report, per day, the members each dimension
+    gained (with their keys) and the rows rejected for a missing time."""
+    after = outstanding_rows(spark, ops, warehouse)
+    members = load_star(spark, after, warehouse).new_members
+    out = after.where(F.col("transaction_time").isNull()).select(
+        F.col(DATE).alias("load_date"), F.lit("rejected").alias("kind"), F.lit(None).cast("bigint").alias("member_id"),
+        F.col("transaction_id").alias("detail"), F.lit("no_time").alias("reason"),
+    )
+    for d, added in members.items():
+        key_text = [F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in NATURAL_KEYS[d]]
+        out = out.unionByName(added.select(
+            F.col("first_date").alias("load_date"), F.lit(d).alias("kind"), F.col(SURROGATE_KEYS[d]).alias("member_id"),
+            F.concat_ws(MEMBER_SEPARATOR, *key_text).alias("detail"), F.lit(None).cast("string").alias("reason"),
+        ))
+    return out
+
+
+def repair_star(spark: SparkSession, ops: DataFrame, warehouse: str) -> DataFrame:
+    """Bring the star's loaded days (up to its latest date with facts) back in line with the
+    corrected operational table, and return its facts.
+
+    Facts are built anew from the operational rows that have a time, so stale, missing and
+    orphaned ones go. Of dimension rows that share a natural key the smallest key stays. Members
+    come first, then all facts at once, and repeated members go last: whenever the job stops,
+    every stored fact resolves, and running it again completes the repair."""
+    loaded = ops.where(F.col(DATE) <= F.lit(star_mark(spark, warehouse)).cast("date"))
+    rows = store.staged(star_batch_rows(loaded).select(*SALES_COLUMNS), "repair-rows")
+    add_members(spark, rows, warehouse)
+    dims = read_dimensions(spark, warehouse)
+    none_stored = spark.createDataFrame([], STAR_SCHEMAS["fact_sales"])
+    facts = facts_for_batch(rows, dims, none_stored, broadcast=dimension_fits_broadcast(spark, warehouse)).facts_added
+    append_facts(facts, warehouse, replace_all=True)
+    for d in DIMENSIONS:
+        single = dims[d].join(member_keys(dims[d], d).select(SURROGATE_KEYS[d]), SURROGATE_KEYS[d], "left_semi")
+        if single.count() < dims[d].count():
+            store.write_version(single.select(*DIMENSION_COLUMNS[d]), f"{warehouse}/{d}")
+    return read_facts(spark, warehouse)
+
+
+def nightly_refresh(spark: SparkSession, raw: DataFrame, table: str, warehouse: str) -> DataFrame:
+    """One nightly run from raw feed to dashboard: load the feed days after the operational
+    table's latest date, extend the star with the days after its own, and return the daily store
+    KPIs of the whole star. Both marks come from what is stored, so a run that stopped is
+    completed by the next and a second run changes nothing."""
+    upsert_sales(spark, table, pending_lines(raw, sales_mark(spark, table)))
+    load_star(spark, outstanding_rows(spark, read_sales(spark, table), warehouse), warehouse)
     dims = read_dimensions(spark, warehouse)
-    day_ids = [r[0] for r in dims["dim_date"].where(F.col(DATE).isin(days)).select("date_id").collect()]
-    return read_facts(spark, warehouse, day_ids)
+    return daily_store_kpis(read_facts(spark, warehouse), dims["dim_date"], dims["dim_store"], dimension_fits_broadcast(spark, warehouse))
 
 
 # Snapshot star -----------------------------------------------------------------------------

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.columns import RAW_TEXT_SCHEMA, SALES_COLUMNS
+from tillstar.columns import CLEAN_SCHEMA, RAW_TEXT_SCHEMA, SALES_COLUMNS
+from tillstar.operators.keys import number_in_order
 from tillstar.schemas import require_columns, strip_column_names
+from tillstar.sources.tables import Format, current_version_path, write_version
 
 # Options shared by every export, for reading and writing: header line, doubled-quote
 # escaping, values kept verbatim (Spark's CSV writer trims spaces unless told not to),
@@ -66,20 +68,28 @@ def append_export(df: DataFrame, path: str, sep: str = ",") -> None:
     df.write.options(**TEXT_OPTIONS).option("sep", sep).mode("append").csv(path)
 
 
-# The processed sales file as a comma CSV with a header, as spreadsheet tools read it.
-PROCESSED_CSV_OPTIONS = {**TEXT_OPTIONS, "sep": ","}
+# The processed sales file as a comma CSV with a header, as spreadsheet tools read it. Quoted text
+# may hold line breaks; empty text is written as an empty field, as NULL is.
+PROCESSED_CSV = Format("csv", {**TEXT_OPTIONS, "sep": ",", "emptyValue": "", "lineSep": "\n", "multiLine": "true"})
+# Records of one part file: a file with line breaks in its text is read by a single task.
+PART_FILE_ROWS = 1_000_000
 
 
 def read_processed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A processed sales file (comma CSV with a header) with the declared clean schema, from
-    any Hadoop file system or object store path."""
-    from tillstar.columns import CLEAN_SCHEMA
-
-    return spark.read.options(**PROCESSED_CSV_OPTIONS).schema(CLEAN_SCHEMA).csv(path)
+    """The processed sales file with the declared clean schema, and `line_no`, each record's
+    place in the file from 1 (headers not counted)."""
+    current = current_version_path(spark, path)
+    if current is None:
+        return spark.createDataFrame([], CLEAN_SCHEMA).withColumn("line_no", F.lit(None).cast("bigint"))
+    rows = spark.read.options(**PROCESSED_CSV.options).schema(CLEAN_SCHEMA).csv(current)
+    # Part files are named in order, and each is read from its start by one task.
+    placed = rows.select("*", F.col("_metadata.file_name").alias("__file"), F.monotonically_increasing_id().alias("__row"))
+    return number_in_order(placed, [F.col("__file"), F.col("__row")], 1, "line_no").drop("__file", "__row")
 
 
 def write_processed_csv(df: DataFrame, path: str) -> None:
-    """Write cleaned sales as a processed file: comma CSV with a header, ordered by date then
-    time (missing values last), into a new folder."""
-    ordered = df.orderBy(F.col("transaction_date").asc_nulls_last(), F.col("transaction_time").asc_nulls_last())
-    ordered.write.options(**PROCESSED_CSV_OPTIONS).mode("errorifexists").csv(path)
+    """Make cleaned sales the new content of the processed file, ordered by date then time
+    (missing values last). The old content stays in force until the new one is complete."""
+    ordered = df.select(*SALES_COLUMNS).orderBy(F.col("transaction_date").asc_nulls_last(), F.col("transaction_time").asc_nulls_last())
+    sized = Format("csv", {**PROCESSED_CSV.options, "maxRecordsPerFile": str(PART_FILE_ROWS)})
+    write_version(ordered, path, sized)

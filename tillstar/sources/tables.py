@@ -16,8 +16,10 @@ are rewritten, so a daily run costs one day of data however large the table grow
 readers see every partition either before or after its swap. A partition replaced by nothing
 gets an empty committed version.
 
-An *append-only* table (warehouse facts, the raw copy of the feed) only ever gains rows. Each
-append is one Spark job into the table folder; its files become visible at job commit.
+An *append-only* table (warehouse facts, quarantined lines) gains the rows of each load all at
+once: a load writes a folder of its own, `load=000001`, and readers take the folders that carry
+the `_SUCCESS` marker, so a load that stops halfway adds nothing. A repair replaces the rows of
+all earlier loads by one of its own, `load=000007-all`.
 
 A single writer per table is assumed, as for the backfill, daily and streaming jobs.
 """
@@ -32,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v(\d{6})$")
+_LOAD = re.compile(r"^load=(\d{6})(-all)?$")
 _PART_VERSION = re.compile(r"^version=(\d{6})$")
 _STAGING = "_staging"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -138,16 +141,54 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType, fmt: Form
     return _read(spark, current, schema, fmt)
 
 
-def append_rows(df: DataFrame, path: str, fmt: Format = PARQUET, partition_by: list[str] | None = None) -> None:
-    """Add the rows of `df` to an append-only table, creating it if needed."""
-    _writer(df, fmt, partition_by).mode("append").save(path)
+def append_rows(
+    df: DataFrame, path: str, fmt: Format = PARQUET, partition_by: list[str] | None = None, replace_all: bool = False
+) -> str:
+    """Add the rows of `df` to an append-only table as one load, visible only once it is whole;
+    with `replace_all` they take the place of all earlier rows. Returns the load's folder."""
+    taken = [int(m.group(1)) for m in (_LOAD.match(n) for n in list_children(df.sparkSession, path)) if m]
+    target = f"{path.rstrip('/')}/load={max(taken, default=0) + 1:06d}{'-all' if replace_all else ''}"
+    _writer(df, fmt, partition_by).mode("errorifexists").save(target)
+    return target
 
 
-def read_appended(spark: SparkSession, path: str, schema: T.StructType, fmt: Format = PARQUET) -> DataFrame:
-    """All rows of an append-only table; an empty frame of `schema` if it does not exist."""
-    if not path_exists(spark, path):
+def committed_loads(spark: SparkSession, path: str) -> list[str]:
+    """Folders of an append-only table's finished loads, from the last full replacement on."""
+    names = sorted(n for n in list_children(spark, path) if _LOAD.match(n))
+    names = [n for n in names if path_exists(spark, f"{path.rstrip('/')}/{n}/{_SUCCESS}")]
+    full = max((i for i, n in enumerate(names) if n.endswith("-all")), default=0)
+    return [f"{path.rstrip('/')}/{n}" for n in names[full:]]
+
+
+def appended_partitions(spark: SparkSession, path: str, column: str) -> dict[str, list[str]]:
+    """Partition value (as text) -> its folders, one for each load that holds rows of it."""
+    out: dict[str, list[str]] = {}
+    for load in committed_loads(spark, path):
+        for name in list_children(spark, load):
+            if name.startswith(f"{column}="):
+                out.setdefault(name[len(column) + 1:], []).append(f"{load}/{name}")
+    return out
+
+
+def read_appended(
+    spark: SparkSession, path: str, schema: T.StructType, folders: list[str] | None = None, fmt: Format = PARQUET
+) -> DataFrame:
+    """All rows of an append-only table, or those in `folders` (see `appended_partitions`); an
+    empty frame of `schema` if there are none."""
+    chosen = committed_loads(spark, path) if folders is None else folders
+    if not chosen:
         return spark.createDataFrame([], schema)
-    return _read(spark, path, schema, fmt)
+    with_load = T.StructType([*schema.fields, T.StructField("load", T.StringType(), True)])
+    reader = spark.read.format(fmt.name).options(**fmt.options).option("basePath", path).schema(with_load)
+    return reader.load(chosen).select(*schema.fieldNames())
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """`df` written once under the work root and read back, so that steps which share it neither
+    repeat its work nor read more columns than they use."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def work_root(spark: SparkSession) -> str:
@@ -185,33 +226,26 @@ def _partition_value_name(value) -> str:
     return NULL_PARTITION if value is None else str(value)
 
 
-def _committed_partition_versions(spark: SparkSession, part_dir: str) -> list[int]:
-    found = []
-    for name in list_children(spark, part_dir):
-        m = _PART_VERSION.match(name)
-        if m and path_exists(spark, f"{part_dir}/{name}/{_SUCCESS}"):
-            found.append(int(m.group(1)))
-    return sorted(found)
+def _current_partition(spark: SparkSession, part_dir: str) -> str | None:
+    versions = sorted((n for n in list_children(spark, part_dir) if _PART_VERSION.match(n)), reverse=True)
+    return next((f"{part_dir}/{n}" for n in versions if path_exists(spark, f"{part_dir}/{n}/{_SUCCESS}")), None)
 
 
 def _has_data(spark: SparkSession, version_dir: str) -> bool:
     return any(not n.startswith(("_", ".")) for n in list_children(spark, version_dir))
 
 
-def current_partitions(spark: SparkSession, path: str, column: str) -> dict[str, str]:
+def current_partitions(spark: SparkSession, path: str, column: str, keep=None) -> dict[str, str]:
     """Partition value (as text) -> folder of its current committed version, for partitions
-    whose current version holds rows."""
+    whose current version holds rows. Only values that pass `keep` are looked into."""
     out = {}
     prefix = f"{column}="
     for name in list_children(spark, path):
-        if not name.startswith(prefix):
+        if not name.startswith(prefix) or (keep is not None and not keep(name[len(prefix):])):
             continue
-        part_dir = f"{path.rstrip('/')}/{name}"
-        versions = _committed_partition_versions(spark, part_dir)
-        if versions:
-            current = f"{part_dir}/version={versions[-1]:06d}"
-            if _has_data(spark, current):
-                out[name[len(prefix):]] = current
+        current = _current_partition(spark, f"{path.rstrip('/')}/{name}")
+        if current and _has_data(spark, current):
+            out[name[len(prefix):]] = current
     return out
 
 
@@ -225,8 +259,7 @@ def read_partitioned(
 ) -> DataFrame:
     """Current content of a partitioned table, reading only the partitions whose value (as
     text) passes `keep`; an empty frame of `schema` when there are none."""
-    parts = current_partitions(spark, path, column)
-    chosen = [p for v, p in sorted(parts.items()) if keep is None or keep(v)]
+    chosen = [p for _, p in sorted(current_partitions(spark, path, column, keep).items())]
     if not chosen:
         return spark.createDataFrame([], schema)
     with_version = T.StructType([*schema.fields, T.StructField("version", T.IntegerType(), True)])
@@ -269,13 +302,6 @@ def stage_partitions(
     return staging
 
 
-def staged_values(spark: SparkSession, staging: str, column: str) -> list:
-    """Partition values (as text; None for NULL) that a staging folder holds rows for."""
-    prefix = f"{column}="
-    values = [n[len(prefix):] for n in list_children(spark, staging) if n.startswith(prefix)]
-    return [None if v == NULL_PARTITION else v for v in values]
-
-
 def publish_partition(spark: SparkSession, path: str, staging: str, column: str, value) -> str:
     """Make the staged rows of one partition value its next committed version (an empty
     version when the staging folder has no rows for it, which empties the partition).
@@ -313,12 +339,6 @@ def replace_partitions(
     return [publish_partition(spark, path, staging, column, v) for v in sorted(set(replaced), key=lambda v: (v is None, str(v)))]
 
 
-def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values (as text) of the partitions present in a partitioned append-only table."""
-    prefix = f"{column}="
-    return [n[len(prefix):] for n in list_children(spark, path) if n.startswith(prefix)]
-
-
 def current_bytes(spark: SparkSession, path: str) -> int | None:
     """Bytes on disk of a replaceable table's current version (None without one): a size
     bound known from the file listing alone, without running a job."""
