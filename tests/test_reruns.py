@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillstar.columns import SALES_COLUMNS
@@ -12,13 +13,17 @@ from tillstar.functions.parsing import normalize_id, strict_time
 from tillstar.operators.merge import replace_date_range
 from tillstar.operators.reports import forecast_store_revenue
 from tillstar.plans import jobs
+from tillstar.schemas import SchemaError
+from tillstar.sources import tables as store
+from tillstar.sources.folder import operational
 
 DAY = dt.date(2025, 3, 10)
 
 
 def _lines(spark, *rows):
-    """Cleaned lines made up of (id, quantity, feed position)."""
+    """Cleaned lines made up of (till number, quantity, feed position)."""
     df = spark.createDataFrame(list(rows), "transaction_id string, transaction_qty int, src_seq bigint")
+    df = df.withColumn("transaction_id", F.concat("transaction_id", F.lit(f"_{DAY:%Y%m%d}")))
     fixed = {"transaction_date": F.lit(DAY), "transaction_time": F.lit("08:00:00"), "unit_price": F.lit(10.0)}
     for c in SALES_COLUMNS:
         if c not in df.columns:
@@ -31,7 +36,46 @@ def test_an_older_line_never_replaces_a_newer_one(spark, scratch):
     first, second = _lines(spark, ("1", 1, 10), ("2", 1, 11)), _lines(spark, ("1", 5, 20))
     for batch in (first, second, first):
         jobs.upsert_newest(spark, table, batch)
-    assert {r.transaction_id: r.transaction_qty for r in jobs.read_sales(spark, table).collect()} == {"1": 5, "2": 1}
+    assert {r.transaction_id: r.transaction_qty for r in jobs.read_sales(spark, table).collect()} == {"1_20250310": 5, "2_20250310": 1}
+
+
+def test_a_load_that_stops_halfway_shows_none_of_its_days(spark, scratch, monkeypatch):
+    table, lines = f"{scratch}/sales", _lines(spark, ("1", 1, 1))
+    later = lines.withColumns({"transaction_date": F.date_add("transaction_date", 1), "transaction_id": F.lit("1_20250311")})
+    jobs.upsert_sales(spark, table, lines)
+    batch, place, placed = lines.withColumn("transaction_qty", F.lit(7)).union(later), store._place_partition, []
+
+    def stop_at_the_second(*args):
+        if placed:
+            raise OSError("stopped by the test")
+        placed.append(place(*args))
+
+    quantities = lambda: sorted(r.transaction_qty for r in jobs.read_sales(spark, table).collect())
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(store, "_place_partition", stop_at_the_second)
+        jobs.upsert_sales(spark, table, batch)
+    assert placed and quantities() == [1]
+    jobs.upsert_sales(spark, table, batch)
+    assert quantities() == [1, 7]
+
+
+def test_an_id_of_another_date_is_refused(spark, scratch):
+    table, lines = f"{scratch}/sales", _lines(spark, ("1", 1, 1))
+    jobs.upsert_sales(spark, table, lines)
+    moved = lines.withColumn("transaction_date", F.date_add("transaction_date", 1))
+    for load in (lambda: jobs.upsert_sales(spark, table, moved), lambda: jobs.replace_sales_range(spark, table, moved, DAY, DAY + dt.timedelta(days=1))):
+        with pytest.raises(ValueError, match="1 transaction id"):
+            load()
+    assert jobs.read_sales(spark, table).count() == 1
+
+
+def test_a_null_in_a_required_column_refuses_the_load_before_any_write(spark, tables, scratch):
+    whole = operational(spark, tables).dropna().limit(50)
+    nameless = whole.withColumn("store_location", F.when(F.col("transaction_qty") > 1, F.col("store_location")))
+    with pytest.raises(SchemaError, match="dim_store.store_location=1"):
+        jobs.refresh_snapshot(spark, nameless, f"{scratch}/star", refuse_nulls=True)
+    assert not store.path_exists(spark, f"{scratch}/star")
+    assert jobs.refresh_snapshot(spark, whole, f"{scratch}/star", refuse_nulls=True).count() == 5
 
 
 def test_lines_without_an_id_leave_a_merge_unchanged_but_empty_a_replaced_range(spark, scratch):

@@ -86,9 +86,14 @@ def write_sales(df: DataFrame, path: str, fmt=store.PARQUET) -> None:
 
 
 def _batch_dates(batch: DataFrame) -> dict[dt.date, int]:
-    """Rows per date of a batch. One row per distinct date reaches the driver, bounded by
-    the calendar span of the load."""
-    counts = batch.groupBy(DATE).agg(F.count(F.lit(1)).alias("n")).collect()
+    """Rows per date of a batch whose ids carry their date. One row per distinct date reaches
+    the driver, bounded by the calendar span of the load. Refuses a batch with an id of another
+    date: its stored row would lie in a partition that the load doesn't read, and stay there."""
+    dated = F.endswith("transaction_id", F.concat(F.lit("_"), F.date_format(DATE, "yyyyMMdd")))
+    counts = batch.groupBy(DATE).agg(F.count(F.lit(1)).alias("n"), F.count_if(~dated).alias("foreign")).collect()
+    foreign = sum(r["foreign"] for r in counts)
+    if foreign:
+        raise ValueError(f"load refused: {foreign} transaction id(s) don't end in their own date (_yyyyMMdd)")
     return {r[0]: r["n"] for r in counts if r[0] is not None}
 
 
@@ -232,7 +237,7 @@ def load_days(spark: SparkSession, target: str, pending: DataFrame, max_days: in
     staging = store.stage_partitions(rows, target, DATE, ROW_ORDER, fmt)
     reports = []
     for day in days:
-        store.publish_partition(spark, target, staging, DATE, day.isoformat())
+        store.publish_partitions(spark, target, staging, DATE, [day.isoformat()])
         reports.append(LoadReport("loaded", day=day, rows_loaded=counts[day]))
     return reports
 

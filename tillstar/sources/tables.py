@@ -9,12 +9,12 @@ finished. Readers take the newest version that carries the marker, so a failed o
 half-written load leaves the previous content in force and a rerun writes the next version.
 
 A *partitioned* table (the processed sales file, the operational table) versions each date
-partition on its own: `transaction_date=2025-03-10/version=000003/part-*`. A load writes all
-the partitions it replaces in one Spark job into a staging folder of its own, then publishes
-each one as the next version of its partition and marks it committed. Only the replaced dates
-are rewritten, so a daily run costs one day of data however large the table grows, and
-readers see every partition either before or after its swap. A partition replaced by nothing
-gets an empty committed version.
+partition on its own: `transaction_date=2025-03-10/version=000003/part-*`, where the version is
+the number of the load that wrote it. A load writes all the partitions it replaces in one Spark
+job into a staging folder of its own, moves each one to its place, and then commits them all by
+one marker, `_loads/000003.done`. Only the replaced dates are rewritten, so a daily run costs one
+day of data however large the table grows, and readers see a load either whole or not at all. A
+partition replaced by nothing gets an empty version.
 
 An *append-only* table (warehouse facts, quarantined lines) gains the rows of each load all at
 once: a load writes a folder of its own, `load=000001`, and readers take the folders that carry
@@ -35,7 +35,9 @@ from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v(\d{6})$")
 _LOAD = re.compile(r"^load=(\d{6})(-all)?$")
-_PART_VERSION = re.compile(r"^version=(\d{6})$")
+_PART_VERSION = re.compile(r"^version=(\d+)$")
+_PART_LOADS = "_loads"
+_PART_LOAD = re.compile(r"^(\d+)\.(begun|done)$")
 _STAGING = "_staging"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SUCCESS = "_SUCCESS"
@@ -226,9 +228,18 @@ def _partition_value_name(value) -> str:
     return NULL_PARTITION if value is None else str(value)
 
 
-def _current_partition(spark: SparkSession, part_dir: str) -> str | None:
-    versions = sorted((n for n in list_children(spark, part_dir) if _PART_VERSION.match(n)), reverse=True)
-    return next((f"{part_dir}/{n}" for n in versions if path_exists(spark, f"{part_dir}/{n}/{_SUCCESS}")), None)
+def _part_loads(spark: SparkSession, path: str) -> dict[int, set[str]]:
+    """Number of each load of a partitioned table -> its markers (`begun`, `done`)."""
+    loads: dict[int, set[str]] = {}
+    for m in map(_PART_LOAD.match, list_children(spark, f"{path.rstrip('/')}/{_PART_LOADS}")):
+        if m:
+            loads.setdefault(int(m.group(1)), set()).add(m.group(2))
+    return loads
+
+
+def _mark_load(spark: SparkSession, path: str, number: int, marker: str) -> None:
+    _, fs, jpath = _hadoop(spark, f"{path.rstrip('/')}/{_PART_LOADS}/{number:06d}.{marker}")
+    fs.create(jpath, False).close()
 
 
 def _has_data(spark: SparkSession, version_dir: str) -> bool:
@@ -240,12 +251,15 @@ def current_partitions(spark: SparkSession, path: str, column: str, keep=None) -
     whose current version holds rows. Only values that pass `keep` are looked into."""
     out = {}
     prefix = f"{column}="
+    done = {number for number, markers in _part_loads(spark, path).items() if "done" in markers}
     for name in list_children(spark, path):
         if not name.startswith(prefix) or (keep is not None and not keep(name[len(prefix):])):
             continue
-        current = _current_partition(spark, f"{path.rstrip('/')}/{name}")
-        if current and _has_data(spark, current):
-            out[name[len(prefix):]] = current
+        folder = f"{path.rstrip('/')}/{name}"
+        versions = {int(m.group(1)): m.group(0) for m in map(_PART_VERSION.match, list_children(spark, folder)) if m}
+        newest = max(versions.keys() & done, default=None)
+        if newest is not None and _has_data(spark, f"{folder}/{versions[newest]}"):
+            out[name[len(prefix):]] = f"{folder}/{versions[newest]}"
     return out
 
 
@@ -302,24 +316,27 @@ def stage_partitions(
     return staging
 
 
-def publish_partition(spark: SparkSession, path: str, staging: str, column: str, value) -> str:
-    """Make the staged rows of one partition value its next committed version (an empty
-    version when the staging folder has no rows for it, which empties the partition).
-    Returns the published version folder."""
-    jvm, fs, _ = _hadoop(spark, path)
-    name = _partition_value_name(value)
-    part_dir = f"{path.rstrip('/')}/{column}={name}"
-    taken = [int(m.group(1)) for m in (_PART_VERSION.match(n) for n in list_children(spark, part_dir)) if m]
-    target = jvm.org.apache.hadoop.fs.Path(f"{part_dir}/version={(max(taken) if taken else 0) + 1:06d}")
-    staged = jvm.org.apache.hadoop.fs.Path(f"{staging}/{column}={name}")
-    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(part_dir))
-    if fs.exists(staged):
-        if not fs.rename(staged, target):
-            raise OSError(f"could not publish {target}")
-    else:
-        fs.mkdirs(target)
-    fs.create(jvm.org.apache.hadoop.fs.Path(f"{target.toString()}/{_SUCCESS}"), False).close()
-    return target.toString()
+def _place_partition(spark: SparkSession, path: str, staging: str, name: str, number: int) -> None:
+    """Move the staged rows of the partition folder `name` to their version of load `number`."""
+    jvm, fs, folder = _hadoop(spark, f"{path.rstrip('/')}/{name}")
+    target = jvm.org.apache.hadoop.fs.Path(folder, f"version={number:06d}")
+    rows = jvm.org.apache.hadoop.fs.Path(f"{staging}/{name}")
+    fs.mkdirs(folder)
+    if not fs.exists(rows):
+        fs.create(jvm.org.apache.hadoop.fs.Path(target, "_EMPTY"), False).close()
+    elif not fs.rename(rows, target):
+        raise OSError(f"could not publish {target}")
+
+
+def publish_partitions(spark: SparkSession, path: str, staging: str, column: str, values: list) -> None:
+    """Make the staged rows of the partition `values` their current versions, all at once (an
+    empty version where the staging folder has no rows, which empties the partition). A load
+    that stops before its end changes nothing for readers, and its number isn't used again."""
+    number = max(_part_loads(spark, path), default=0) + 1
+    _mark_load(spark, path, number, "begun")
+    for value in values:
+        _place_partition(spark, path, staging, f"{column}={_partition_value_name(value)}", number)
+    _mark_load(spark, path, number, "done")
 
 
 def replace_partitions(
@@ -330,13 +347,11 @@ def replace_partitions(
     order: list[str] | None = None,
     fmt: Format = PARQUET,
     max_records_per_file: int | None = None,
-) -> list[str]:
+) -> None:
     """Make `df` the new content of the partitions `replaced` (values of `column`); every row
-    of `df` must fall in one of them. All are staged by one Spark job, then each is
-    published as the next version of its partition, in ascending order of value."""
+    of `df` must fall in one of them. All are staged by one Spark job, then published together."""
     staging = stage_partitions(df, path, column, order, fmt, max_records_per_file)
-    spark = df.sparkSession
-    return [publish_partition(spark, path, staging, column, v) for v in sorted(set(replaced), key=lambda v: (v is None, str(v)))]
+    publish_partitions(df.sparkSession, path, staging, column, sorted(set(replaced), key=lambda v: (v is None, str(v))))
 
 
 def current_bytes(spark: SparkSession, path: str) -> int | None:
