@@ -59,6 +59,12 @@ def test_a_load_that_stops_halfway_shows_none_of_its_days(spark, scratch, monkey
     assert quantities() == [1, 7]
 
 
+def test_a_table_without_its_record_of_loads_is_not_taken_for_empty(spark, scratch):
+    _lines(spark, ("1", 1, 1)).write.parquet(f"{scratch}/sales/transaction_date=2025-03-10/version=000001")
+    with pytest.raises(RuntimeError, match="no record of its loads"):
+        jobs.read_sales(spark, f"{scratch}/sales")
+
+
 def test_an_id_of_another_date_is_refused(spark, scratch):
     table, lines = f"{scratch}/sales", _lines(spark, ("1", 1, 1))
     jobs.upsert_sales(spark, table, lines)

@@ -251,12 +251,15 @@ def current_partitions(spark: SparkSession, path: str, column: str, keep=None) -
     whose current version holds rows. Only values that pass `keep` are looked into."""
     out = {}
     prefix = f"{column}="
-    done = {number for number, markers in _part_loads(spark, path).items() if "done" in markers}
+    loads = _part_loads(spark, path)
+    done = {number for number, markers in loads.items() if "done" in markers}
     for name in list_children(spark, path):
         if not name.startswith(prefix) or (keep is not None and not keep(name[len(prefix):])):
             continue
         folder = f"{path.rstrip('/')}/{name}"
         versions = {int(m.group(1)): m.group(0) for m in map(_PART_VERSION.match, list_children(spark, folder)) if m}
+        if versions and not loads:
+            raise RuntimeError(f"{path} has versions but no record of its loads ({_PART_LOADS}); write it anew to another folder")
         newest = max(versions.keys() & done, default=None)
         if newest is not None and _has_data(spark, f"{folder}/{versions[newest]}"):
             out[name[len(prefix):]] = f"{folder}/{versions[newest]}"
