@@ -210,6 +210,16 @@ def test_models_recognise_held_out_documents(spark, data_root):
         assert kept[1] > 0.97 and kept[0] < 0.5
 
 
+@pytest.mark.parametrize("few", [0, 2, 6])
+def test_clean_text_of_a_rare_language_is_kept(spark, data_root, few):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
+    good = docs.join(labels.where("quality = 1 AND toxic = 0"), "doc_id", "left_semi").select("doc_id", "lang")
+    spanish = [r.doc_id for r in good.where("lang = 'es'").orderBy("doc_id").collect()]
+    judged = kneser_ney.classify(docs, good.where(~F.col("doc_id").isin(spanish[few:])).select("doc_id"))
+    kept = {r.lang: r.kept for r in judged.join(good, ["doc_id", "lang"]).groupBy("lang").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert len(spanish) > 20 and min(kept.values()) > 0.9
+
+
 def test_preferences_share_their_longest_common_prefix(spark):
     # Chat turns made up for this test.
     chosen = [(0, "user", "Hi"), (1, "assistant", "Hello"), (2, "user", "Why?"), (3, "assistant", "Because.")]
