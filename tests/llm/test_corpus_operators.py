@@ -210,6 +210,16 @@ def test_models_recognise_held_out_documents(spark, data_root):
         assert kept[1] > 0.97 and kept[0] < 0.5
 
 
+@pytest.mark.parametrize("item_id", [1, None])
+def test_a_partly_matched_item_hides_no_leak_of_the_same_id(spark, item_id):
+    # Made-up items: the document holds the short one whole and 60% of the long one.
+    short, long = " ".join(f"s{i}" for i in range(9)), [f"w{i}" for i in range(104)]
+    document = spark.createDataFrame([(1, f"{short} {' '.join(long[:64])}")], "doc_id long, text string")
+    items = spark.createDataFrame([(item_id, short), (item_id, " ".join(long))], "item_id long, text string")
+    (r,) = contamination.leaks(document, items).collect()
+    assert (r.shingles, r.matched, r.containment) == (5, 5, 1.0)
+
+
 @pytest.mark.parametrize("few", [0, 2, 6])
 def test_clean_text_of_a_rare_language_is_kept(spark, data_root, few):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))

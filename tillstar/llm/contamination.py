@@ -71,11 +71,13 @@ def leaks(docs: DataFrame, items: DataFrame, size: int = SHINGLE_WORDS, containm
         places = with_words(docs, "doc_id", size).select("doc_id", "words", F.posexplode("words").alias("at", "word"))
         hits = places.where(F.col("at") <= F.size("words") - size).withColumn("hash", _shingle(F.col("at"), size)).join(wanted, "hash")
         matched = F.size(F.array_intersect("shingles", _shingles(size)))
-        counted = hits.select("doc_id", "item_id", F.struct(matched.alias("matched"), F.size("shingles").alias("shingles"), "needed").alias("m"))
+        counted = hits.select("doc_id", "item_id", F.struct((matched - F.col("needed")).alias("over"), F.size("shingles").alias("shingles"), "needed").alias("m"))
         found = counted if found is None else found.union(counted)
-    # The threshold comes after the grouping: as a condition of the join it would be slow.
-    best = found.groupBy("doc_id", "item_id").agg(F.max("m").alias("m")).where("m.matched >= m.needed")
-    return best.select("doc_id", "item_id", "m.shingles", "m.matched", (F.col("m.matched") / F.col("m.shingles")).alias("containment"))
+    # The threshold comes after the grouping: as a condition of the join it would be slow. Of texts
+    # that share an item's id, the one furthest above its threshold counts.
+    best = found.groupBy("doc_id", "item_id").agg(F.max("m").alias("m")).where("m.over >= 0")
+    found = best.select("doc_id", "item_id", "m.shingles", F.expr("m.over + m.needed").alias("matched"))
+    return found.withColumn("containment", F.col("matched") / F.col("shingles"))
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
