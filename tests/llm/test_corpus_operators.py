@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -149,7 +150,7 @@ def test_packed_ranks_come_back():
 
 def test_token_totals_for_every_limit(docs, rows):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    lengths = [len(token_counts.encoding(ranks).encode_ordinary(r[1] or "")) for r in rows]
+    lengths = [len(token_counts.encodings(ranks)[0].encode_ordinary(r[1] or "")) for r in rows]
     histogram = token_counts.length_histogram(token_counts.with_token_counts(docs, ranks)).cache()
     assert {r.n_tokens: r.documents for r in histogram.collect()} == Counter(lengths)
     for r in histogram.collect():
@@ -263,3 +264,45 @@ def test_word_hashes_depend_on_the_word_alone():
     a, b = split_words(pa.array(["x yy x", None, "zz"])), split_words(pa.array(["zz yy"]))
     assert hash_words(a.distinct)[a.ids][[1, 3]].tolist() == hash_words(b.distinct)[b.ids][[1, 0]].tolist()
     assert a.counts.tolist() == [3, 0, 1]
+
+
+def test_a_different_text_under_a_shared_id_is_kept(spark):
+    a, z, other = _prose(1, 80), _prose(2, 80), _prose(3, 80)
+    rows = [(1, a, "x"), (2, a, "x"), (2, z, "x"), (3, other, "x"), (3, other, "x"), (None, z + " end", "x"), (None, _prose(4, 80), "x"), (5, None, "x"), (6, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, first string").repartition(3)
+    kept = sorted(simhash.one_of_each(docs).collect(), key=str)
+    assert kept == sorted(simhash.one_of_each(docs.repartition(5)).collect(), key=str)
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[3], rows[6], rows[7]], key=str)
+
+
+def test_mixing_keeps_columns_of_any_name(spark):
+    names = ["size", "copy", "last", "epochs", "of", "drawn", "row", "target", "quality"]
+    rows = [(i, _prose(i, 30), f"s{i % 2}", *[f"{n}{i}" for n in names]) for i in range(20)]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long, text string, source string", *[f"`{n}` string" for n in names]]))
+    copies = mixing.mixed_copies(docs)
+    assert copies.columns == docs.columns and set(map(tuple, copies.collect())) <= set(rows)
+    assert {"last", "size", "of"} <= set(mixing.mix(docs).columns)
+
+
+@pytest.mark.parametrize("space", [" ", "\n", "　"])
+def test_long_white_space_is_counted_as_the_pattern_would(monkeypatch, space):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    whole = token_counts.encodings(ranks)[0]
+    texts = ["a" + space * 12_000 + "b c", space * 10_000, "x " + space * 20_000 + "\n!" + space * 11_000, space * 9_999 + "7"]
+    assert [token_counts.count_tokens(t, ranks) for t in texts] == [len(whole.encode_ordinary(t)) for t in texts]
+    assert token_counts.count_tokens("one" + space * 2_000_000 + "two", ranks) > 2
+
+
+def test_leaks_take_time_in_proportion_to_the_text(spark):
+    def seconds(words: int, items: int) -> float:
+        texts = [_prose(i, 40) for i in range(items)]
+        docs = spark.createDataFrame([(1, " ".join([*texts, _prose(9999, words - 40 * items)]))], "doc_id long, text string")
+        start = time.perf_counter()
+        assert contamination.leaks(docs, spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")).count() == items
+        return time.perf_counter() - start
+
+    seconds(1000, 10)
+    assert seconds(80_000, 800) < 6 * seconds(20_000, 200)
+    long = _prose(5, 60_000)
+    found = contamination.leaks(spark.createDataFrame([(1, long)], "doc_id long, text string"), spark.createDataFrame([(7, long)], "item_id long, text string"))
+    assert [tuple(r)[:2] for r in found.collect()] == [(1, 7)]

@@ -164,10 +164,15 @@ def fit(labelled: DataFrame) -> tuple[list[str], Weights]:
     picks the same sample on every run. Rows without text or language are ignored. At most
     `SAMPLE_DOCUMENTS` documents of a language, of at most `SAMPLE_BYTES` each, train."""
     usable = labelled.where(F.col("lang").isNotNull() & (F.octet_length("text") <= SAMPLE_BYTES))
-    first = Window.partitionBy("lang").orderBy(F.xxhash64(F.col("doc_id").cast("string")), "doc_id")
-    picked = usable.select("doc_id", "lang", F.row_number().over(first).alias("place")).where(F.col("place") <= SAMPLE_DOCUMENTS)
-    ids = [r.doc_id for r in picked.select("doc_id").distinct().collect()]
-    rows = usable.where(F.col("doc_id").isin(ids)).select("text", "lang").collect() if ids else []
+    # A share of each language that surely holds the sample goes to the window, whatever its size.
+    sizes = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}  # one row for each language
+    share = F.lit(0.0)
+    for lang, size in sizes.items():
+        share = F.when(F.col("lang") == lang, min(1.0, 4 * SAMPLE_DOCUMENTS / size)).otherwise(share)
+    drawn = F.xxhash64(F.col("doc_id").cast("string"), "text")
+    first = Window.partitionBy("lang").orderBy("drawn", "doc_id", "text")
+    near = usable.select("doc_id", "text", "lang", F.pmod(drawn, F.lit(1 << 52)).alias("drawn")).where(F.col("drawn") < share * float(1 << 52))
+    rows = near.withColumn("place", F.row_number().over(first)).where(F.col("place") <= SAMPLE_DOCUMENTS).orderBy("lang", "place").select("text", "lang").collect()
     languages = sorted({r.lang for r in rows})
     windows = training_windows([r.text for r in rows], [languages.index(r.lang) for r in rows])
     if not windows:

@@ -66,25 +66,33 @@ def _keyed(docs: DataFrame, quality: Column) -> DataFrame:
     return docs.withColumns({"size": word_count("text"), "drawn": drawn})
 
 
-def mix(docs: DataFrame, quality: Column | None = None) -> DataFrame:
-    """`docs` with `size` (words), `source_size`, `target` (of its source) and `taken`, the words
-    that the mix takes of it, whole epochs and the sampled one together.
+ADDED = ["size", "source_size", "target", "taken", "copies"]
 
-    The same rows give the same mix on every run. A null text has size 0 and a null source is a
-    source. Equal rows share one key and are taken or left together. A document without words is
-    sampled like any other, at size 0; `copies` tells how often each is in the mix. Columns of `docs` with the
-    names of the new ones are replaced."""
+
+def _mixed(docs: DataFrame, quality: Column | None) -> DataFrame:
+    """The columns that `mix` adds, and each document's own columns together in `row`."""
     spark = docs.sparkSession
-    docs = docs.drop("size", "drawn", "source_size", "target", "taken", "copies")
-    keyed = _keyed(docs, quality if quality is not None else quality_weight("text"))
+    measured = docs.select("doc_id", "text", "source", (quality if quality is not None else quality_weight("text")).alias("quality"), F.struct(*docs.columns).alias("row"))
+    keyed = _keyed(measured, F.col("quality"))
     path = scratch_path(spark, "mixing-order")
     ordered = keyed.select("source", "drawn", "size").repartitionByRange("source", "drawn")
     ordered.withColumn("part", F.spark_partition_id()).write.parquet(path)
     cuts = _cuts(spark.read.parquet(path)).withColumnRenamed("source", "of")
     chosen = keyed.join(checked_broadcast(cuts, MOST_BROADCAST_SOURCES), F.col("source").eqNullSafe(F.col("of")))
     sampled = F.coalesce(F.col("drawn") < F.col("first_left"), F.col("drawn") <= F.col("last"), F.lit(False))
-    taken = (F.col("size") * (F.col("epochs") + sampled.cast("long"))).cast("long")
-    return chosen.select(*docs.columns, "size", "source_size", "target", taken.alias("taken"), (F.col("epochs") + sampled.cast("long")).cast("int").alias("copies"))
+    copies = F.col("epochs") + sampled.cast("long")
+    return chosen.select("row", "size", "source_size", "target", (F.col("size") * copies).cast("long").alias("taken"), copies.cast("int").alias("copies"))
+
+
+def mix(docs: DataFrame, quality: Column | None = None) -> DataFrame:
+    """`docs` with `size` (words), `source_size`, `target` (of its source) and `taken`, the words
+    that the mix takes of it, whole epochs and the sampled one together.
+
+    The same rows give the same mix on every run. A null text has size 0 and a null source is a
+    source. Equal rows share one key and are taken or left together. A document without words is
+    sampled like any other, at size 0; `copies` tells how often each is in the mix. Columns of `docs` with the
+    names of the new ones are replaced."""
+    return _mixed(docs, quality).select(*[F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ADDED], *ADDED)
 
 
 def _cuts(ordered: DataFrame) -> DataFrame:
@@ -108,8 +116,8 @@ def _cuts(ordered: DataFrame) -> DataFrame:
 
 def mixed_copies(docs: DataFrame, quality: Column | None = None) -> DataFrame:
     """The mix itself: each document as often as it is taken, with the columns of `docs`."""
-    repeated = mix(docs, quality).where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*docs.columns)
+    repeated = _mixed(docs, quality).where("copies > 0")
+    return repeated.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,7 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.components import smallest_reachable
+from tillstar.llm.hot_keys import join_groups
 from tillstar.llm.words import add_columns, ship_library, split_words
+from tillstar.operators.keys import join_null_safe
 from tillstar.sources.folder import read_table
 from tillstar.sources.tables import scratch_path
 
@@ -181,32 +183,52 @@ def links(prints: DataFrame, most: int = MAX_BITS, block: int = BLOCK) -> DataFr
     return pairs.groupBy("turn", "p", "pb", "q", "qb").applyInArrow(join, "a long, b long")
 
 
+def _with_first(docs: DataFrame, size: int, most: int) -> DataFrame:
+    """`doc_id`, `tie` (a hash of the text) and `bits` of every document, and `first`: the id and
+    tie of the document that comes first in its component, by id (null last), then by tie."""
+    spark = docs.sparkSession
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(spark, name)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("tie"))
+    prints = store(fingerprints(texts, size, ["doc_id", "tie"]), "fingerprints")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "tie")
+    owners = prints.groupBy("bits").agg(F.min(place).alias("owner"), F.count(F.lit(1)).alias("members"))
+    roots = smallest_reachable(links(owners.select("bits"), most))
+    placed = owners.join(roots, owners.bits == roots.node, "left").select("bits", "owner", "members", F.coalesce("root", "bits").alias("root"))
+    placed = store(placed, "fingerprint-groups")
+    components = placed.groupBy("root").agg(F.min("owner").alias("first"), F.count(F.lit(1)).alias("members"))
+    # A component may hold any share of the fingerprints, and a fingerprint any share of the documents.
+    named = store(join_groups(placed.select("bits", "root", F.col("members").alias("copies")), components, "root"), "components")
+    return join_groups(prints, named.select("bits", "first", F.col("copies").alias("members")), "bits")
+
+
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, most: int = MAX_BITS) -> DataFrame:
     """`doc_id`, `fingerprint` (16 hexadecimal digits) and `component_id`, the smallest `doc_id`
     reachable over links of at most `most` differing bits, the document itself included. Null
     texts have fingerprint 0, as texts without words. Repeated ids keep their rows; null ids
     never name a component unless it has no other."""
-    spark = docs.sparkSession
-    path = scratch_path(spark, "fingerprints")
-    fingerprints(docs.select("doc_id", "text"), size, ["doc_id"]).write.parquet(path)
-    prints = spark.read.parquet(path)
-    owners = prints.groupBy("bits").agg(F.min("doc_id").alias("owner"))
-    roots = smallest_reachable(links(owners.select("bits"), most))
-    placed = owners.join(roots, owners.bits == roots.node, "left").select("bits", "owner", F.coalesce("root", "bits").alias("root"))
-    components = placed.groupBy("root").agg(F.min("owner").alias("component_id"))
-    named = placed.join(components, "root").select("bits", "component_id")
-    return prints.join(named, "bits").select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+    found = _with_first(docs, size, most)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, size: int = SHINGLE_WORDS, most: int = MAX_BITS) -> DataFrame:
-    """`docs` with one document of each near-duplicate component, the one with the smallest id.
-    Documents without an id can't be named and stay. Of rows that share an id one stays."""
-    found = near_duplicates(docs, size, most)
-    kept = docs.join(found.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
-    if found.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").limit(1).count():
-        named = kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-        return named.union(kept.where("doc_id IS NULL"))
-    return kept
+    """`docs` with one document of each near-duplicate component: the one with the smallest id
+    (null last), and of different texts under that id the one with the smallest hash, so every run
+    keeps the same. A text that resembles no other stays even if it shares its id. Of rows equal
+    in id and text one stays."""
+    found = _with_first(docs, size, most)
+    own = F.struct("doc_id", "tie")
+    rest = found.where(~own.eqNullSafe(F.struct("first.doc_id", "first.tie"))).select("doc_id", "tie").distinct()
+    # The columns travel under names of their own, so that any column of `docs` survives.
+    rows = docs.select("doc_id", F.xxhash64("text").alias("tie"), F.struct(*docs.columns).alias("row"))
+    kept = join_null_safe(rows, rest, ["doc_id", "tie"], "left_anti")
+    if not found.groupBy("doc_id", "tie").count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["doc_id", "tie"])
+    return kept.select("row.*")
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -20,24 +21,41 @@ from tillstar.sources.folder import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_encodings: dict[str, tiktoken.Encoding] = {}
+# Longer runs of white space are counted apart, as the pattern's search would run out of room in
+# them. These are the characters that it takes for white space.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
+_encodings: dict[str, tuple[tiktoken.Encoding, tiktoken.Encoding]] = {}
 
-def encoding(path: str) -> tiktoken.Encoding:
-    """The Python worker's byte-level encoding from a file of token ranks."""
+
+def encodings(path: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
+    """The Python worker's byte-level encoding from a file of token ranks, and one that takes any
+    text as a single piece."""
     if path not in _encodings:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        _encodings[path] = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        make = lambda pattern: tiktoken.Encoding(os.path.basename(path), pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        _encodings[path] = make(SPLIT_PATTERN), make(r"(?s).+")
     return _encodings[path]
 
 
+def count_tokens(text: str, path: str) -> int:
+    """The encoded length of a text of any kind. The pattern makes one piece of a run of white
+    space, up to its last character if something follows; that one belongs to what follows."""
+    by_pattern, as_one = encodings(path)
+    found, at = 0, 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        found += len(by_pattern.encode_ordinary(text[at : run.start()])) + len(as_one.encode_ordinary(text[run.start() : end]))
+        at = end
+    return found + len(by_pattern.encode_ordinary(text[at:] if at else text))
+
+
 def with_token_counts(docs: DataFrame, ranks: str, keep: list[str] | None = None) -> DataFrame:
     """`docs` with `n_tokens`, the encoded length of the whole text (0 for null)."""
 
     def count(batch: pa.RecordBatch) -> list:
-        encode = encoding(ranks).encode_ordinary
-        return [np.array([len(encode(text)) if text else 0 for text in batch.column("text").to_pylist()], np.int64)]
+        return [np.array([count_tokens(text, ranks) if text else 0 for text in batch.column("text").to_pylist()], np.int64)]
 
     return add_columns(docs, "n_tokens long", count, keep)
 
