@@ -8,18 +8,28 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tillstar.columns import SALES_COLUMNS
+from tillstar.columns import SALES_COLUMNS, SEQ
 from tillstar.functions import parse_date
 from tillstar.plans import jobs
 from tillstar.plans.marks import max_date, min_date
 from tillstar.sources import tables as store
+from tillstar.sources.export import TEXT_OPTIONS
 from tillstar.sources.folder import feed, operational, warehouse
+from tillstar.sources.landing import Landing
 
 
 def _rows(df):
     return sorted(map(tuple, df.select(*df.columns).collect()), key=repr)
 
 
+def _land(spark, lines, scratch, days=None) -> Landing:
+    """The lines as `;` exports, one folder for each date text, with an index."""
+    text = lines.select(*[F.col(c).cast("string").alias(c) for c in [*SALES_COLUMNS, SEQ]], F.coalesce("transaction_date", F.lit("none")).alias("day"))
+    text = text if days is None else text.where(F.col("day").isin(days))
+    text.repartition("day").write.mode("append").options(**TEXT_OPTIONS).option("sep", ";").partitionBy("day").csv(f"{scratch}/landing")
+    return Landing(spark, f"{scratch}/landing", f"{scratch}/index")
+
+
 @pytest.fixture()
 def sales_table(spark, tables, scratch):
     path = f"{scratch}/sales"
@@ -88,7 +98,7 @@ def test_incremental_run_reports_caught_up(spark, tables, scratch):
     target = f"{scratch}/t"
     jobs.catch_up_files(spark, raw, target)
     before = _rows(jobs.read_sales(spark, target))
-    assert jobs.incremental_files(spark, raw, target).status == "caught up"
+    assert jobs.incremental_files(spark, _land(spark, raw, scratch), target).status == "caught up"
     assert _rows(jobs.read_sales(spark, target)) == before
 
 
@@ -136,16 +146,16 @@ def test_snapshot_refresh_refuses_an_unreadable_time(spark, tables, scratch):
     target = f"{scratch}/snapshot"
     with pytest.raises(Exception):
         jobs.refresh_snapshot(spark, rows, target)
-    assert not store.committed_versions(spark, f"{target}/fact_sales")
+    assert jobs.read_snapshot(spark, target, "fact_sales").isEmpty()
 
 
 def test_snapshot_refresh_replaces_all_five_tables(spark, tables, scratch):
-    rows = operational(spark, tables).where(F.col("transaction_time").isNotNull())
+    rows = operational(spark, tables).dropna()
     target = f"{scratch}/snapshot"
     first = {r.table_name: r.rows_loaded for r in jobs.refresh_snapshot(spark, rows, target).collect()}
     second = {r.table_name: r.rows_loaded for r in jobs.refresh_snapshot(spark, rows, target).collect()}
     assert first == second and first["fact_sales"] == rows.count()
-    assert store.committed_versions(spark, f"{target}/fact_sales") == [1, 2, 3]
+    assert store.committed_versions(spark, target) == [1, 2, 3]
 
 
 def test_stopped_star_catch_up_resumes_to_the_same_star(spark, tables, scratch):

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tillstar.columns import SALES_COLUMNS
+from tillstar.columns import SALES_COLUMNS, STAR_TABLES
 from tillstar.functions import parse_date
 from tillstar.functions.parsing import normalize_id, strict_time
 from tillstar.operators.merge import replace_date_range
@@ -35,7 +35,7 @@ def test_an_older_line_never_replaces_a_newer_one(spark, scratch):
     table = f"{scratch}/sales"
     first, second = _lines(spark, ("1", 1, 10), ("2", 1, 11)), _lines(spark, ("1", 5, 20))
     for batch in (first, second, first):
-        jobs.upsert_newest(spark, table, batch)
+        jobs.upsert_sales(spark, table, batch)
     assert {r.transaction_id: r.transaction_qty for r in jobs.read_sales(spark, table).collect()} == {"1_20250310": 5, "2_20250310": 1}
 
 
@@ -75,13 +75,17 @@ def test_an_id_of_another_date_is_refused(spark, scratch):
     assert jobs.read_sales(spark, table).count() == 1
 
 
-def test_a_null_in_a_required_column_refuses_the_load_before_any_write(spark, tables, scratch):
-    whole = operational(spark, tables).dropna().limit(50)
-    nameless = whole.withColumn("store_location", F.when(F.col("transaction_qty") > 1, F.col("store_location")))
-    with pytest.raises(SchemaError, match="dim_store.store_location=1"):
-        jobs.refresh_snapshot(spark, nameless, f"{scratch}/star", refuse_nulls=True)
-    assert not store.path_exists(spark, f"{scratch}/star")
-    assert jobs.refresh_snapshot(spark, whole, f"{scratch}/star", refuse_nulls=True).count() == 5
+def test_a_null_in_a_required_column_leaves_the_old_star_in_force(spark, tables, scratch):
+    whole, star = operational(spark, tables).dropna().limit(50), f"{scratch}/star"
+    assert jobs.refresh_snapshot(spark, whole, star).count() == 5
+    stored = lambda: {n: sorted(map(tuple, jobs.read_snapshot(spark, star, n).collect()), key=repr) for n in STAR_TABLES}
+    before = stored()
+    for column, where in [("store_location", "dim_store"), ("transaction_qty", "fact_sales"), ("unit_price", "dim_product"), ("store_id", "dim_store"), ("product_id", "dim_product")]:
+        lacking = whole.limit(40).withColumn(column, F.when(F.col("transaction_id") != before["fact_sales"][0][0], F.col(column)))
+        lacking = lacking.unionByName(whole.limit(1).withColumn(column, F.lit(None)))
+        with pytest.raises(SchemaError, match=f"{where}.{column}"):
+            jobs.refresh_snapshot(spark, lacking, star)
+        assert stored() == before
 
 
 def test_lines_without_an_id_leave_a_merge_unchanged_but_empty_a_replaced_range(spark, scratch):

@@ -7,7 +7,6 @@ from tillstar.functions.parsing import (
     loose_time,
     normalize_id,
     parse_date,
-    parse_date_strict,
     strict_time,
     strict_time_or_fail,
 )
@@ -40,7 +39,6 @@ __all__ = [
     "loose_time",
     "normalize_id",
     "parse_date",
-    "parse_date_strict",
     "price_band",
     "remap_values",
     "strict_time",

@@ -33,11 +33,6 @@ def parse_date(c: str | Column, formats: list[str] | None = None) -> Column:
     return F.coalesce(*tries, F.try_to_date(F.regexp_extract(c, _ISO_TIMESTAMP, 1), "yyyy-M-d"))
 
 
-def parse_date_strict(c: str | Column) -> Column:
-    """Text to date in `yyyy-MM-dd`; unreadable text fails the query (ANSI cast)."""
-    return F.to_date(_col(c), "yyyy-MM-dd")
-
-
 def _clock(h: Column, m: Column, s: Column) -> Column:
     return F.format_string("%02d:%02d:%02d", h, m, s)
 
@@ -90,8 +85,15 @@ def date_or_fail(c: str | Column) -> Column:
 
 def normalize_id(c: str | Column) -> Column:
     """Id text such as `5.0` or ` 5 ` to integer text: trimmed, read as a decimal number,
-    truncated toward zero, of any length. Empty or non-numeric text becomes NULL."""
+    truncated toward zero, of any length. Empty or non-numeric text becomes NULL.
+
+    Nearly all ids are plain digits, which a cast settles; patterns are matched only for the rest."""
     text = F.trim(_col(c).cast("string"))
+    plain = text.try_cast("bigint")
+    return F.when(plain.isNotNull(), plain.cast("string")).otherwise(_long_or_decimal_id(text))
+
+
+def _long_or_decimal_id(text: Column) -> Column:
     digits = F.regexp_extract(text, r"^[+-]?0*(\d*)", 1)
     whole = F.when(digits == "", "0").when(text.startswith("-"), F.concat(F.lit("-"), digits)).otherwise(digits)
     with_exponent = text.try_cast("decimal(38,9)").try_cast("bigint").cast("string")

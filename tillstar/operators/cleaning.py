@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.columns import CLEAN_SCHEMA, SALES_COLUMNS, SEQ
+from tillstar.columns import CLEAN_SCHEMA, SEQ
 from tillstar.functions import (
     LOCATION_RENAMES,
     RAND_PER_DOLLAR,
@@ -113,8 +113,3 @@ def clean_sales(
         F.col(SEQ).cast("string").try_cast("bigint").alias(SEQ),
     )
     return filter_date_range(cleaned, start, end)
-
-
-def sales_columns(df: DataFrame) -> DataFrame:
-    """The eleven business columns only (drops `src_seq` and anything else)."""
-    return df.select(*SALES_COLUMNS)

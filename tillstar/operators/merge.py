@@ -57,7 +57,8 @@ def dedupe_keep_last(df: DataFrame, key: str = "transaction_id", order: list[Col
 
 
 def _columns_like(df: DataFrame, like: DataFrame) -> DataFrame:
-    return df.select(*like.columns)
+    """The columns of `like`, NULL where `df` lacks one."""
+    return df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema])
 
 
 def replace_date_range(

@@ -26,6 +26,7 @@ from tillstar.functions import (
     time_smart_key,
     total_amount,
 )
+from tillstar.operators.cleaning import drop_unparsed
 from tillstar.operators.dimensions import (
     dim_date,
     dim_product,
@@ -194,7 +195,7 @@ def facts_for_batch(
 
 def star_batch_rows(sales: DataFrame) -> DataFrame:
     """Rows a star load takes: those with a date and a time."""
-    return sales.dropna(subset=["transaction_date", "transaction_time"])
+    return drop_unparsed(sales, ["transaction_date", "transaction_time"])
 
 
 DIMENSION_COLUMNS = {

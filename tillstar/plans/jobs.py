@@ -4,7 +4,8 @@ Sales tables (the processed file and the operational table) are date-partitioned
 `sources.tables`): a load rewrites only the dates it touches, staged and then published, so
 a rerun after a failure neither duplicates nor loses rows. Cleaned transaction ids carry
 their own date (`<id>_<yyyyMMdd>`), so a batch row can only ever replace a stored row of its
-own date, and only the batch's dates take part in the keyed merge.
+own date, and only the batch's dates take part in the keyed merge. Each stored row keeps the feed
+position of its line (`src_seq`), so whatever the order in which loads come, the newest line wins.
 
 The persistent star keeps its four dimensions as replaceable tables and its facts as an
 append-only table. Dimensions are written first and read back before facts are resolved; the
@@ -16,23 +17,28 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstar.columns import CLEAN_SCHEMA, NATURAL_KEYS, SALES_COLUMNS, SEQ, STAR_SCHEMAS, STAR_TABLES, SURROGATE_KEYS
-from tillstar.operators.cleaning import DateLike, clean_sales, conform_columns
+from tillstar.columns import (
+    CLEAN_SCHEMA, FACT_COLUMNS, NATURAL_KEYS, SALES_COLUMNS, SEQ, SNAPSHOT_FACT_SCHEMA, STAR_SCHEMAS, STAR_TABLES, SURROGATE_KEYS,
+)
+from tillstar.functions import parse_date
+from tillstar.operators.cleaning import DateLike, clean_sales, conform_columns, filter_day
 from tillstar.operators.dimensions import member_keys, number_members, unseen_members
 from tillstar.operators.merge import dedupe_keep_last, replace_date_range
 from tillstar.operators.quality import with_quarantine_reason
 from tillstar.operators.reports import daily_store_kpis
 from tillstar.operators.star import DIMENSION_COLUMNS, facts_for_batch, star_batch_rows, star_snapshot
 from tillstar.plans.marks import DEFAULT_FIRST_DAY, max_date, min_date, next_available_date
-from tillstar.schemas import enforce_schema
+from tillstar.schemas import SchemaError, cast_to_schema, required_columns
 from tillstar.sources import tables as store
-from tillstar.sources.export import read_processed_csv, write_processed_csv
+from tillstar.sources.export import TEXT_OPTIONS, read_processed_csv, read_sniffed_export, write_processed_csv
+from tillstar.sources.landing import Landing
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +47,11 @@ DATE = "transaction_date"
 ROW_ORDER = ["transaction_time", "transaction_id"]
 
 
+# A sales table's columns: the eleven of a sale, and the feed position of the line it comes from
+# (NULL for rows that didn't come from the feed).
+STORED_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField(SEQ, T.LongType(), True)])
+
+
 def _as_date(d: DateLike) -> dt.date | None:
     if d is None or isinstance(d, dt.date):
         return d
@@ -63,7 +74,7 @@ class LoadReport:
 # Sales tables --------------------------------------------------------------------------
 
 
-def read_sales(spark: SparkSession, path: str, start: DateLike = None, end: DateLike = None, fmt=store.PARQUET) -> DataFrame:
+def read_sales(spark: SparkSession, path: str, start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Current rows of a sales table, reading only the date partitions inside [start, end]
     (rows without a date are read only when no bound is given)."""
     lo, hi = _as_date(start), _as_date(end)
@@ -74,15 +85,15 @@ def read_sales(spark: SparkSession, path: str, start: DateLike = None, end: Date
         d = dt.date.fromisoformat(value)
         return (lo is None or d >= lo) and (hi is None or d <= hi)
 
-    return store.read_partitioned(spark, path, CLEAN_SCHEMA, DATE, keep, fmt)
+    return store.read_partitioned(spark, path, CLEAN_SCHEMA, DATE, keep)
 
 
-def write_sales(df: DataFrame, path: str, fmt=store.PARQUET) -> None:
-    """Replace the whole content of a sales table with `df` (used to create one)."""
+def write_sales(df: DataFrame, path: str) -> None:
+    """Replace the whole content of a sales table with `df`, one row per id (used to create one)."""
     dates = [r[0] for r in df.select(DATE).distinct().collect()]
     existing = store.current_partitions(df.sparkSession, path, DATE)
     replaced = sorted({str(d) if d is not None else None for d in dates} | set(existing), key=lambda v: v or "")
-    store.replace_partitions(conform_columns(df), path, DATE, [None if v == store.NULL_PARTITION else v for v in replaced], ROW_ORDER, fmt)
+    store.replace_partitions(conform_columns(df, STORED_SCHEMA), path, DATE, [None if v == store.NULL_PARTITION else v for v in replaced], ROW_ORDER)
 
 
 def _batch_dates(batch: DataFrame) -> dict[dt.date, int]:
@@ -101,12 +112,13 @@ def _keyed_batch(batch: DataFrame) -> tuple[DataFrame, dict[dt.date, int]]:
     """The batch without id-less rows, one row per id (last in feed order), staged by a
     reliable checkpoint so the raw input is parsed once; and its rows per date."""
     store.work_root(batch.sparkSession)
-    last = dedupe_keep_last(batch.where(F.col("transaction_id").isNotNull())).select(*SALES_COLUMNS).checkpoint(eager=True)
+    last = dedupe_keep_last(batch.where(F.col("transaction_id").isNotNull()))
+    last = conform_columns(last, STORED_SCHEMA).checkpoint(eager=True)
     return last, _batch_dates(last)
 
 
 def replace_sales_range(
-    spark: SparkSession, target: str, batch: DataFrame, start: DateLike, end: DateLike, fmt=store.PARQUET
+    spark: SparkSession, target: str, batch: DataFrame, start: DateLike, end: DateLike
 ) -> LoadReport:
     """Replace the dates [start, end] of a sales table with a cleaned batch.
 
@@ -124,84 +136,77 @@ def replace_sales_range(
         if v != store.NULL_PARTITION and lo <= dt.date.fromisoformat(v) <= hi
     ]
     replaced = sorted(set(stored_in_range) | {d.isoformat() for d in batch_dates})
-    store.replace_partitions(last, target, DATE, replaced, ROW_ORDER, fmt)
+    store.replace_partitions(last, target, DATE, replaced, ROW_ORDER)
     return LoadReport("loaded", rows_loaded=sum(batch_dates.values()))
 
 
-def upsert_sales(
-    spark: SparkSession, target: str, batch: DataFrame, fmt=store.PARQUET, max_records_per_file: int | None = None
-) -> LoadReport:
+def upsert_sales(spark: SparkSession, target: str, batch: DataFrame, max_records_per_file: int | None = None) -> LoadReport:
     """Upsert a cleaned batch into a sales table by transaction id, in one merge.
 
     Batch rows without an id are rejected; the last batch row per id wins and replaces all
-    ten other columns of a stored row, NULLs included; other stored rows are unchanged.
-    Only the batch's dates are read and rewritten. An empty batch changes nothing.
+    ten other columns of a stored row, NULLs included, unless the stored row comes from a later
+    line of the feed. So batches may come late, twice or in any order. Other stored rows are
+    unchanged. Only the batch's dates are read and rewritten. An empty batch changes nothing.
     `max_records_per_file` caps the rows written per file (the write's batch size)."""
     last, dates = _keyed_batch(batch)
     if not dates:
         return LoadReport("empty batch", rows_loaded=0)
     day_set = {d.isoformat() for d in dates}
-    stored = store.read_partitioned(spark, target, CLEAN_SCHEMA, DATE, lambda v: v in day_set, fmt)
+    stored = store.read_partitioned(spark, target, STORED_SCHEMA, DATE, lambda v: v in day_set)
+    held = stored.select("transaction_id", F.col(SEQ).alias("held_seq"))
+    # Mostly none: lines that were overtaken by a later one before this load.
+    outdated = store.staged(last.join(held, "transaction_id").where(F.col("held_seq") > F.coalesce(SEQ, F.lit(-1))).select("transaction_id"), "outdated")
+    stale = outdated.count()
+    if stale:
+        last = last.join(outdated, "transaction_id", "left_anti")
     kept = stored.join(last.select("transaction_id"), "transaction_id", "left_anti")
-    merged = kept.unionByName(last)
-    store.replace_partitions(merged, target, DATE, sorted(day_set), ROW_ORDER, fmt, max_records_per_file)
-    return LoadReport("loaded", rows_loaded=sum(dates.values()))
-
-
-POSITIONS_SCHEMA = "transaction_id string, transaction_date date, src_seq bigint"
-
-
-def upsert_newest(spark: SparkSession, table: str, batch: DataFrame, fmt=store.PARQUET) -> LoadReport:
-    """`upsert_sales` for batches that may come late or twice: a line never replaces one of a
-    greater feed position, whichever batch brought it. The position of each id's stored line is
-    kept in a table beside the sales table, `<table>-positions`, written after it; a load that
-    stops in between is repaired by running its batch again."""
-    store.work_root(spark)
-    schema, positions = T._parse_datatype_string(POSITIONS_SCHEMA), f"{table.rstrip('/')}-positions"
-    last = dedupe_keep_last(batch).select(*SALES_COLUMNS, SEQ).checkpoint(eager=True)
-    days = {d.isoformat() for d in _batch_dates(last)}
-    known = store.read_partitioned(spark, positions, schema, DATE, lambda v: v in days, fmt)
-    stored = known.select("transaction_id", F.col(SEQ).alias("stored_seq"))
-    newer = F.col("stored_seq").isNull() | (F.col(SEQ) >= F.col("stored_seq"))
-    fresh = last.join(stored, "transaction_id", "left").where(newer).drop("stored_seq").checkpoint(eager=True)
-    report = upsert_sales(spark, table, fresh, fmt)
-    if report.status == "loaded":
-        kept = known.join(fresh.select("transaction_id"), "transaction_id", "left_anti")
-        merged = kept.unionByName(fresh.select("transaction_id", DATE, F.col(SEQ).cast("bigint").alias(SEQ)))
-        store.replace_partitions(merged, positions, DATE, sorted(days), ["transaction_id"], fmt)
-    return report
+    store.replace_partitions(kept.unionByName(last), target, DATE, sorted(day_set), ROW_ORDER, max_records_per_file)
+    return LoadReport("loaded", rows_loaded=sum(dates.values()) - stale)
 
 
-def count_ids(spark: SparkSession, path: str, fmt=store.PARQUET) -> DataFrame:
+def count_ids(spark: SparkSession, path: str) -> DataFrame:
     """One row: the table's row count and its count of distinct non-NULL transaction ids."""
-    return read_sales(spark, path, fmt=fmt).agg(
+    return read_sales(spark, path).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("transaction_id").alias("distinct_ids")
     )
 
 
-def backfill_files(spark: SparkSession, raw: DataFrame, target: str, start: DateLike, end: DateLike, fmt=store.PARQUET) -> LoadReport:
+def distinct_ids(spark: SparkSession, path: str) -> int:
+    """The number of transaction ids in a sales table, added up from the counts kept with its dates
+    (an id is stored once and carries its date), so no row is read."""
+    return sum(store.partition_rows(spark, path, DATE).values())
+
+
+def backfill_files(spark: SparkSession, raw: DataFrame, target: str, start: DateLike, end: DateLike) -> LoadReport:
     """Raw export lines to the processed sales file for a date range: clean the range and
-    replace it in the file (see `replace_sales_range`; `count_ids` counts the file's ids)."""
-    extracted = Observation("extracted")
-    cleaned = clean_sales(raw.observe(extracted, F.count(F.lit(1)).alias("rows")), start, end)
-    report = replace_sales_range(spark, target, cleaned, start, end, fmt)
-    if report.status == "loaded":
-        report.rows_extracted = extracted.get["rows"]
-    return report
+    replace it in the file (see `replace_sales_range`). The report has the rows read and cleaned,
+    and in `extra` the file's number of distinct ids after the load."""
+    cleaned, counts = _counted(raw, start, end)
+    report = replace_sales_range(spark, target, cleaned, start, end)
+    report.extra["distinct_ids"] = distinct_ids(spark, target)
+    return counts(report)
 
 
-def backfill_table(spark: SparkSession, raw: DataFrame, table: str, start: DateLike, end: DateLike, fmt=store.PARQUET) -> LoadReport:
+def _counted(raw: DataFrame, start: DateLike, end: DateLike) -> tuple[DataFrame, Callable[[LoadReport], LoadReport]]:
+    """The cleaned lines of a date range, and a function that enters how many lines were read and
+    cleaned into the report of the load that used them."""
+    read, cleaned = Observation("read"), Observation("cleaned")
+    rows = F.count(F.lit(1)).alias("rows")
+    lines = clean_sales(raw.observe(read, rows), start, end).observe(cleaned, rows)
+
+    def enter(report: LoadReport) -> LoadReport:
+        if report.status == "loaded":
+            report.rows_extracted, report.rows_cleaned = read.get["rows"], cleaned.get["rows"]
+        return report
+
+    return lines, enter
+
+
+def backfill_table(spark: SparkSession, raw: DataFrame, table: str, start: DateLike, end: DateLike) -> LoadReport:
     """Raw export lines to the operational table for a date range: clean, conform to the
     eleven columns (keeping the feed position for ordering) and upsert by transaction id."""
-    extracted = Observation("extracted")
-    cleaned_obs = Observation("cleaned")
-    cleaned = clean_sales(raw.observe(extracted, F.count(F.lit(1)).alias("rows")), start, end)
-    conformed = cleaned.select(*SALES_COLUMNS, SEQ)
-    report = upsert_sales(spark, table, conformed.observe(cleaned_obs, F.count(F.lit(1)).alias("rows")), fmt)
-    if report.status == "loaded":
-        report.rows_extracted = extracted.get["rows"]
-        report.rows_cleaned = cleaned_obs.get["rows"]
-    return report
+    cleaned, counts = _counted(raw, start, end)
+    return counts(upsert_sales(spark, table, cleaned.select(*SALES_COLUMNS, SEQ)))
 
 
 def sales_mark(spark: SparkSession, path: str) -> dt.date | None:
@@ -216,12 +221,7 @@ def pending_lines(raw: DataFrame, mark: dt.date | None) -> DataFrame:
     return clean_sales(raw, None if mark is None else mark + dt.timedelta(days=1), None)
 
 
-def next_loadable_day(raw: DataFrame, mark: dt.date | None) -> dt.date | None:
-    """The earliest feed date after `mark` that has a line with an id."""
-    return min_date(pending_lines(raw, mark).where(F.col("transaction_id").isNotNull()))
-
-
-def load_days(spark: SparkSession, target: str, pending: DataFrame, max_days: int | None = None, fmt=store.PARQUET) -> list[LoadReport]:
+def load_days(spark: SparkSession, target: str, pending: DataFrame, max_days: int | None = None) -> list[LoadReport]:
     """Daily runs over pending cleaned lines: each day, in date order, replaces exactly its
     own date partition with that day's lines (last line per id, lines without an id
     rejected). All days are staged by one Spark job and then published one day at a time,
@@ -234,56 +234,60 @@ def load_days(spark: SparkSession, target: str, pending: DataFrame, max_days: in
     rows = last
     if max_days is not None:
         rows = rows.where(F.col(DATE) <= F.lit(days[-1]))
-    staging = store.stage_partitions(rows, target, DATE, ROW_ORDER, fmt)
+    staging = store.stage_partitions(rows, target, DATE, ROW_ORDER)
     reports = []
     for day in days:
-        store.publish_partitions(spark, target, staging, DATE, [day.isoformat()])
+        store.publish_partitions(spark, target, staging, DATE, [day.isoformat()], {day.isoformat(): counts[day]})
         reports.append(LoadReport("loaded", day=day, rows_loaded=counts[day]))
     return reports
 
 
-def incremental_files(spark: SparkSession, raw: DataFrame, target: str, fmt=store.PARQUET) -> LoadReport:
+def incremental_files(spark: SparkSession, landing: Landing, target: str) -> LoadReport:
     """Daily run: find the file's mark (latest date), take the earliest feed date after it
-    (days without lines are skipped) and replace that one day through a staged write. Lines
-    dated at or before the mark are never loaded; with no later day the run reports caught
-    up and changes nothing."""
+    (days without lines are skipped) and replace that one day through a staged write. Only the
+    landing files that hold the day are opened. Lines dated at or before the mark are never loaded;
+    with no later day the run reports caught up and changes nothing."""
+    landing.refresh()
     mark = sales_mark(spark, target)
-    day = next_loadable_day(raw, mark)
-    if day is None:
+    found = landing.next_day(mark)
+    if found is None:
         return LoadReport("caught up", extra={"mark": mark})
-    loaded = load_days(spark, target, clean_sales(raw, day, day), fmt=fmt)
-    loaded[0].extra["mark"] = mark
-    return loaded[0]
+    day, lines = found
+    cleaned, counts = _counted(lines, day, day)
+    report = load_days(spark, target, cleaned)[0]
+    report.extra["mark"] = mark
+    return counts(report)
 
 
-def catch_up_files(spark: SparkSession, raw: DataFrame, target: str, max_runs: int | None = None, fmt=store.PARQUET) -> list[LoadReport]:
+def catch_up_files(spark: SparkSession, raw: DataFrame, target: str, max_runs: int | None = None) -> list[LoadReport]:
     """Repeat the daily file run until it is caught up: every feed day after the file's mark
     is loaded as its own daily replace, in date order. The mark is read from the file, so a
     stopped catch-up (see `max_runs`) resumes where it left off."""
     mark = sales_mark(spark, target)
-    reports = load_days(spark, target, pending_lines(raw, mark), max_runs, fmt)
+    reports = load_days(spark, target, pending_lines(raw, mark), max_runs)
     if max_runs is None or len(reports) < max_runs:
         reports.append(LoadReport("caught up", extra={"mark": sales_mark(spark, target)}))
     return reports
 
 
-def incremental_table(
-    spark: SparkSession, raw: DataFrame, table: str, first_day: dt.date = DEFAULT_FIRST_DAY, fmt=store.PARQUET
-) -> LoadReport:
-    """Daily run into the operational table: mark = the table's latest date (an empty table
-    takes `first_day` as the next day), next day = the earliest feed date after the mark that has
-    a line with an id, whose lines are upserted by id in one merge. Late lines at or before the mark are not
-    loaded; with no later day the table is unchanged."""
+def incremental_table(spark: SparkSession, landing: Landing, table: str, first_day: dt.date = DEFAULT_FIRST_DAY) -> LoadReport:
+    """Daily run into the operational table: mark = the table's latest date, next day = the earliest
+    feed date after the mark that has a line with an id (for an empty table: from `first_day` on),
+    whose lines are upserted by id in one merge. Only the landing files that hold the day are
+    opened. Late lines at or before the mark are not loaded; with no later day the table is
+    unchanged."""
+    landing.refresh()
     mark = sales_mark(spark, table)
-    day = first_day if mark is None else next_loadable_day(raw, mark)
-    if day is None:
+    found = landing.next_day(mark, first_day)
+    if found is None:
         return LoadReport("caught up", extra={"mark": mark})
-    report = backfill_table(spark, raw, table, day, day, fmt)
+    day, lines = found
+    report = backfill_table(spark, lines, table, day, day)
     report.day = day
     return report
 
 
-def load_with_quarantine(spark: SparkSession, raw: DataFrame, table: str, quarantine: str, fmt=store.PARQUET) -> LoadReport:
+def load_with_quarantine(spark: SparkSession, raw: DataFrame, table: str, quarantine: str) -> LoadReport:
     """Upsert the loadable lines of a raw batch into the operational table and add the others,
     as they arrived and with the first reason each fails (no date, no id, no time, no price), to
     the quarantine table. A line (feed position) is quarantined once, however often it is
@@ -296,7 +300,7 @@ def load_with_quarantine(spark: SparkSession, raw: DataFrame, table: str, quaran
     if quarantined:
         store.append_rows(added, quarantine)
     passing = clean_sales(tagged.where(F.col("reason").isNull()))
-    report = upsert_sales(spark, table, passing.select(*SALES_COLUMNS, SEQ), fmt)
+    report = upsert_sales(spark, table, passing.select(*SALES_COLUMNS, SEQ))
     report.rows_extracted, report.extra["quarantined"] = tagged.count(), quarantined
     return report
 
@@ -318,23 +322,55 @@ def backfill_processed_csv(spark: SparkSession, raw: DataFrame, target: str, sta
     return LoadReport("loaded", rows_cleaned=batch.count())
 
 
+# A raw copy keeps the lines of each date in a folder of their own.
+RAW_COPY = store.Format("csv", {**TEXT_OPTIONS, "sep": ","})
+RAW_COPY_DATE = "parsed_date"
+RAW_COPY_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in SALES_COLUMNS])
+
+
+def append_raw_lines(lines: DataFrame, copy_path: str) -> None:
+    """Add raw lines, unchanged, to a raw copy: all of them or none. Lines without a readable date
+    are left out."""
+    dated = lines.select(*SALES_COLUMNS, parse_date(DATE).alias(RAW_COPY_DATE)).where(F.col(RAW_COPY_DATE).isNotNull())
+    store.append_rows(dated, copy_path, RAW_COPY, [RAW_COPY_DATE])
+
+
+def read_raw_copy(spark: SparkSession, copy_path: str) -> DataFrame:
+    """All lines of a raw copy, every value as text."""
+    return store.read_appended(spark, copy_path, RAW_COPY_SCHEMA, fmt=RAW_COPY)
+
+
 def incremental_raw_append(spark: SparkSession, export_path: str, copy_path: str, mark: dt.date | None) -> LoadReport:
     """Daily run that copies raw lines without cleaning them: the export (separator sniffed
     from its first line, header names stripped, refused without a `transaction_date`
     column) is filtered to the earliest parsed date after `mark`, and those lines are
-    appended unchanged (repeats stay repeated) to a raw copy, which gets its header when
-    created. No later day: nothing is appended."""
-    from tillstar.functions import parse_date
-    from tillstar.sources.export import append_export, read_sniffed_export
-
+    appended unchanged (repeats stay repeated) to a raw copy. No later day, or one that the copy
+    already has: nothing is appended."""
     lines = read_sniffed_export(spark, export_path)
     day = next_available_date(lines.select(parse_date(DATE).alias(DATE)), mark)
     if day is None:
         return LoadReport("caught up", extra={"mark": mark})
-    append_export(lines.where(parse_date(DATE) == F.lit(day)), copy_path)
+    if day.isoformat() in store.appended_partitions(spark, copy_path, RAW_COPY_DATE):
+        return LoadReport("nothing new", day=day, extra={"mark": mark})
+    append_raw_lines(lines.where(parse_date(DATE) == F.lit(day)), copy_path)
     return LoadReport("loaded", day=day, extra={"mark": mark})
 
 
+def catch_up_raw_copy(spark: SparkSession, landing: Landing, copy_path: str) -> LoadReport:
+    """Bring a raw copy up to date from its own latest date: all lines of later dates are appended
+    at once, as daily runs until caught up would. Lines of earlier dates are not, even if the copy
+    lacks them. Only landing files that hold later dates are opened."""
+    landing.refresh()
+    held = store.appended_partitions(spark, copy_path, RAW_COPY_DATE)
+    mark = dt.date.fromisoformat(max(held)) if held else None
+    lines = landing.lines(None if mark is None else mark + dt.timedelta(days=1))
+    later = lines if mark is None else lines.where(parse_date(DATE) > F.lit(mark))
+    if later.isEmpty():
+        return LoadReport("caught up", extra={"mark": mark})
+    append_raw_lines(later, copy_path)
+    return LoadReport("loaded", extra={"mark": mark})
+
+
 def seed_table(
     spark: SparkSession,
     table: str,
@@ -373,10 +409,9 @@ def read_dimensions(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]
 def read_facts(spark: SparkSession, warehouse: str, date_ids: list[int] | None = None) -> DataFrame:
     """The persistent star's facts; with `date_ids`, only those date partitions are read."""
     path = f"{warehouse}/fact_sales"
-    folders = None
-    if date_ids is not None:
-        present = store.appended_partitions(spark, path, FACT_PARTITION)
-        folders = [f for i in sorted(set(date_ids)) for f in present.get(str(i), [])]
+    present = store.appended_partitions(spark, path, FACT_PARTITION)
+    wanted = sorted(present) if date_ids is None else [str(i) for i in sorted(set(date_ids))]
+    folders = [f for i in wanted for f in present.get(i, [])]
     return store.read_appended(spark, path, STAR_SCHEMAS["fact_sales"], folders)
 
 
@@ -386,11 +421,13 @@ def dimension_fits_broadcast(spark: SparkSession, warehouse: str) -> dict[str, b
     return {d: (n or 0) <= DIM_BROADCAST_BYTES for d, n in sizes.items()}
 
 
-def append_facts(facts: DataFrame, warehouse: str, replace_all: bool = False) -> None:
-    """Add a load's facts, all of them or none. Range partitions keep the files of a day few and
-    spread a busy day over several tasks."""
+def append_facts(facts: DataFrame, warehouse: str, replaced_days: list | None = None) -> None:
+    """Add a load's facts, all of them or none; with `replaced_days`, date keys (or NULL), they take
+    the place of these days' facts. Range partitions keep the files of a day few and spread a busy
+    day over several tasks."""
     rows = facts.repartitionByRange(FACT_PARTITION, "transaction_id")
-    store.append_rows(rows, f"{warehouse}/fact_sales", partition_by=[FACT_PARTITION], replace_all=replace_all)
+    replaced = replaced_days and [f"{FACT_PARTITION}={store.NULL_PARTITION if i is None else i}" for i in replaced_days]
+    store.append_rows(rows, f"{warehouse}/fact_sales", partition_by=[FACT_PARTITION], replaced=replaced)
 
 
 def write_star(spark: SparkSession, warehouse: str, tables: dict[str, DataFrame]) -> None:
@@ -468,34 +505,37 @@ def _facts_per_day(spark: SparkSession, facts: DataFrame, warehouse: str) -> dic
     return {r[DATE]: int(r["n"]) for r in dated.select(DATE, "n").collect()}
 
 
+def _load_by_halves(spark: SparkSession, ops: DataFrame, warehouse: str, days: list[dt.date]) -> tuple[list[DataFrame], set[dt.date]]:
+    """Load `days` in one pass, or, if that fails, each half of them in the same way, down to the
+    days that fail alone. Returns the facts added and the days that failed."""
+    try:
+        return [backfill_star_bulk(spark, ops, warehouse, days[0], days[-1]).facts_added], set()
+    except Exception as exc:  # one bad day must not keep the others out
+        log.warning("star load of %s to %s failed: %s", days[0], days[-1], exc)
+        if len(days) == 1:
+            return [], set(days)
+    middle = len(days) // 2
+    (first, failed), (second, failed_too) = (_load_by_halves(spark, ops, warehouse, half) for half in (days[:middle], days[middle:]))
+    return first + second, failed | failed_too
+
+
 def backfill_star_daily(spark: SparkSession, ops: DataFrame, warehouse: str, start: DateLike, end: DateLike) -> DataFrame:
     """Load the star over a range and report on each calendar day: rows read, rows rejected for
     a missing time, facts added and the status ('empty', 'loaded', 'nothing new' or 'failed').
 
     The days are loaded in one pass (see `load_star`), which adds all their facts or none. Should
-    it fail, they are loaded one at a time, and a day that fails is reported while the others
-    go on."""
+    it fail, the range is halved until the bad days are found: they are reported, and all others
+    loaded, in a number of passes that grows with the logarithm of the range."""
     lo, hi = _as_date(start), _as_date(end)
-    in_range = ops.where(F.col(DATE).between(F.lit(lo), F.lit(hi)))
     # One row per day of the range reaches the driver.
     stats = {
         r[DATE]: (int(r["n"]), int(r["bad"]))
-        for r in in_range.groupBy(DATE).agg(
+        for r in ops.where(F.col(DATE).between(F.lit(lo), F.lit(hi))).groupBy(DATE).agg(
             F.count(F.lit(1)).alias("n"), F.count_if(F.col("transaction_time").isNull()).alias("bad")
         ).collect()
     }
-    failed = set()
-    try:
-        added = _facts_per_day(spark, load_star(spark, in_range, warehouse).facts_added, warehouse)
-    except Exception as exc:  # one bad day must not keep the others out
-        log.warning("one-pass star load failed, loading day by day: %s", exc)
-        added = {}
-        for day in sorted(stats):
-            try:
-                added[day] = load_star(spark, ops.where(F.col(DATE) == F.lit(day)), warehouse).facts_added.count()
-            except Exception as day_exc:
-                log.warning("star load of %s failed: %s", day, day_exc)
-                failed.add(day)
+    loads, failed = _load_by_halves(spark, ops, warehouse, sorted(stats)) if stats else ([], set())
+    added = {day: n for facts in loads for day, n in _facts_per_day(spark, facts, warehouse).items()}
     report = []
     for day in (lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)):
         read, rejected = stats.get(day, (0, 0))
@@ -506,21 +546,21 @@ def backfill_star_daily(spark: SparkSession, ops: DataFrame, warehouse: str, sta
     return spark.createDataFrame(report, schema)
 
 
-def incremental_star(spark: SparkSession, ops: DataFrame, warehouse: str, first_day: dt.date = DEFAULT_FIRST_DAY) -> StarReport | None:
-    """Daily run: mark = the latest date that has a fact (no facts: the next day is
-    `first_day`); next day = the earliest operational date after it, so a closed day never
-    stalls the run; that day is loaded as a one-day bulk load. None when caught up."""
+def outstanding_rows(spark: SparkSession, ops: DataFrame, warehouse: str, first_day: dt.date | None = None) -> DataFrame:
+    """Operational rows dated after the star's latest date with facts (for a star without facts:
+    from `first_day` on, or all)."""
     mark = star_mark(spark, warehouse)
-    day = first_day if mark is None else next_available_date(ops.select(DATE), mark)
-    if day is None:
-        return None
-    return load_star(spark, ops.where(F.col(DATE) == F.lit(day)), warehouse)
+    if mark is None:
+        return ops if first_day is None else ops.where(F.col(DATE) >= F.lit(first_day))
+    return ops.where(F.col(DATE) > F.lit(mark))
 
 
-def outstanding_rows(spark: SparkSession, ops: DataFrame, warehouse: str) -> DataFrame:
-    """Operational rows dated after the star's latest date with facts (all rows without one)."""
-    mark = star_mark(spark, warehouse)
-    return ops if mark is None else ops.where(F.col(DATE) > F.lit(mark))
+def incremental_star(spark: SparkSession, ops: DataFrame, warehouse: str, first_day: dt.date = DEFAULT_FIRST_DAY) -> StarReport | None:
+    """Daily run: the earliest operational date after the latest one that has a fact (no facts:
+    from `first_day` on), so a closed day never stalls the run, is loaded as a one-day bulk load.
+    None when caught up."""
+    day = min_date(outstanding_rows(spark, ops, warehouse, first_day).select(DATE))
+    return None if day is None else load_star(spark, filter_day(ops, day), warehouse)
 
 
 def catch_up_star(spark: SparkSession, ops: DataFrame, warehouse: str, max_runs: int | None = None) -> DataFrame:
@@ -528,7 +568,7 @@ def catch_up_star(spark: SparkSession, ops: DataFrame, warehouse: str, max_runs:
     up would (closed days are skipped, not stalled on). Returns every fact added. `max_runs`
     stops after that many days; the mark is read from the warehouse, so the next call goes on
     from there."""
-    after = outstanding_rows(spark, ops, warehouse).where(F.col(DATE) >= F.lit(DEFAULT_FIRST_DAY))
+    after = outstanding_rows(spark, ops, warehouse, DEFAULT_FIRST_DAY)
     if max_runs is not None:
         days = after.select(DATE).distinct().orderBy(DATE).limit(max_runs)
         after = after.where(F.col(DATE) <= F.lit(max_date(days)))
@@ -557,21 +597,32 @@ def star_load_report(spark: SparkSession, ops: DataFrame, warehouse: str) -> Dat
     return out
 
 
+def day_digests(facts: DataFrame, name: str) -> DataFrame:
+    """For each date key the number of facts and the sum of their hashes, in a struct called `name`.
+    Both are the same in whatever order or files the facts lie."""
+    hashed = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in FACT_COLUMNS])
+    return facts.groupBy(FACT_PARTITION).agg(F.struct(F.count(F.lit(1)).alias("n"), F.sum(hashed.cast("decimal(20,0)")).alias("sum")).alias(name))
+
+
 def repair_star(spark: SparkSession, ops: DataFrame, warehouse: str) -> DataFrame:
     """Bring the star's loaded days (up to its latest date with facts) back in line with the
     corrected operational table, and return its facts.
 
-    Facts are built anew from the operational rows that have a time, so stale, missing and
-    orphaned ones go. Of dimension rows that share a natural key the smallest key stays. Members
-    come first, then all facts at once, and repeated members go last: whenever the job stops,
-    every stored fact resolves, and running it again completes the repair."""
-    loaded = ops.where(F.col(DATE) <= F.lit(star_mark(spark, warehouse)).cast("date"))
-    rows = store.staged(star_batch_rows(loaded).select(*SALES_COLUMNS), "repair-rows")
+    The facts that the operational rows with a time give are compared with the stored ones, a
+    digest for each day. Only days that differ are written anew, so stale, missing and orphaned
+    facts go. Of dimension rows that share a natural key the smallest key stays. Members come
+    first, then the facts of all these days at once, and repeated members go last: whenever the job
+    stops, every stored fact resolves, and running it again completes the repair."""
+    rows = star_batch_rows(ops.where(F.col(DATE) <= F.lit(star_mark(spark, warehouse)).cast("date"))).select(*SALES_COLUMNS)
     add_members(spark, rows, warehouse)
     dims = read_dimensions(spark, warehouse)
     none_stored = spark.createDataFrame([], STAR_SCHEMAS["fact_sales"])
     facts = facts_for_batch(rows, dims, none_stored, broadcast=dimension_fits_broadcast(spark, warehouse)).facts_added
-    append_facts(facts, warehouse, replace_all=True)
+    digests = day_digests(facts, "d").withColumn("side", F.lit("wanted")).union(day_digests(read_facts(spark, warehouse), "d").withColumn("side", F.lit("held")))
+    both = digests.groupBy(FACT_PARTITION).pivot("side", ["wanted", "held"]).agg(F.first("d"))
+    days = [r[0] for r in both.where(~F.col("wanted").eqNullSafe(F.col("held"))).select(FACT_PARTITION).collect()]  # days at most
+    if days:
+        append_facts(facts.where(F.col(FACT_PARTITION).isin([d for d in days if d is not None])), warehouse, days)
     for d in DIMENSIONS:
         single = dims[d].join(member_keys(dims[d], d).select(SURROGATE_KEYS[d]), SURROGATE_KEYS[d], "left_semi")
         if single.count() < dims[d].count():
@@ -579,6 +630,34 @@ def repair_star(spark: SparkSession, ops: DataFrame, warehouse: str) -> DataFram
     return read_facts(spark, warehouse)
 
 
+def settle_late_sales(spark: SparkSession, raw: DataFrame, table: str, warehouse: str) -> DataFrame:
+    """Bring late and corrected feed lines of days already loaded into the operational table and
+    then into the star, and return what changed: for each date, the facts `added`, `removed` and
+    `corrected` (another quantity or amount), and its revenue before and after. Running it again
+    returns nothing."""
+    backfill_table(spark, raw, table, None, sales_mark(spark, table))
+    before = _dated_facts(spark, warehouse)
+    repair_star(spark, read_sales(spark, table), warehouse)
+    tagged = before.withColumn("side", F.lit(0)).unionByName(_dated_facts(spark, warehouse).withColumn("side", F.lit(1)))
+    value = F.struct("transaction_qty", "total_amount")
+    old, new = (F.max(F.when(F.col("side") == side, value)) for side in (0, 1))
+    amount = F.coalesce("total_amount", F.lit(0.0))
+    sides = [F.sum(F.when(F.col("side") == side, amount).otherwise(0.0)) for side in (0, 1)]
+    sales = tagged.groupBy("sale_date", "transaction_id").agg(old.alias("old"), new.alias("new"), sides[0].alias("before"), sides[1].alias("after"))
+    added, removed = F.col("old").isNull(), F.col("new").isNull()
+    days = sales.groupBy("sale_date").agg(
+        F.count_if(added).alias("added"), F.count_if(removed).alias("removed"),
+        F.count_if(~added & ~removed & ~F.col("old").eqNullSafe(F.col("new"))).alias("corrected"),
+        F.sum("before").alias("revenue_before"), F.sum("after").alias("revenue_after"),
+    )
+    return days.where("added + removed + corrected > 0")
+
+
+def _dated_facts(spark: SparkSession, warehouse: str) -> DataFrame:
+    dates = read_dimensions(spark, warehouse)["dim_date"].select("date_id", F.col(DATE).alias("sale_date"))
+    return read_facts(spark, warehouse).join(dates, "date_id", "left").select("transaction_id", "sale_date", "transaction_qty", "total_amount")
+
+
 def nightly_refresh(spark: SparkSession, raw: DataFrame, table: str, warehouse: str) -> DataFrame:
     """One nightly run from raw feed to dashboard: load the feed days after the operational
     table's latest date, extend the star with the days after its own, and return the daily store
@@ -594,56 +673,55 @@ def nightly_refresh(spark: SparkSession, raw: DataFrame, table: str, warehouse:
 
 
 def truncate_load(
-    spark: SparkSession, tables: dict[str, DataFrame], warehouse: str, names: dict[str, str] | None = None
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    warehouse: str,
+    names: dict[str, str] | None = None,
+    required: dict[str, T.StructType] | None = None,
 ) -> DataFrame:
-    """Replace the five star tables, dimensions first and facts last, creating missing
-    targets first; returns rows loaded per table, counted on the written tables. `tables`
-    is keyed by star role (`dim_date`, ..., `fact_sales`); `names` gives each role's target
-    table name (default: the role)."""
-    names = names or {}
-    for role in STAR_TABLES:
-        store.ensure_table(spark, f"{warehouse}/{names.get(role, role)}", tables[role].schema)
-    counts = []
+    """Replace the five star tables, dimensions first and facts last, creating missing targets
+    first; returns rows loaded per table. `tables` is keyed by star role (`dim_date`, ...,
+    `fact_sales`); `names` gives each role's target table name (default: the role).
+
+    All five are staged, and one marker puts them in force together, so no reader sees tables of
+    two loads. While they are written, the NULLs in the columns that `required` (schemas by role)
+    declares as such are counted; if there are any, the load is refused and the old tables stay."""
+    names, required = names or {}, required or {}
+    store.ensure_together(spark, warehouse, {names.get(r, r): tables[r].schema for r in STAR_TABLES})
+    seen, staged = {}, {}
     for role in STAR_TABLES:
-        name = names.get(role, role)
-        table = tables[role]
-        if role != "fact_sales":
-            key = table.columns[0]
-            table = table.orderBy(key)  # dimensions are stored in key order
-        path = store.write_version(table, f"{warehouse}/{name}")
-        counts.append((name, spark.read.parquet(path).count()))
-    return spark.createDataFrame(counts, "table_name string, rows_loaded bigint")
+        table = tables[role] if role == "fact_sales" else tables[role].orderBy(tables[role].columns[0])  # dimensions are stored in key order
+        seen[role] = Observation(role)
+        nulls = [F.count_if(F.col(c).isNull()).alias(c) for c in required_columns(required.get(role, T.StructType()))]
+        staged[names.get(role, role)] = table.observe(seen[role], F.count(F.lit(1)).alias("rows_loaded"), *nulls)
 
+    def approve() -> None:
+        bad = [f"{role}.{c}={n}" for role in STAR_TABLES for c, n in seen[role].get.items() if c != "rows_loaded" and n]
+        if bad:
+            raise SchemaError(f"load refused, NULLs in required columns: {', '.join(bad)}")
 
-def refresh_snapshot(spark: SparkSession, processed: DataFrame, warehouse: str, refuse_nulls: bool = False) -> DataFrame:
-    """Rebuild the whole snapshot star from one processed sales file and replace it.
+    store.write_together(spark, warehouse, staged, approve)
+    return spark.createDataFrame([(names.get(r, r), seen[r].get["rows_loaded"]) for r in STAR_TABLES], "table_name string, rows_loaded bigint")
+
+
+SNAPSHOT_SCHEMAS = dict(STAR_SCHEMAS, fact_sales=SNAPSHOT_FACT_SCHEMA)
 
-    Every table is cast to its declared schema before anything is written. Dates and times
-    are parsed strictly: a missing or unreadable one fails the load, writing nothing. With
-    `refuse_nulls` a NULL in any other REQUIRED column (such as a missing source store id)
-    refuses the load too; by default such rows load with a NULL key, as the processed file
-    carries them. Returns rows loaded per table."""
-    from tillstar.columns import SNAPSHOT_FACT_SCHEMA
-    from tillstar.schemas import cast_to_schema
 
+def refresh_snapshot(spark: SparkSession, processed: DataFrame, warehouse: str) -> DataFrame:
+    """Rebuild the whole snapshot star from one processed sales file and replace it.
+
+    Every table is cast to its declared schema. Dates and times are parsed strictly. A missing or
+    unreadable date, time or id, or a NULL in any other REQUIRED column, refuses the whole file,
+    and the old star stays in force. Returns rows loaded per table."""
     shared = processed.persist()
     try:
         star = star_snapshot(shared, strict=True).tables()
-        schemas = dict(STAR_SCHEMAS, fact_sales=SNAPSHOT_FACT_SCHEMA)
-        if refuse_nulls:
-            checked = enforce_schema(star, schemas)
-        else:
-            checked = {n: cast_to_schema(df, schemas[n]) for n, df in star.items()}
-            for n in ("dim_date", "dim_time"):
-                checked[n].agg(F.count(F.lit(1))).collect()  # strict parsing fails here, before any write
-        return truncate_load(spark, checked, warehouse)
+        typed = {n: cast_to_schema(df, SNAPSHOT_SCHEMAS[n]) for n, df in star.items()}
+        return truncate_load(spark, typed, warehouse, required=SNAPSHOT_SCHEMAS)
     finally:
         shared.unpersist()
 
 
 def read_snapshot(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """A current table of a snapshot star."""
-    from tillstar.columns import SNAPSHOT_FACT_SCHEMA
-
-    schema = SNAPSHOT_FACT_SCHEMA if name == "fact_sales" else STAR_SCHEMAS[name]
-    return store.read_current(spark, f"{warehouse}/{name}", schema)
+    return store.read_together(spark, warehouse, name, SNAPSHOT_SCHEMAS[name])

@@ -29,10 +29,11 @@ TEXT_OPTIONS = {
 }
 
 
-def read_raw_export(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+def read_raw_export(spark: SparkSession, path: str | list[str], sep: str = ";") -> DataFrame:
     """Raw export lines with the declared text schema: the eleven sales columns and the
-    feed position `src_seq`, all as text."""
-    return spark.read.options(**TEXT_OPTIONS).option("sep", sep).schema(RAW_TEXT_SCHEMA).csv(path)
+    feed position `src_seq`, all as text. A folder is read with the folders in it."""
+    reader = spark.read.options(**TEXT_OPTIONS).option("sep", sep).option("recursiveFileLookup", "true")
+    return reader.schema(RAW_TEXT_SCHEMA).csv(path)
 
 
 def sniff_separator(spark: SparkSession, path: str) -> str:
@@ -62,12 +63,6 @@ def write_export(df: DataFrame, path: str, sep: str = ";", mode: str = "errorife
     df.write.options(**TEXT_OPTIONS).option("sep", sep).mode(mode).csv(path)
 
 
-def append_export(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Append rows to a delimited copy without deduplicating. Each appended part file carries
-    its own header (written once, when the file is created), which readers skip."""
-    df.write.options(**TEXT_OPTIONS).option("sep", sep).mode("append").csv(path)
-
-
 # The processed sales file as a comma CSV with a header, as spreadsheet tools read it. Quoted text
 # may hold line breaks; empty text is written as an empty field, as NULL is.
 PROCESSED_CSV = Format("csv", {**TEXT_OPTIONS, "sep": ",", "emptyValue": "", "lineSep": "\n", "multiLine": "true"})

@@ -7,6 +7,8 @@ A *replaceable* table (dimensions, the snapshot star) is a folder of numbered ve
 through Spark's job commit, which drops a `_SUCCESS` marker only once every task has
 finished. Readers take the newest version that carries the marker, so a failed or
 half-written load leaves the previous content in force and a rerun writes the next version.
+Tables that must change together, such as those of the snapshot star, share a version: each is a
+folder within it, and one marker puts all of them in force.
 
 A *partitioned* table (the processed sales file, the operational table) versions each date
 partition on its own: `transaction_date=2025-03-10/version=000003/part-*`, where the version is
@@ -18,8 +20,8 @@ partition replaced by nothing gets an empty version.
 
 An *append-only* table (warehouse facts, quarantined lines) gains the rows of each load all at
 once: a load writes a folder of its own, `load=000001`, and readers take the folders that carry
-the `_SUCCESS` marker, so a load that stops halfway adds nothing. A repair replaces the rows of
-all earlier loads by one of its own, `load=000007-all`.
+the `_SUCCESS` marker, so a load that stops halfway adds nothing. A repair writes the partitions
+that it replaces into a load of its own, `load=000007-anew`, which stands for them from then on.
 
 A single writer per table is assumed, as for the backfill, daily and streaming jobs.
 """
@@ -28,13 +30,15 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v(\d{6})$")
-_LOAD = re.compile(r"^load=(\d{6})(-all)?$")
+_LOAD = re.compile(r"^load=(\d{6})(-anew)?$")
+_ROWS = re.compile(r"^_rows-(\d+)$")
 _PART_VERSION = re.compile(r"^version=(\d+)$")
 _PART_LOADS = "_loads"
 _PART_LOAD = re.compile(r"^(\d+)\.(begun|done)$")
@@ -118,12 +122,33 @@ def write_version(
     return target
 
 
-def ensure_table(spark: SparkSession, path: str, schema: T.StructType, fmt: Format = PARQUET) -> bool:
-    """Create an empty first version with the declared schema if the table has none.
-    Returns True when it created one."""
+def write_together(
+    spark: SparkSession, path: str, tables: dict[str, DataFrame], approve: Callable[[], None] = lambda: None
+) -> None:
+    """Replace a set of tables at once: all are written into the next version, in the given order,
+    and become current together after `approve`, which raises to leave the old ones in force."""
+    target = _next_version_path(spark, path)
+    for name, df in tables.items():
+        df.write.parquet(f"{target}/{name}")
+    approve()
+    _, fs, marker = _hadoop(spark, f"{target}/{_SUCCESS}")
+    fs.create(marker, False).close()
+
+
+def read_together(spark: SparkSession, path: str, name: str, schema: T.StructType) -> DataFrame:
+    """The current content of one table of a set; an empty frame of `schema` if there is none."""
+    current = current_version_path(spark, path)
+    if current is None or not path_exists(spark, f"{current}/{name}"):
+        return spark.createDataFrame([], schema)
+    return _read(spark, f"{current}/{name}", schema, PARQUET)
+
+
+def ensure_together(spark: SparkSession, path: str, schemas: dict[str, T.StructType]) -> bool:
+    """Create the tables of a set, empty and with their declared schemas, if there are none yet.
+    Returns True when it created them."""
     if committed_versions(spark, path):
         return False
-    write_version(spark.createDataFrame([], schema), path, fmt)
+    write_together(spark, path, {name: spark.createDataFrame([], schema) for name, schema in schemas.items()})
     return True
 
 
@@ -144,39 +169,43 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType, fmt: Form
 
 
 def append_rows(
-    df: DataFrame, path: str, fmt: Format = PARQUET, partition_by: list[str] | None = None, replace_all: bool = False
+    df: DataFrame, path: str, fmt: Format = PARQUET, partition_by: list[str] | None = None, replaced: list[str] | None = None
 ) -> str:
-    """Add the rows of `df` to an append-only table as one load, visible only once it is whole;
-    with `replace_all` they take the place of all earlier rows. Returns the load's folder."""
+    """Add the rows of `df` to an append-only table as one load, visible only once it is whole.
+    With `replaced`, names of partition folders such as `date_id=7`, they take the place of all
+    earlier rows of these partitions. Returns the load's folder."""
     taken = [int(m.group(1)) for m in (_LOAD.match(n) for n in list_children(df.sparkSession, path)) if m]
-    target = f"{path.rstrip('/')}/load={max(taken, default=0) + 1:06d}{'-all' if replace_all else ''}"
-    _writer(df, fmt, partition_by).mode("errorifexists").save(target)
+    target = f"{path.rstrip('/')}/load={max(taken, default=0) + 1:06d}{'' if replaced is None else '-anew'}"
+    for name in replaced or []:  # a partition may end up without rows
+        _, fs, empty = _hadoop(df.sparkSession, f"{target}/{name}/_REPLACED")
+        fs.create(empty, False).close()
+    _writer(df, fmt, partition_by).mode("append" if replaced else "errorifexists").save(target)
     return target
 
 
 def committed_loads(spark: SparkSession, path: str) -> list[str]:
-    """Folders of an append-only table's finished loads, from the last full replacement on."""
+    """Folders of an append-only table's finished loads, oldest first."""
     names = sorted(n for n in list_children(spark, path) if _LOAD.match(n))
-    names = [n for n in names if path_exists(spark, f"{path.rstrip('/')}/{n}/{_SUCCESS}")]
-    full = max((i for i, n in enumerate(names) if n.endswith("-all")), default=0)
-    return [f"{path.rstrip('/')}/{n}" for n in names[full:]]
+    return [f"{path.rstrip('/')}/{n}" for n in names if path_exists(spark, f"{path.rstrip('/')}/{n}/{_SUCCESS}")]
 
 
 def appended_partitions(spark: SparkSession, path: str, column: str) -> dict[str, list[str]]:
-    """Partition value (as text) -> its folders, one for each load that holds rows of it."""
+    """Partition value (as text) -> its folders, one for each load that holds current rows of it."""
     out: dict[str, list[str]] = {}
     for load in committed_loads(spark, path):
         for name in list_children(spark, load):
             if name.startswith(f"{column}="):
-                out.setdefault(name[len(column) + 1:], []).append(f"{load}/{name}")
-    return out
+                value = name[len(column) + 1:]
+                held = [f"{load}/{name}"] if _has_data(spark, f"{load}/{name}") else []
+                out[value] = held if load.endswith("-anew") else out.get(value, []) + held
+    return {value: folders for value, folders in out.items() if folders}
 
 
 def read_appended(
     spark: SparkSession, path: str, schema: T.StructType, folders: list[str] | None = None, fmt: Format = PARQUET
 ) -> DataFrame:
-    """All rows of an append-only table, or those in `folders` (see `appended_partitions`); an
-    empty frame of `schema` if there are none."""
+    """All rows of an append-only table whose partitions are never replaced, or those in `folders`
+    (see `appended_partitions`); an empty frame of `schema` if there are none."""
     chosen = committed_loads(spark, path) if folders is None else folders
     if not chosen:
         return spark.createDataFrame([], schema)
@@ -272,7 +301,6 @@ def read_partitioned(
     schema: T.StructType,
     column: str,
     keep=None,
-    fmt: Format = PARQUET,
 ) -> DataFrame:
     """Current content of a partitioned table, reading only the partitions whose value (as
     text) passes `keep`; an empty frame of `schema` when there are none."""
@@ -281,11 +309,7 @@ def read_partitioned(
         return spark.createDataFrame([], schema)
     with_version = T.StructType([*schema.fields, T.StructField("version", T.IntegerType(), True)])
     df = (
-        spark.read.format(fmt.name)
-        .options(**fmt.options)
-        .option("basePath", path)
-        .schema(with_version)
-        .load(chosen)
+        spark.read.option("basePath", path).schema(with_version).parquet(*chosen)
     )
     return df.select(*[f.name for f in schema.fields])
 
@@ -295,7 +319,6 @@ def stage_partitions(
     path: str,
     column: str,
     order: list[str] | None = None,
-    fmt: Format = PARQUET,
     max_records_per_file: int | None = None,
 ) -> str:
     """Write `df` partitioned by `column` into a new staging folder of this table, in one
@@ -309,18 +332,17 @@ def stage_partitions(
     (
         df.repartitionByRange(column, *(order or []))
         .sortWithinPartitions(column, *(order or []))
-        .write.format(fmt.name)
-        .options(**fmt.options)
-        .options(**({"maxRecordsPerFile": max_records_per_file} if max_records_per_file else {}))
+        .write.options(**({"maxRecordsPerFile": max_records_per_file} if max_records_per_file else {}))
         .partitionBy(column)
         .mode("errorifexists")
-        .save(staging)
+        .parquet(staging)
     )
     return staging
 
 
-def _place_partition(spark: SparkSession, path: str, staging: str, name: str, number: int) -> None:
-    """Move the staged rows of the partition folder `name` to their version of load `number`."""
+def _place_partition(spark: SparkSession, path: str, staging: str, name: str, number: int, rows_in: int) -> None:
+    """Move the staged rows of the partition folder `name` to their version of load `number`, and
+    note how many they are."""
     jvm, fs, folder = _hadoop(spark, f"{path.rstrip('/')}/{name}")
     target = jvm.org.apache.hadoop.fs.Path(folder, f"version={number:06d}")
     rows = jvm.org.apache.hadoop.fs.Path(f"{staging}/{name}")
@@ -329,16 +351,39 @@ def _place_partition(spark: SparkSession, path: str, staging: str, name: str, nu
         fs.create(jvm.org.apache.hadoop.fs.Path(target, "_EMPTY"), False).close()
     elif not fs.rename(rows, target):
         raise OSError(f"could not publish {target}")
+    fs.create(jvm.org.apache.hadoop.fs.Path(target, f"_rows-{rows_in}"), True).close()
 
 
-def publish_partitions(spark: SparkSession, path: str, staging: str, column: str, values: list) -> None:
+def _staged_rows(spark: SparkSession, staging: str, column: str) -> dict[str, int]:
+    """Rows of each staged partition. Parquet answers this from its footers alone."""
+    if not any(n.startswith(f"{column}=") for n in list_children(spark, staging)):
+        return {}
+    rows = spark.read.schema(f"{column} string").parquet(staging).groupBy(column).count()
+    return {_partition_value_name(r[0]): r[1] for r in rows.collect()}
+
+
+def partition_rows(spark: SparkSession, path: str, column: str) -> dict[str, int]:
+    """Partition value (as text) -> number of its current rows, as noted when they were written."""
+    out = {}
+    for value, folder in current_partitions(spark, path, column).items():
+        noted = [int(m.group(1)) for m in map(_ROWS.match, list_children(spark, folder)) if m]
+        out[value] = noted[0] if noted else spark.read.parquet(folder).count()
+    return out
+
+
+def publish_partitions(
+    spark: SparkSession, path: str, staging: str, column: str, values: list, sizes: dict[str, int] | None = None
+) -> None:
     """Make the staged rows of the partition `values` their current versions, all at once (an
     empty version where the staging folder has no rows, which empties the partition). A load
-    that stops before its end changes nothing for readers, and its number isn't used again."""
+    that stops before its end changes nothing for readers, and its number isn't used again.
+    `sizes` gives the rows of each staged partition, if known."""
+    sizes = _staged_rows(spark, staging, column) if sizes is None else sizes
     number = max(_part_loads(spark, path), default=0) + 1
     _mark_load(spark, path, number, "begun")
     for value in values:
-        _place_partition(spark, path, staging, f"{column}={_partition_value_name(value)}", number)
+        name = _partition_value_name(value)
+        _place_partition(spark, path, staging, f"{column}={name}", number, sizes.get(name, 0))
     _mark_load(spark, path, number, "done")
 
 
@@ -348,12 +393,11 @@ def replace_partitions(
     column: str,
     replaced: list,
     order: list[str] | None = None,
-    fmt: Format = PARQUET,
     max_records_per_file: int | None = None,
 ) -> None:
     """Make `df` the new content of the partitions `replaced` (values of `column`); every row
     of `df` must fall in one of them. All are staged by one Spark job, then published together."""
-    staging = stage_partitions(df, path, column, order, fmt, max_records_per_file)
+    staging = stage_partitions(df, path, column, order, max_records_per_file)
     publish_partitions(df.sparkSession, path, staging, column, sorted(set(replaced), key=lambda v: (v is None, str(v))))
 
 
