@@ -85,19 +85,14 @@ def date_or_fail(c: str | Column) -> Column:
 
 def normalize_id(c: str | Column) -> Column:
     """Id text such as `5.0` or ` 5 ` to integer text: trimmed, read as a decimal number,
-    truncated toward zero, of any length. Empty or non-numeric text becomes NULL.
+    truncated toward zero. Empty or non-numeric text becomes NULL, and so do numbers of more than
+    38 digits.
 
-    Nearly all ids are plain digits, which a cast settles; patterns are matched only for the rest."""
+    The expression stands in most loads three times and more, so it is kept to casts: patterns
+    made the generated code too long to be compiled."""
     text = F.trim(_col(c).cast("string"))
-    plain = text.try_cast("bigint")
-    return F.when(plain.isNotNull(), plain.cast("string")).otherwise(_long_or_decimal_id(text))
-
-
-def _long_or_decimal_id(text: Column) -> Column:
-    digits = F.regexp_extract(text, r"^[+-]?0*(\d*)", 1)
-    whole = F.when(digits == "", "0").when(text.startswith("-"), F.concat(F.lit("-"), digits)).otherwise(digits)
-    with_exponent = text.try_cast("decimal(38,9)").try_cast("bigint").cast("string")
-    return F.when(text.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"), whole).otherwise(with_exponent)
+    within_64_bits = F.coalesce(text.try_cast("bigint"), text.try_cast("decimal(38,18)").try_cast("bigint"))
+    return F.coalesce(within_64_bits.cast("string"), text.try_cast("decimal(38,0)").cast("string"))
 
 
 def duration_to_time(c: str | Column) -> Column:

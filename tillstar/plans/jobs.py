@@ -37,7 +37,7 @@ from tillstar.operators.star import DIMENSION_COLUMNS, facts_for_batch, star_bat
 from tillstar.plans.marks import DEFAULT_FIRST_DAY, max_date, min_date, next_available_date
 from tillstar.schemas import SchemaError, cast_to_schema, required_columns
 from tillstar.sources import tables as store
-from tillstar.sources.export import TEXT_OPTIONS, read_processed_csv, read_sniffed_export, write_processed_csv
+from tillstar.sources.export import READ_OPTIONS, TEXT_OPTIONS, read_processed_csv, read_sniffed_export, write_processed_csv
 from tillstar.sources.landing import Landing
 
 log = logging.getLogger(__name__)
@@ -337,7 +337,7 @@ def append_raw_lines(lines: DataFrame, copy_path: str) -> None:
 
 def read_raw_copy(spark: SparkSession, copy_path: str) -> DataFrame:
     """All lines of a raw copy, every value as text."""
-    return store.read_appended(spark, copy_path, RAW_COPY_SCHEMA, fmt=RAW_COPY)
+    return store.read_appended(spark, copy_path, RAW_COPY_SCHEMA, fmt=store.Format("csv", {**READ_OPTIONS, "sep": ","}))
 
 
 def incremental_raw_append(spark: SparkSession, export_path: str, copy_path: str, mark: dt.date | None) -> LoadReport:

@@ -28,11 +28,15 @@ TEXT_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# For reading: an unquoted empty field is NULL, a quoted one is empty text. (Spark would take both
+# for NULL unless the text that stands for NULL is one that doesn't occur.)
+READ_OPTIONS = {**TEXT_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
+
 
 def read_raw_export(spark: SparkSession, path: str | list[str], sep: str = ";") -> DataFrame:
     """Raw export lines with the declared text schema: the eleven sales columns and the
     feed position `src_seq`, all as text. A folder is read with the folders in it."""
-    reader = spark.read.options(**TEXT_OPTIONS).option("sep", sep).option("recursiveFileLookup", "true")
+    reader = spark.read.options(**READ_OPTIONS).option("sep", sep).option("recursiveFileLookup", "true")
     return reader.schema(RAW_TEXT_SCHEMA).csv(path)
 
 
