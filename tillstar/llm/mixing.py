@@ -74,8 +74,10 @@ def _mixed(docs: DataFrame, quality: Column | None) -> DataFrame:
     spark = docs.sparkSession
     measured = docs.select("doc_id", "text", "source", (quality if quality is not None else quality_weight("text")).alias("quality"), F.struct(*docs.columns).alias("row"))
     keyed = _keyed(measured, F.col("quality"))
-    path = scratch_path(spark, "mixing-order")
-    ordered = keyed.select("source", "drawn", "size").repartitionByRange("source", "drawn")
+    measures, path = scratch_path(spark, "mixing-sizes"), scratch_path(spark, "mixing-order")
+    # Range partitioning reads its input twice, so it gets the measures and not the texts.
+    keyed.select("source", "drawn", "size").write.parquet(measures)
+    ordered = spark.read.parquet(measures).repartitionByRange("source", "drawn")
     ordered.withColumn("part", F.spark_partition_id()).write.parquet(path)
     cuts = _cuts(spark.read.parquet(path)).withColumnRenamed("source", "of")
     chosen = keyed.join(checked_broadcast(cuts, MOST_BROADCAST_SOURCES), F.col("source").eqNullSafe(F.col("of")))
