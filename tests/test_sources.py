@@ -14,6 +14,7 @@ from tillstar.plans import jobs
 from tillstar.schemas import SchemaError
 from tillstar.sources import jdbc
 from tillstar.sources.export import read_sniffed_export
+from tillstar.sources.tables import write_text
 from tillstar.sources.folder import operational, warehouse
 from tillstar.sources.generate import generate_sales
 from tillstar.streaming import landed
@@ -168,3 +169,25 @@ def test_feed_stream_one_file_per_batch_equals_one_batch(spark, tables, scratch)
     a = sorted(map(tuple, jobs.read_sales(spark, one_by_one).collect()), key=repr)
     b = sorted(map(tuple, jobs.read_sales(spark, all_at_once).collect()), key=repr)
     assert a == b and len(a) > 0
+
+
+def test_an_upload_rebuilds_the_star_once_it_is_complete(spark, tables, scratch):
+    landing, star, checkpoint = f"{scratch}/landing", f"{scratch}/star", f"{scratch}/checkpoint"
+    rows = operational(spark, tables).dropna().limit(60).repartition(3)
+    refresh = lambda: landed.stream_landed_files(spark, landing, star, checkpoint)
+    count = lambda: jobs.read_snapshot(spark, star, "fact_sales").count()
+    landed.land_processed(rows, f"{landing}/a", "not_yet.manifest")
+    refresh()
+    assert count() == 0
+    landed.land_processed(rows, f"{landing}/b")
+    refresh()
+    assert count() == 60
+    _land_single(spark, rows.limit(20), f"{landing}/c")
+    refresh()
+    assert count() == 20
+
+
+def _land_single(spark, rows, folder):
+    """A processed file that lands as one `transformed.csv`."""
+    lines = [",".join(SALES_COLUMNS), *(",".join(f'"{v}"' for v in r) for r in rows.select(*SALES_COLUMNS).collect())]
+    write_text(spark, f"{folder}/transformed.csv", "\n".join(lines))

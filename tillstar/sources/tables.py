@@ -80,6 +80,17 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath)]
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """A small text file, which appears only once it is complete."""
+    jvm, fs, target = _hadoop(spark, path)
+    partial = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.partial")
+    out = fs.create(partial, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(partial, target):
+        raise OSError(f"could not write {path}")
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
     """Version numbers of a replaceable table whose write finished, ascending."""
     found = []
