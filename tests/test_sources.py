@@ -12,7 +12,7 @@ from tillstar.columns import SALES_COLUMNS
 from tillstar.operators.cleaning import clean_sales
 from tillstar.plans import jobs
 from tillstar.schemas import SchemaError
-from tillstar.sources import jdbc
+from tillstar.sources import export, jdbc
 from tillstar.sources.export import read_sniffed_export
 from tillstar.sources.tables import write_text
 from tillstar.sources.folder import operational, warehouse
@@ -155,6 +155,39 @@ def test_processed_csv_keeps_odd_text_and_order(spark, tables, scratch):
     assert [r.product_detail for r in back] == texts[::-1]
 
 
+def test_processed_csv_lines_are_numbered_across_part_files(spark, tables, scratch, monkeypatch):
+    monkeypatch.setattr(export, "PART_FILE_ROWS", 7)  # several part files for each day
+    ops = operational(spark, tables).where("transaction_date < '2025-01-05'")
+    undated = ops.limit(9).withColumns({"transaction_date": F.lit(None).cast("date"), "transaction_id": F.concat("transaction_id", F.lit("x"))})
+    export.write_processed_csv(ops.unionByName(undated), f"{scratch}/processed")
+    back = export.read_processed_csv(spark, f"{scratch}/processed").orderBy("line_no").collect()
+    assert [r.line_no for r in back] == list(range(1, ops.count() + 10))
+    order = [(r.transaction_date is None, r.transaction_date, r.transaction_time is None, r.transaction_time or "") for r in back]
+    assert order[:-9] == sorted(order[:-9]) and all(o[0] for o in order[-9:])
+    assert "Window" not in export.read_processed_csv(spark, f"{scratch}/processed")._jdf.queryExecution().toString()
+
+
+def test_a_range_update_of_the_processed_csv_leaves_other_days_files(spark, tables, scratch):
+    from tillstar.sources.folder import feed
+
+    target = f"{scratch}/processed"
+    ops = operational(spark, tables)
+    export.write_processed_csv(ops, target)
+
+    def files():
+        return {os.path.join(d, n): os.stat(os.path.join(d, n)).st_mtime_ns for d, _, names in os.walk(target) for n in names if n.startswith("part-")}
+
+    before = files()
+    report = jobs.backfill_processed_csv(spark, feed(spark, tables), target, "2025-03-10", "2025-03-11")
+    added = {os.path.relpath(f, target).split("/")[0] for f in files().keys() - before.keys()}
+    assert added == {"sale_day=2025-03-10", "sale_day=2025-03-11"}
+    assert before.items() <= files().items()
+    back = export.read_processed_csv(spark, target)
+    assert back.count() == report.extra["distinct_ids"] == back.select("transaction_id").distinct().count()
+    same = jobs.backfill_processed_csv(spark, feed(spark, tables).limit(0), target, "2025-03-10", "2025-03-11")
+    assert same.status == "empty batch" and export.read_processed_csv(spark, target).count() == report.extra["distinct_ids"]
+
+
 def test_feed_stream_one_file_per_batch_equals_one_batch(spark, tables, scratch):
     from tillstar.sources.folder import feed
 

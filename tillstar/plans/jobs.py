@@ -30,14 +30,14 @@ from tillstar.columns import (
 from tillstar.functions import parse_date
 from tillstar.operators.cleaning import DateLike, clean_sales, conform_columns, filter_day
 from tillstar.operators.dimensions import member_keys, number_members, unseen_members
-from tillstar.operators.merge import dedupe_keep_last, replace_date_range
+from tillstar.operators.merge import dedupe_keep_last
 from tillstar.operators.quality import with_quarantine_reason
 from tillstar.operators.reports import daily_store_kpis
 from tillstar.operators.star import DIMENSION_COLUMNS, facts_for_batch, star_batch_rows, star_snapshot
 from tillstar.plans.marks import DEFAULT_FIRST_DAY, max_date, min_date, next_available_date
 from tillstar.schemas import SchemaError, cast_to_schema, required_columns
 from tillstar.sources import tables as store
-from tillstar.sources.export import READ_OPTIONS, TEXT_OPTIONS, read_processed_csv, read_sniffed_export, write_processed_csv
+from tillstar.sources.export import CSV_DAY, READ_OPTIONS, TEXT_OPTIONS, read_sniffed_export, replace_csv_days
 from tillstar.sources.landing import Landing
 
 log = logging.getLogger(__name__)
@@ -126,17 +126,24 @@ def replace_sales_range(
     stored date inside the range is replaced, even one the batch has no rows for (it becomes
     empty); dates outside it are not touched. A batch without any row changes nothing; one
     whose rows all lack an id empties the range."""
+    return _replace_range(spark, target, batch, start, end, DATE, lambda rows, days: store.replace_partitions(rows, target, DATE, days, ROW_ORDER))
+
+
+def _replace_range(
+    spark: SparkSession, target: str, batch: DataFrame, start: DateLike, end: DateLike, column: str,
+    replace_days: Callable[[DataFrame, list[str]], None],
+) -> LoadReport:
+    """`replace_sales_range` for any table partitioned by the date in `column`."""
     lo, hi = _as_date(start), _as_date(end)
     last, batch_dates = _keyed_batch(batch)
     if not batch_dates and batch.isEmpty():
         return LoadReport("empty batch", rows_loaded=0)
     stored_in_range = [
         v
-        for v in store.current_partitions(spark, target, DATE)
+        for v in store.current_partitions(spark, target, column)
         if v != store.NULL_PARTITION and lo <= dt.date.fromisoformat(v) <= hi
     ]
-    replaced = sorted(set(stored_in_range) | {d.isoformat() for d in batch_dates})
-    store.replace_partitions(last, target, DATE, replaced, ROW_ORDER)
+    replace_days(last, sorted(set(stored_in_range) | {d.isoformat() for d in batch_dates}))
     return LoadReport("loaded", rows_loaded=sum(batch_dates.values()))
 
 
@@ -311,15 +318,13 @@ def read_quarantine(spark: SparkSession, quarantine: str, raw: DataFrame) -> Dat
 
 
 def backfill_processed_csv(spark: SparkSession, raw: DataFrame, target: str, start: DateLike, end: DateLike) -> LoadReport:
-    """`backfill_files` for a processed file kept as comma CSV: the range is replaced and the
-    whole file written anew, in date and time order, beside the old one, which stays in force until
-    the new one is complete. An empty batch leaves the file as it is."""
-    batch = store.staged(clean_sales(raw, start, end), "csv-batch")
-    if batch.isEmpty():
-        return LoadReport("empty batch", rows_loaded=0)
-    merged = replace_date_range(read_processed_csv(spark, target).drop("line_no"), batch, start, end, batch_is_empty=False)
-    write_processed_csv(merged, target)
-    return LoadReport("loaded", rows_cleaned=batch.count())
+    """`backfill_files` for a processed file kept as comma CSV: only the part files of the dates in
+    the range are written anew, beside the old ones, which stay in force until all are complete. An
+    empty batch leaves the file as it is."""
+    cleaned, counts = _counted(raw, start, end)
+    report = _replace_range(spark, target, cleaned, start, end, CSV_DAY, lambda rows, days: replace_csv_days(rows, target, days))
+    report.extra["distinct_ids"] = sum(store.partition_rows(spark, target, CSV_DAY).values())
+    return counts(report)
 
 
 # A raw copy keeps the lines of each date in a folder of their own.

@@ -33,7 +33,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v(\d{6})$")
@@ -329,8 +329,9 @@ def stage_partitions(
     df: DataFrame,
     path: str,
     column: str,
-    order: list[str] | None = None,
+    order: list[str | Column] | None = None,
     max_records_per_file: int | None = None,
+    fmt: Format = PARQUET,
 ) -> str:
     """Write `df` partitioned by `column` into a new staging folder of this table, in one
     Spark job; returns the folder. Nothing is visible to readers until published.
@@ -343,10 +344,11 @@ def stage_partitions(
     (
         df.repartitionByRange(column, *(order or []))
         .sortWithinPartitions(column, *(order or []))
-        .write.options(**({"maxRecordsPerFile": max_records_per_file} if max_records_per_file else {}))
+        .write.format(fmt.name)
+        .options(**fmt.options, **({"maxRecordsPerFile": max_records_per_file} if max_records_per_file else {}))
         .partitionBy(column)
         .mode("errorifexists")
-        .parquet(staging)
+        .save(staging)
     )
     return staging
 
@@ -365,11 +367,11 @@ def _place_partition(spark: SparkSession, path: str, staging: str, name: str, nu
     fs.create(jvm.org.apache.hadoop.fs.Path(target, f"_rows-{rows_in}"), True).close()
 
 
-def _staged_rows(spark: SparkSession, staging: str, column: str) -> dict[str, int]:
+def _staged_rows(spark: SparkSession, staging: str, column: str, fmt: Format) -> dict[str, int]:
     """Rows of each staged partition. Parquet answers this from its footers alone."""
     if not any(n.startswith(f"{column}=") for n in list_children(spark, staging)):
         return {}
-    rows = spark.read.schema(f"{column} string").parquet(staging).groupBy(column).count()
+    rows = spark.read.format(fmt.name).options(**fmt.options).schema(f"{column} string").load(staging).groupBy(column).count()
     return {_partition_value_name(r[0]): r[1] for r in rows.collect()}
 
 
@@ -383,13 +385,13 @@ def partition_rows(spark: SparkSession, path: str, column: str) -> dict[str, int
 
 
 def publish_partitions(
-    spark: SparkSession, path: str, staging: str, column: str, values: list, sizes: dict[str, int] | None = None
+    spark: SparkSession, path: str, staging: str, column: str, values: list, sizes: dict[str, int] | None = None, fmt: Format = PARQUET
 ) -> None:
     """Make the staged rows of the partition `values` their current versions, all at once (an
     empty version where the staging folder has no rows, which empties the partition). A load
     that stops before its end changes nothing for readers, and its number isn't used again.
     `sizes` gives the rows of each staged partition, if known."""
-    sizes = _staged_rows(spark, staging, column) if sizes is None else sizes
+    sizes = _staged_rows(spark, staging, column, fmt) if sizes is None else sizes
     number = max(_part_loads(spark, path), default=0) + 1
     _mark_load(spark, path, number, "begun")
     for value in values:
@@ -403,13 +405,14 @@ def replace_partitions(
     path: str,
     column: str,
     replaced: list,
-    order: list[str] | None = None,
+    order: list[str | Column] | None = None,
     max_records_per_file: int | None = None,
+    fmt: Format = PARQUET,
 ) -> None:
     """Make `df` the new content of the partitions `replaced` (values of `column`); every row
     of `df` must fall in one of them. All are staged by one Spark job, then published together."""
-    staging = stage_partitions(df, path, column, order, max_records_per_file)
-    publish_partitions(df.sparkSession, path, staging, column, sorted(set(replaced), key=lambda v: (v is None, str(v))))
+    staging = stage_partitions(df, path, column, order, max_records_per_file, fmt)
+    publish_partitions(df.sparkSession, path, staging, column, sorted(set(replaced), key=lambda v: (v is None, str(v))), fmt=fmt)
 
 
 def current_bytes(spark: SparkSession, path: str) -> int | None:
