@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstar.columns import NATURAL_KEYS, SALES_VALUE_COLUMNS, SEQ, SURROGATE_KEYS
 from tillstar.functions import LOCATION_RENAMES, normalize_id, parse_date, strict_time
-from tillstar.operators.keys import checked_broadcast
+from tillstar.operators.keys import checked_broadcast, number_in_order
 
 # Quarantine reasons, in the order lines are tested.
 QUARANTINE_REASONS = ["no_date", "no_id", "no_time", "no_price"]
@@ -131,6 +131,24 @@ def calendar_gaps(dates: DataFrame, date_col: str) -> DataFrame:
     return spine.join(present, "day", "left_anti")
 
 
+def missing_numbers(raw: DataFrame) -> DataFrame:
+    """Runs of till numbers that no line has, between the smallest and the largest of the feed, with the
+    earliest dates of the numbers beside each run: sales that never reached the export.
+
+    The distinct numbers are numbered in order, so each one meets the next in an ordinary join, however
+    many there are."""
+    lines = raw.select(normalize_id("transaction_id").try_cast("bigint").alias("number"), parse_date("transaction_date").alias("day"))
+    numbers = lines.where(F.col("number").isNotNull()).groupBy("number").agg(F.min("day").alias("day"))
+    placed = number_in_order(numbers, [F.col("number")], name="place")
+    following = placed.select((F.col("place") - 1).alias("place"), F.col("number").alias("next"), F.col("day").alias("date_after"))
+    # The one before `next` can't leave the 64 bits: a smaller number exists.
+    gaps = placed.join(following, "place").where(F.col("number") < F.col("next") - 1)
+    return gaps.select(
+        (F.col("number") + 1).alias("first_missing"), (F.col("next") - 1).alias("last_missing"),
+        (F.try_subtract("next", "number") - 1).alias("missing"), F.col("day").alias("date_before"), "date_after",
+    )
+
+
 def star_reconciliation(ops: DataFrame, facts: DataFrame, up_to=None) -> DataFrame:
     """Operational rows (dated up to `up_to`) against warehouse facts, matched on transaction
     id: rows without a fact, facts without a row, and quantity disagreements."""

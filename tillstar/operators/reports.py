@@ -124,6 +124,33 @@ def rolling_revenue_7d(sales: DataFrame) -> DataFrame:
     return filled.withColumn("revenue_7d", F.sum("revenue").over(w)).select("store_location", "day", "revenue", "revenue_7d")
 
 
+def sales_by_store_hour(sales: DataFrame) -> DataFrame:
+    """Sales, items and revenue per date, store and hour of the day (NULL for sales without a time)."""
+    hour = F.substring("transaction_time", 1, 2).cast("int")
+    return sales.groupBy(F.col("transaction_date").alias("sale_date"), "store_location", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("sales"), F.coalesce(F.sum("transaction_qty"), F.lit(0)).alias("items"),
+        F.coalesce(F.sum(total_amount()), F.lit(0.0)).alias("revenue"),
+    )
+
+
+def unusual_store_days(sales: DataFrame) -> DataFrame:
+    """Days on which a store has less than half (`low`) or more than twice (`high`) its usual sales: the
+    median of the same weekday in the four weeks before. Every store counts on every day of the
+    table's span, so one that falls silent is noticed."""
+    span = sales.agg(F.min("transaction_date"), F.max("transaction_date")).first()
+    known = sales.where(F.col("store_location").isNotNull() & F.col("transaction_date").isNotNull())
+    counts = known.groupBy("store_location", F.col("transaction_date").alias("day")).agg(F.count(F.lit(1)).alias("sales"))
+    days = F.explode(F.sequence(*[F.lit(d).cast("date") for d in span])).alias("day")
+    filled = counts.select("store_location").distinct().select("store_location", days).join(counts, ["store_location", "day"], "left")
+    filled = filled.withColumn("sales", F.coalesce("sales", F.lit(0)))
+    by_day = Window.partitionBy("store_location").orderBy("day")
+    weeks = F.array_sort(F.array(*[F.lag("sales", 7 * n).over(by_day) for n in (1, 2, 3, 4)]))
+    judged = filled.select("*", weeks.alias("weeks"), F.lag("sales", 28).over(by_day).isNotNull().alias("judged")).where("judged")
+    usual = (F.col("weeks")[1] + F.col("weeks")[2]) / 2
+    alert = F.when(F.col("sales") * 2 < F.col("usual"), "low").when(F.col("sales") > F.col("usual") * 2, "high")
+    return judged.withColumn("usual", usual).select("store_location", "day", "sales", "usual", alert.alias("alert")).where(F.col("alert").isNotNull())
+
+
 def join_on_store_day(spine: DataFrame, daily: DataFrame) -> DataFrame:
     """Left join on (store location, day) with NULL locations matching each other."""
     d = daily.select(F.col("store_location").alias("__s"), F.col("day").alias("__d"), "revenue")

@@ -129,6 +129,11 @@ def missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.calendar_gaps(parsed, "d")
 
 
+def missing_sales_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of till numbers that no line of the feed has: sales that never reached the export."""
+    return quality.missing_numbers(feed(spark, tables_dir))
+
+
 def approx_daily_distinct_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct transaction ids per day and store over the whole feed."""
     return reports.approx_daily_distinct_ids(clean(feed(spark, tables_dir)))
@@ -285,6 +290,15 @@ FROM span, generate_series(span.lo, span.hi, INTERVAL 1 DAY) AS g(day)
 WHERE CAST(g.day AS DATE) NOT IN (SELECT d FROM days WHERE d IS NOT NULL)
 """
 
+MISSING_SALES_NUMBERS_SQL = f"""
+WITH numbers AS (SELECT CAST(i AS BIGINT) AS n, min(d) AS d
+                 FROM (SELECT {_id_sql('transaction_id')} AS i, {PARSED_DATE_SQL} AS d FROM pos_feed)
+                 WHERE i IS NOT NULL GROUP BY n),
+pairs AS (SELECT n, d, lead(n) OVER (ORDER BY n) AS next, lead(d) OVER (ORDER BY n) AS date_after FROM numbers)
+SELECT n + 1 AS first_missing, next - 1 AS last_missing, next - n - 1 AS missing, d AS date_before, date_after
+FROM pairs WHERE next > n + 1
+"""
+
 SNAPSHOT_FACT_WINDOW_SQL = f"""
 WITH rows AS (
   SELECT * FROM ({CLEANED_LINES_SQL})

@@ -168,7 +168,7 @@ def upsert_sales(spark: SparkSession, target: str, batch: DataFrame, max_records
         last = last.join(outdated, "transaction_id", "left_anti")
     kept = stored.join(last.select("transaction_id"), "transaction_id", "left_anti")
     store.replace_partitions(kept.unionByName(last), target, DATE, sorted(day_set), ROW_ORDER, max_records_per_file)
-    return LoadReport("loaded", rows_loaded=sum(dates.values()) - stale)
+    return LoadReport("loaded", rows_loaded=sum(dates.values()) - stale, extra={"days": sorted(day_set)})
 
 
 def count_ids(spark: SparkSession, path: str) -> DataFrame:

@@ -89,6 +89,11 @@ def rolling_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.rolling_revenue_7d(operational(spark, tables_dir))
 
 
+def unusual_store_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a store has far fewer or far more sales than usual, as when a till stops sending."""
+    return reports.unusual_store_days(operational(spark, tables_dir))
+
+
 def product_members_known(spark: SparkSession, tables_dir: str, start: DateLike = BATCH[0], end: DateLike = BATCH[1]) -> DataFrame:
     """A batch's product members, each flagged as known to the warehouse or new."""
     nk = ["product_category", "product_type", "product_detail"]
@@ -233,6 +238,19 @@ FROM (SELECT store_location, transaction_date, sum(transaction_qty * unit_price)
 GROUP BY store_location HAVING count(*) >= 2
 """
 
+UNUSUAL_STORE_DAYS_SQL = """
+WITH span AS (SELECT min(transaction_date) AS lo, max(transaction_date) AS hi FROM sales_ops),
+stores AS (SELECT DISTINCT store_location FROM sales_ops WHERE store_location IS NOT NULL),
+filled AS (SELECT s.store_location, CAST(g.day AS DATE) AS day,
+                  (SELECT count(*) FROM sales_ops o
+                   WHERE o.store_location = s.store_location AND o.transaction_date = CAST(g.day AS DATE)) AS sales
+           FROM stores s, span, generate_series(span.lo, span.hi, INTERVAL 1 DAY) AS g(day)),
+judged AS (SELECT f.store_location, f.day, f.sales, median(e.sales) AS usual
+           FROM filled f JOIN filled e ON e.store_location = f.store_location AND f.day - e.day IN (7, 14, 21, 28), span
+           WHERE f.day - span.lo >= 28 GROUP BY ALL)
+SELECT *, CASE WHEN sales < usual / 2 THEN 'low' ELSE 'high' END AS alert FROM judged WHERE sales < usual / 2 OR sales > usual * 2
+"""
+
 ROLLING_REVENUE_SQL = """
 WITH daily AS (SELECT store_location, transaction_date AS day, sum(transaction_qty * unit_price) AS revenue
                FROM sales_ops WHERE transaction_date IS NOT NULL GROUP BY ALL),
