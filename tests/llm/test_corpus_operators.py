@@ -179,14 +179,71 @@ def test_backoff_scores_exclude_the_document_itself(docs, rows):
         assert (r.score is None and not words) or abs(r.score - np.mean(expected)) < 1e-9
 
 
+def _log_p(spark, texts: list, trained_on: list) -> list[tuple]:
+    """Number of words and log probability of each text."""
+    model, unknown = kneser_ney.train(spark.createDataFrame([(t,) for t in trained_on], "text string"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "place long, text string").repartition(3)
+    return [(r.n_words, r.log_p) for r in sorted(kneser_ney.score(docs, model, unknown, ["place"]).collect())]
+
+
 def test_kneser_ney_probabilities_sum_to_one(spark):
     text = _prose(8, 900)
-    model = kneser_ney.train(spark.createDataFrame([(text,), (None,)], "text string"))
     vocabulary = sorted(set(_words(text)))
-    for context in [vocabulary[0], vocabulary[7], "unseen"]:
-        pairs, _ = model.log_probability(pa.array([f"{context} {w}" for w in [*vocabulary, "never"]]))
-        first, _ = model.log_probability(pa.array([context]))
-        assert abs(np.exp(pairs - first).sum() - 1) < 2e-3
+    contexts = [vocabulary[0], vocabulary[7], "unseen"]
+    size = len(vocabulary) + 2
+    found = [p for _, p in _log_p(spark, [f"{c} {w}" for c in contexts for w in ["", *vocabulary, "never"]], [text, None])]
+    for i in range(len(contexts)):
+        first, *pairs = found[i * size : (i + 1) * size]
+        assert abs(np.exp(np.array(pairs) - first).sum() - 1) < 2e-3
+
+
+def test_kneser_ney_scores_equal_the_formula(spark, rows):
+    texts = [r[1] for r in rows]
+    trained_on = texts[:9] + [texts[3], None, "", "one"]
+    pairs = Counter(p for t in trained_on for p in zip(_words(t), _words(t)[1:]))
+    contexts = Counter(w for _, w in pairs)
+
+    def discounts(counts: Counter) -> list[float]:
+        n = [sum(c == k for c in counts.values()) or 1 for k in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        return [0.0, *(min(k, max(0.1, k - (k + 1) * y * n[k] / n[k - 1])) for k in (1, 2, 3))]
+
+    high, low = discounts(pairs), discounts(contexts)
+    total, held_back = Counter(), Counter()
+    for (v, _), n in pairs.items():
+        total[v] += n
+        held_back[v] += high[min(n, 3)]
+    kinds = len(pairs)
+    uniform = sum(low[min(n, 3)] for n in contexts.values()) / kinds / (len(contexts) + 1)
+
+    def p(v: str | None, w: str) -> float:
+        lower = max(contexts[w] - low[min(contexts[w], 3)], 0) / kinds + uniform
+        n = pairs[v, w]
+        return max(n - high[min(n, 3)], 0) / total[v] + held_back[v] / total[v] * lower if v in total else lower
+
+    for text, (n_words, log_p) in zip(texts, _log_p(spark, texts, trained_on), strict=True):
+        words = _words(text)
+        assert n_words == len(words) and abs(log_p - sum(np.log(p(v, w)) for v, w in zip([None, *words], words))) < 1e-6 * max(1, len(words))
+
+
+def test_gradients_equal_numerical_ones():
+    rng = np.random.default_rng(3)
+    windows = [(rng.integers(97, 123, (40, 6)).astype(np.uint8), rng.integers(0, 3, 40))]
+    weights = {k: v.astype(np.float64) for k, v in language.train(windows, 3, steps=3).items()}
+    codes, labels = windows[0]
+
+    def loss(w: dict) -> float:
+        return float(-np.log(language.label_positions(codes, w)[:, np.arange(len(labels)), labels]).mean())
+
+    found, _ = language._gradients(codes, labels, weights)
+    for name, values in weights.items():
+        for place in map(tuple, np.argwhere(np.abs(found[name]) > 1e-4)[:: max(1, found[name].size // 20)]):
+            ends = []
+            for step in (1e-2, -1e-2):
+                moved = values.copy()
+                moved[place] += step
+                ends.append(loss({**weights, name: moved}))
+            assert abs((ends[0] - ends[1]) / 2e-2 - found[name][place]) < 1e-3 * max(1, abs(found[name][place]))
 
 
 def test_base_rule_counts(docs, rows):

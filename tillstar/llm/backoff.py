@@ -21,12 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.words import byte_slices, hash_words, pair_hashes, ship_library, split_words
+from tillstar.llm.words import byte_slices, from_planes, hash_words, pair_hashes, planes, ship_library, split_words
 from tillstar.sources.folder import read_table
 from tillstar.sources.tables import scratch_path
 
@@ -38,16 +37,6 @@ BLOCK_BYTES = 8 << 20
 BLOCK = pa.schema({"block": pa.string(), "doc_ids": pa.list_(pa.int64()), "starts": pa.list_(pa.int64()), "ids": pa.binary(), "hashes": pa.binary()})
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """The values' bytes ordered by significance and compressed."""
-    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes())
-
-
-def _from_planes(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T).view(kind).ravel()
-
-
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents as numbers of the block's distinct words, with the words' hashes."""
     for number, batch in enumerate(byte_slices(batches, limit=BLOCK_BYTES)):
@@ -55,14 +44,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_ids = batch.column("doc_id").to_pylist()
         hashes = hash_words(words.distinct)
         name = f"{TaskContext.get().partitionId()}-{number}"
-        row = {"block": name, "doc_ids": doc_ids, "starts": words.starts, "ids": _planes(words.ids.astype(np.uint32)), "hashes": hashes.tobytes()}
+        row = {"block": name, "doc_ids": doc_ids, "starts": words.starts, "ids": planes(words.ids.astype(np.uint32)), "hashes": hashes.tobytes()}
         yield pa.RecordBatch.from_pylist([row], schema=BLOCK)
 
 
 def _keys(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of a block, the keys of all words and then all pairs, each word's document, and the places
     of the pairs' second words."""
-    own = np.frombuffer(row["hashes"], np.uint64)[_from_planes(row["ids"], np.uint32)]
+    own = np.frombuffer(row["hashes"], np.uint64)[from_planes(row["ids"], np.uint32)]
     doc = np.repeat(np.arange(len(row["starts"]) - 1), np.diff(row["starts"]))
     second = np.flatnonzero(doc[1:] == doc[:-1]) + 1
     return np.concatenate([own, pair_hashes(own[second - 1], own[second])]), doc, second
@@ -112,8 +101,8 @@ def _ask(parts: int):
                         [
                             pa.array([p for p, _, _ in cut], pa.int32()),
                             pa.array([row["block"]] * len(cut)),
-                            pa.array([_planes(np.diff(k, prepend=np.uint64(0))) for _, k, _ in cut], pa.binary()),
-                            pa.array([_planes(n.astype(np.uint32)) for _, _, n in cut], pa.binary()),
+                            pa.array([planes(np.diff(k, prepend=np.uint64(0))) for _, k, _ in cut], pa.binary()),
+                            pa.array([planes(n.astype(np.uint32)) for _, _, n in cut], pa.binary()),
                         ],
                         names=["part", "block", "keys", "counts"],
                     )
@@ -123,12 +112,12 @@ def _ask(parts: int):
 
 def _answer(group: pa.Table) -> pa.Table:
     """Adds up one hash partition and returns to each block the totals of its keys."""
-    keys = [np.cumsum(_from_planes(k.as_py(), np.uint64), dtype=np.uint64) for k in group.column("keys")]
-    counts = np.concatenate([_from_planes(n.as_py(), np.uint32) for n in group.column("counts")])
+    keys = [np.cumsum(from_planes(k.as_py(), np.uint64), dtype=np.uint64) for k in group.column("keys")]
+    counts = np.concatenate([from_planes(n.as_py(), np.uint32) for n in group.column("counts")])
     _, which = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(which, counts).astype(np.uint64)[which]
     ends = np.cumsum([len(k) for k in keys])[:-1]
-    return pa.table({"block": group.column("block"), "part": group.column("part"), "totals": pa.array([_planes(t) for t in np.split(totals, ends)], pa.binary())})
+    return pa.table({"block": group.column("block"), "part": group.column("part"), "totals": pa.array([planes(t) for t in np.split(totals, ends)], pa.binary())})
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -146,7 +135,7 @@ def score(docs: DataFrame) -> DataFrame:
 
     def finish(block: pa.Table, totals: pa.Table) -> pa.Table:
         order = np.argsort(totals.column("part").to_numpy()) if totals.num_rows else []
-        found = [_from_planes(totals.column("totals")[int(i)].as_py(), np.uint64) for i in order]
+        found = [from_planes(totals.column("totals")[int(i)].as_py(), np.uint64) for i in order]
         out = []
         for row in block.to_pylist():
             grams = Grams(row)
