@@ -169,32 +169,23 @@ def fact_integrity_check(dims: dict[str, DataFrame], facts: DataFrame, small: di
     natural keys held by more than one dimension row (`repeated_member`, detail = table name
     and the keys joined by '|', ascending). `small` gives dimension sizes already checked
     (from bytes on disk); others are counted before being broadcast."""
-    findings = []
-    for dim in ("dim_date", "dim_time", "dim_store", "dim_product"):
-        key = SURROGATE_KEYS[dim]
+    checked, dangling, repeated = facts.select("transaction_id", *SURROGATE_KEYS.values()), [], []
+    for dim, key in SURROGATE_KEYS.items():
         keys = dims[dim].select(key).distinct()
         if small is None or dim not in small:
             keys = checked_broadcast(keys)
         elif small[dim]:
             keys = F.broadcast(keys)
-        dangling = facts.select("transaction_id", key).join(keys, key, "left_anti")
-        findings.append(dangling.select(F.lit(f"dangling_{key}").alias("kind"), F.col("transaction_id").alias("detail")))
-        nk = NATURAL_KEYS[dim]
-        repeated = (
-            dims[dim]
-            .groupBy(*nk)
-            .agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list(F.col(key))).alias("ks"))
-            .where(F.col("n") > 1)
-        )
-        findings.append(
-            repeated.select(
-                F.lit("repeated_member").alias("kind"),
-                F.concat(F.lit(f"wh_{dim}|"), F.array_join(F.transform("ks", lambda k: k.cast("string")), "|")).alias("detail"),
-            )
-        )
-    out = findings[0]
-    for f in findings[1:]:
-        out = out.unionByName(f)
+        known = f"__{dim}"
+        checked = checked.join(keys.withColumn(known, F.lit(True)), key, "left")
+        dangling.append(F.when(F.col(known).isNull(), F.lit(f"dangling_{key}")))
+        members = dims[dim].groupBy(*NATURAL_KEYS[dim]).agg(F.array_sort(F.collect_list(F.col(key))).alias("ks"), F.count(F.lit(1)).alias("n"))
+        names = F.array_join(F.transform("ks", lambda k: k.cast("string")), "|")
+        repeated.append(members.where(F.col("n") > 1).select(F.lit("repeated_member").alias("kind"), F.concat(F.lit(f"wh_{dim}|"), names).alias("detail")))
+    # The facts are read once, whatever the number of dimensions.
+    out = checked.select(F.explode(F.array_compact(F.array(*dangling))).alias("kind"), F.col("transaction_id").alias("detail"))
+    for found in repeated:
+        out = out.unionByName(found)
     return out
 
 
