@@ -76,6 +76,27 @@ def conform_columns(df: DataFrame, schema=CLEAN_SCHEMA) -> DataFrame:
     )
 
 
+def cleaned_columns(time_rule: str = "strict", renames: dict[str, str] | None = None, rate: float = RAND_PER_DOLLAR) -> list[Column]:
+    """The columns of a clean sale and its feed position, from those of a raw line (see `clean_sales`)."""
+    parsed_date = parse_date(F.col("transaction_date"))
+    time_expr = strict_time if time_rule == "strict" else loose_time
+    ids = normalize_id(F.col("transaction_id"))
+    return [
+        composite_id(ids, parsed_date).alias("transaction_id"),
+        parsed_date.alias("transaction_date"),
+        time_expr(F.col("transaction_time")).alias("transaction_time"),
+        F.col("transaction_qty").cast("string").try_cast("int").alias("transaction_qty"),
+        normalize_id(F.col("store_id")).alias("store_id"),
+        remap_values(F.col("store_location"), LOCATION_RENAMES if renames is None else renames).alias("store_location"),
+        normalize_id(F.col("product_id")).alias("product_id"),
+        convert_currency(F.col("unit_price").cast("string").try_cast("double"), rate).alias("unit_price"),
+        F.col("product_category").cast("string").alias("product_category"),
+        F.col("product_type").cast("string").alias("product_type"),
+        F.col("product_detail").cast("string").alias("product_detail"),
+        F.col(SEQ).cast("string").try_cast("bigint").alias(SEQ),
+    ]
+
+
 def clean_sales(
     raw: DataFrame,
     start: DateLike = None,
@@ -95,21 +116,4 @@ def clean_sales(
     `raw` may hold typed columns (a table scan) or text only (a ';' export read with a text
     schema); quantities and prices are cast leniently either way.
     """
-    parsed_date = parse_date(F.col("transaction_date"))
-    time_expr = strict_time if time_rule == "strict" else loose_time
-    ids = normalize_id(F.col("transaction_id"))
-    cleaned = raw.select(
-        composite_id(ids, parsed_date).alias("transaction_id"),
-        parsed_date.alias("transaction_date"),
-        time_expr(F.col("transaction_time")).alias("transaction_time"),
-        F.col("transaction_qty").cast("string").try_cast("int").alias("transaction_qty"),
-        normalize_id(F.col("store_id")).alias("store_id"),
-        remap_values(F.col("store_location"), LOCATION_RENAMES if renames is None else renames).alias("store_location"),
-        normalize_id(F.col("product_id")).alias("product_id"),
-        convert_currency(F.col("unit_price").cast("string").try_cast("double"), rate).alias("unit_price"),
-        F.col("product_category").cast("string").alias("product_category"),
-        F.col("product_type").cast("string").alias("product_type"),
-        F.col("product_detail").cast("string").alias("product_detail"),
-        F.col(SEQ).cast("string").try_cast("bigint").alias(SEQ),
-    )
-    return filter_date_range(cleaned, start, end)
+    return filter_date_range(raw.select(*cleaned_columns(time_rule, renames, rate)), start, end)

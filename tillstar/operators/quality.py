@@ -23,21 +23,16 @@ QUARANTINE_REASONS = ["no_date", "no_id", "no_time", "no_price"]
 _GAPS = {"not_in_table": "table", "not_in_feed": "feed", "not_in_star": "star"}
 
 
-def quarantine_reason(raw_date: Column, raw_id: Column, raw_time: Column, price: Column) -> Column:
-    """First failing test of a raw line, or NULL when the line is loadable."""
-    return (
-        F.when(parse_date(raw_date).isNull(), F.lit("no_date"))
-        .when(normalize_id(raw_id).isNull(), F.lit("no_id"))
-        .when(strict_time(raw_time).isNull(), F.lit("no_time"))
-        .when(price.isNull(), F.lit("no_price"))
-    )
+def quarantine_reason(day: Column, sale_id: Column, time: Column, price: Column) -> Column:
+    """First failing test of a line, given its parsed values (NULL where unreadable), or NULL when the
+    line is loadable."""
+    tests = zip(QUARANTINE_REASONS, (day, sale_id, time, price))
+    return F.coalesce(*[F.when(value.isNull(), F.lit(reason)) for reason, value in tests])
 
 
 def with_quarantine_reason(raw: DataFrame) -> DataFrame:
-    return raw.withColumn(
-        "reason",
-        quarantine_reason(F.col("transaction_date"), F.col("transaction_id"), F.col("transaction_time"), F.col("unit_price")),
-    )
+    parsed = parse_date("transaction_date"), normalize_id("transaction_id"), strict_time("transaction_time")
+    return raw.withColumn("reason", quarantine_reason(*parsed, F.col("unit_price")))
 
 
 def file_day(landing_file: Column) -> Column:

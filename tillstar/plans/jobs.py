@@ -28,10 +28,10 @@ from tillstar.columns import (
     CLEAN_SCHEMA, FACT_COLUMNS, NATURAL_KEYS, SALES_COLUMNS, SEQ, SNAPSHOT_FACT_SCHEMA, STAR_SCHEMAS, STAR_TABLES, SURROGATE_KEYS,
 )
 from tillstar.functions import parse_date
-from tillstar.operators.cleaning import DateLike, clean_sales, conform_columns, filter_day
+from tillstar.operators.cleaning import DateLike, clean_sales, cleaned_columns, conform_columns, filter_day
 from tillstar.operators.dimensions import member_keys, number_members, unseen_members
 from tillstar.operators.merge import dedupe_keep_last
-from tillstar.operators.quality import with_quarantine_reason
+from tillstar.operators.quality import quarantine_reason, with_quarantine_reason
 from tillstar.operators.reports import daily_store_kpis
 from tillstar.operators.star import DIMENSION_COLUMNS, facts_for_batch, star_batch_rows, star_snapshot
 from tillstar.plans.marks import DEFAULT_FIRST_DAY, max_date, min_date, next_available_date
@@ -299,14 +299,18 @@ def load_with_quarantine(spark: SparkSession, raw: DataFrame, table: str, quaran
     as they arrived and with the first reason each fails (no date, no id, no time, no price), to
     the quarantine table. A line (feed position) is quarantined once, however often it is
     delivered or the job is run."""
-    tagged = store.staged(with_quarantine_reason(raw), "tagged-lines")
+    # Every line is parsed once; its clean form is kept beside it.
+    both = store.staged(raw.select(F.struct(*raw.columns).alias("line"), F.struct(*cleaned_columns()).alias("sale")), "parsed-lines")
+    parsed = (F.col(f"sale.{c}") for c in ("transaction_date", "transaction_id", "transaction_time"))
+    reason = quarantine_reason(*parsed, F.col("line.unit_price"))
+    tagged = both.select("line.*", reason.alias("reason"))
     rejected = tagged.where(F.col("reason").isNotNull()).dropDuplicates([SEQ])
     held = store.read_appended(spark, quarantine, tagged.schema).select(SEQ)
     added = store.staged(rejected.join(held, SEQ, "left_anti").select(*tagged.columns), "new-rejects")
     quarantined = added.count()
     if quarantined:
         store.append_rows(added, quarantine)
-    passing = clean_sales(tagged.where(F.col("reason").isNull()))
+    passing = both.where(reason.isNull()).select("sale.*")
     report = upsert_sales(spark, table, passing.select(*SALES_COLUMNS, SEQ))
     report.rows_extracted, report.extra["quarantined"] = tagged.count(), quarantined
     return report
