@@ -288,6 +288,14 @@ def test_clean_text_of_a_rare_language_is_kept(spark, data_root, few):
     assert len(spanish) > 20 and min(kept.values()) > 0.9
 
 
+def test_long_trusted_texts_train_the_model(spark):
+    # Made-up texts: two long trusted ones of the same words, a short one of these, and one of other words.
+    texts = [_prose(1, 7000), _prose(2, 7000), _prose(3, 200), " ".join(f"x{i}" for i in range(200))]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    found = {r.doc_id: r.perplexity for r in kneser_ney.classify(docs, docs.where("doc_id < 2").select("doc_id")).collect()}
+    assert min(map(len, texts[:2])) > 20_000 and found[3] > 2 * max(found[0], found[1], found[2])
+
+
 def test_preferences_share_their_longest_common_prefix(spark):
     # Chat turns made up for this test.
     chosen = [(0, "user", "Hi"), (1, "assistant", "Hello"), (2, "user", "Why?"), (3, "assistant", "Because.")]
