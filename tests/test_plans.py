@@ -26,7 +26,7 @@ def test_no_python_and_no_cartesian_product(spark, tables, plan):
         assert forbidden not in text
 
 
-@pytest.mark.parametrize("plan", [feed.last_line_per_id])
+@pytest.mark.parametrize("plan", [feed.last_line_per_id, feed.conflicting_repeats])
 def test_whole_lines_are_dealt_out_before_they_are_sorted_or_grouped(spark, tables, plan):
     below_first_exchange = _plan(plan(spark, tables)).rsplit("Exchange", 1)[1]
     assert "Scan parquet" in below_first_exchange and "Aggregate" not in below_first_exchange and "Sort" not in below_first_exchange
