@@ -13,6 +13,7 @@ from tillstar.operators.merge import (
     replace_date_range,
     upsert_by_dated_key,
     upsert_by_key,
+    without_equal_parts,
 )
 
 SCHEMA = "transaction_id string, transaction_date date, qty int"
@@ -77,3 +78,13 @@ def test_hot_key_collapses_before_the_shuffle(spark):
     assert "partial_max" in plan
     assert last.where("k = 'hot'").first().src_seq == 199_997
     assert last.count() == 40_001
+
+
+def test_only_parts_that_differ_are_left_to_compare(spark):
+    common = spark.range(2000).selectExpr("string(id) a", "string(null) b", "id % 7 day")
+    ours = common.union(spark.sql("SELECT * FROM VALUES ('x', NULL, 1), ('y', 'y', NULL), ('z', 'z', 3), ('z', 'z', 3) t(a, b, day)"))
+    theirs = common.union(spark.sql("SELECT * FROM VALUES (NULL, 'x', 1), ('y', 'y', NULL), ('z', 'z', 3) t(a, b, day)"))
+    a, b = without_equal_parts(ours, theirs, "day")
+    assert a.count() < 50 and b.count() < 50
+    assert sorted(map(tuple, a.exceptAll(b).collect())) == [("x", None, 1), ("z", "z", 3)]
+    assert [tuple(r) for r in b.exceptAll(a).collect()] == [(None, "x", 1)]
