@@ -74,6 +74,13 @@ def test_upsert_twice_equals_once(spark, tables, sales_table):
     assert _rows(jobs.read_sales(spark, sales_table)) == once
 
 
+def test_a_join_with_a_table_without_rows_moves_nothing(spark, tables, scratch):
+    none = store.read_partitioned(spark, f"{scratch}/none", jobs.STORED_SCHEMA, jobs.DATE)
+    sales = operational(spark, tables)
+    kept = sales.join(none.select("transaction_id"), "transaction_id", "left_anti").unionByName(sales.join(none.select("transaction_id"), "transaction_id"))
+    assert "Join" not in kept._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_stopped_catch_up_resumes_to_the_same_file(spark, tables, scratch):
     raw = feed(spark, tables)
     a, b = f"{scratch}/a", f"{scratch}/b"
