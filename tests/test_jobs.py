@@ -74,6 +74,14 @@ def test_upsert_twice_equals_once(spark, tables, sales_table):
     assert _rows(jobs.read_sales(spark, sales_table)) == once
 
 
+def test_lines_are_not_compared_with_rows_that_no_feed_line_made(spark, tables, sales_table, monkeypatch):
+    written, staged = [], store.staged
+    monkeypatch.setattr(store, "staged", lambda df, name: written.append(name) or staged(df, name))
+    for expected in ([], ["outdated"]):  # the second load meets the rows of the first
+        jobs.backfill_table(spark, feed(spark, tables), sales_table, "2025-03-10", "2025-03-11")
+        assert written == expected
+
+
 def test_a_join_with_a_table_without_rows_moves_nothing(spark, tables, scratch):
     none = store.read_partitioned(spark, f"{scratch}/none", jobs.STORED_SCHEMA, jobs.DATE)
     sales = operational(spark, tables)
