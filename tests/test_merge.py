@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tillstar.operators.merge import (
+    dedupe_keep_last,
     insert_if_absent,
     keep_last_per_key,
+    last_by_day,
     new_rows,
     replace_date_range,
     upsert_by_dated_key,
@@ -88,3 +90,12 @@ def test_only_parts_that_differ_are_left_to_compare(spark):
     assert a.count() < 50 and b.count() < 50
     assert sorted(map(tuple, a.exceptAll(b).collect())) == [("x", None, 1), ("z", "z", 3)]
     assert [tuple(r) for r in b.exceptAll(a).collect()] == [(None, "x", 1)]
+
+
+def test_last_lines_by_day_are_those_by_id_after_one_shuffle(spark):
+    # Made-up lines: ids of two days, some repeated, and one without an id.
+    rows = [(None if i == 9 else f"{i % 7}_2025010{i % 2 + 1}", i, f"v{i}") for i in range(40)]
+    lines = spark.createDataFrame(rows, "transaction_id string, src_seq long, value string")
+    found = last_by_day(lines)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted(found.collect()) == sorted(dedupe_keep_last(lines).collect())
