@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import random
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -142,6 +143,18 @@ def test_token_files_hold_what_the_tokenizer_gives(docs, rows):
     assert {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in token_files.tokens_of(docs).collect()} == expected
 
 
+def test_remembered_words_take_little_memory():
+    encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = pa.array([" ".join(f"w{i}" for i in range(50_000))])  # made up for the test
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        assert len(encoder.known) == 50_000
+        assert tracemalloc.get_traced_memory()[0] < 200 * 50_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_packed_ranks_come_back():
     ranks = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
     for n in range(len(ranks) + 1):
@@ -371,3 +384,20 @@ def test_leaks_take_time_in_proportion_to_the_text(spark):
     long = _prose(5, 60_000)
     found = contamination.leaks(spark.createDataFrame([(1, long)], "doc_id long, text string"), spark.createDataFrame([(7, long)], "item_id long, text string"))
     assert [tuple(r)[:2] for r in found.collect()] == [(1, 7)]
+
+
+def test_votes_of_many_words_are_summed_in_little_memory():
+    languages, rng = 30, np.random.default_rng(1)
+    shapes = {"W": (256, 3 * language.HIDDEN), "U": (language.HIDDEN, 3 * language.HIDDEN), "V": (language.HIDDEN, languages)}
+    weights = {k + s: rng.standard_normal(shape).astype(np.float32) for s in "fb" for k, shape in shapes.items()}
+    weights["c"] = np.zeros(languages, np.float32)
+    words = split_words(pa.array(["one two three " * 100_000, "", "two"]))
+    tracemalloc.start()
+    try:
+        votes = language.text_votes(words, weights)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    of_each = language.word_votes(words.distinct, weights)
+    assert np.allclose(votes, [100_000 * of_each.sum(axis=0), 0 * of_each[0], of_each[words.distinct.index("two").as_py()]])
+    assert peak < len(words.ids) * languages * 8  # a table of every word's votes

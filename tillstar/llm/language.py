@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.llm.words import add_columns, split_words, sums_by_text, utf8_bytes
+from tillstar.llm.words import Words, add_columns, split_words, sums_by_text, utf8_bytes
 from tillstar.sources.folder import read_table
 
 WINDOW = 32
@@ -159,6 +159,12 @@ def word_votes(distinct: pa.Array, w: Weights) -> np.ndarray:
     return votes
 
 
+def text_votes(words: Words, w: Weights) -> np.ndarray:
+    """The votes of each text's words, summed. Languages are added up one after the other, as a
+    table of all votes of a batch's millions of words would take most of a task's memory."""
+    return np.column_stack([sums_by_text(votes[words.ids], words.starts) for votes in word_votes(words.distinct, w).T])
+
+
 def fit(labelled: DataFrame) -> tuple[list[str], Weights]:
     """Languages and weights learned from `text` and `lang` of labelled documents; `doc_id` only
     picks the same sample on every run. Rows without text or language are ignored. At most
@@ -189,7 +195,7 @@ def identify(docs: DataFrame, languages: list[str], weights: Weights, keep: list
         words = split_words(batch.column("text"))
         if not languages or not len(words.distinct):
             return [["und"] * batch.num_rows, np.zeros(batch.num_rows)]
-        votes = sums_by_text(word_votes(words.distinct, weights)[words.ids], words.starts)
+        votes = text_votes(words, weights)
         shares = votes[:, :-1] / np.maximum(votes[:, -1:], 1)
         known = votes[:, -1] > 0
         names = np.where(known, np.array(languages, object)[shares.argmax(axis=1)], "und")

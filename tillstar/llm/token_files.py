@@ -33,6 +33,8 @@ END_ID = 1
 BLOCK_IDS = 1 << 19
 # Words whose ids a Python worker remembers from batch to batch.
 REMEMBERED_WORDS = 500_000
+# Text encoded at a time: its words, ids and their places take many times its size.
+ENCODED_BYTES = 8 << 20
 LENGTHS = np.array([[(control >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for control in range(256)], np.int64)
 
 _tokenizers: dict[str, "Encoder"] = {}
@@ -49,17 +51,18 @@ class Encoder:
         self.by_word = ids("a b") == ids("a") + ids("b") and not ids(" \t\n") and ids("\na. b ") == ids("a.") + ids("b")
         special = [t for t in self.tokenizer.get_added_tokens_decoder().items() if t[1].special and not t[1].normalized]
         self.mark, self.mark_text = (special[0][0], special[0][1].content) if special else (-1, "")
-        self.known: dict[str, np.ndarray] = {}
+        # As bytes, which take a third of the memory of small arrays.
+        self.known: dict[str, bytes] = {}
 
-    def _encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each word, many words in a call, parted by a special token."""
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word (unsigned 32-bit), many words in a call, parted by a special token."""
         if not self.mark_text or any(self.mark_text in w for w in words):
-            return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         lines = [self.mark_text.join([*words[i : i + 64], ""]) for i in range(0, len(words), 64)]
         encoded = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
         ids = np.fromiter(itertools.chain.from_iterable(e.ids for e in encoded), np.uint32)
-        ends = np.flatnonzero(ids == self.mark)
-        return [ids[a:b] for a, b in zip([0, *(ends[:-1] + 1).tolist()], ends.tolist())]
+        data, ends = ids.tobytes(), ids.itemsize * np.flatnonzero(ids == self.mark)
+        return [data[a:b] for a, b in zip([0, *(ends[:-1] + ids.itemsize).tolist()], ends.tolist())]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one text after the other, and the number of each text's ids."""
@@ -76,9 +79,9 @@ class Encoder:
             for i, ids in zip(part, self._encode_words([distinct[i] for i in part])):
                 found[i] = ids
                 if len(self.known) < REMEMBERED_WORDS:
-                    self.known[distinct[i]] = ids.copy()
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        pool = np.concatenate(found) if found else np.zeros(0, np.uint32)
+                    self.known[distinct[i]] = ids
+        pool = np.frombuffer(b"".join(found), np.uint32)
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // pool.itemsize
         begins, times = (np.cumsum(lengths) - lengths)[words.ids], lengths[words.ids]
         ends = np.concatenate([[0], np.cumsum(times)])
         return pool[np.repeat(begins - ends[:-1], times) + np.arange(ends[-1])], np.diff(ends[words.starts])
@@ -129,7 +132,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         return [pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(with_end)]).cast(pa.binary())]
 
     staged = scratch_path(spark, "token-ids")
-    add_columns(docs.select("doc_id", "text"), "ids binary", encode, ["doc_id"]).write.option("compression", "zstd").parquet(staged)
+    add_columns(docs.select("doc_id", "text"), "ids binary", encode, ["doc_id"], ENCODED_BYTES).write.option("compression", "zstd").parquet(staged)
     encoded = spark.read.parquet(staged)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
